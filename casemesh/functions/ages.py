@@ -52,10 +52,10 @@ def age_from_id(c, as_of: dt.date) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(F.coalesce(completed_years(birth, as_of), F.lit(-1)))
 
 
-def age_from_birthdate_text(c, as_of: dt.date) -> Column:
+def age_from_birthdate_text(name: str, as_of: dt.date) -> Column:
     """Completed years from a ``yyyy-MM-dd`` birth date; other text -1; NULL stays NULL."""
     from casemesh.functions.times import parse_date_text
 
-    c = _col(c)
-    birth = parse_date_text(c)
+    c = F.col(name)
+    birth = parse_date_text(name)
     return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(F.coalesce(completed_years(birth, as_of), F.lit(-1)))

@@ -4,6 +4,9 @@ Every parser accepts exactly one textual shape, validated with a regular
 expression, and builds the value with ``try_make_timestamp_ntz`` so that an
 impossible calendar time (30 February, hour 24) gives NULL instead of being
 rolled over, and no session time zone is ever applied.
+
+The rules are written as SQL expression text: one expression per parsed
+column, planned and code-generated like any built-in.
 """
 
 from __future__ import annotations
@@ -17,57 +20,61 @@ _DASHED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _make(t: str, y: int, mo: int, d: int, h: int | None, mi: int | None, s: int | None) -> str:
+    """SQL building a timestamp from fixed character positions of text ``t``."""
+    def part(pos, n):
+        return f"int(substr({t}, {pos}, {n}))"
+
+    hh = part(h, 2) if h else "0"
+    mm = part(mi, 2) if mi else "0"
+    ss = part(s, 2) if s else "0"
+    return (
+        f"CASE WHEN {hh} BETWEEN 0 AND 23 AND {mm} BETWEEN 0 AND 59 AND {ss} BETWEEN 0 AND 59 "
+        f"THEN try_make_timestamp_ntz({part(y, 4)}, {part(mo, 2)}, {part(d, 2)}, {hh}, {mm}, {ss}) END"
+    )
+
+
+def _sql_compact_seconds(c: str) -> str:
+    repaired = f"(CASE WHEN endswith({c}, '60') THEN concat(substr({c}, 1, 12), '59') ELSE {c} END)"
+    return f"CASE WHEN {c} RLIKE '{_COMPACT_SECONDS}' THEN {_make(repaired, 1, 5, 7, 9, 11, 13)} END"
 
 
-def _digits(c: Column, pos: int, length: int) -> Column:
-    return F.substring(c, pos, length).cast("int")
+def _sql_compact_minutes(c: str) -> str:
+    return f"CASE WHEN {c} RLIKE '{_COMPACT_MINUTES}' THEN {_make(c, 1, 5, 7, 9, 11, None)} END"
 
 
-def _make(y, mo, d, h, mi, s) -> Column:
-    # hour and minute ranges are checked here: make_timestamp would roll 24:00 over
-    ok = h.between(0, 23) & mi.between(0, 59) & s.between(0, 59)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+def _sql_dashed_or_date(c: str) -> str:
+    return (
+        f"CASE WHEN {c} RLIKE '{_DASHED}' THEN {_make(c, 1, 6, 9, 12, 15, 18)} "
+        f"WHEN {c} RLIKE '{_DATE}' THEN {_make(c, 1, 6, 9, None, None, None)} END"
+    )
+
+
+def _bind(rule, name: str) -> Column:
+    """The rule applied to the column called ``name``."""
+    if not isinstance(name, str):
+        raise TypeError("time parsers take a column name")
+    return F.expr(rule("`" + name.replace("`", "``") + "`"))
 
 
 def parse_compact_seconds(c) -> Column:
     """``yyyyMMddHHmmss`` with second ``60`` repaired to ``59``; anything else NULL."""
-    c = _col(c)
-    repaired = F.when(c.endswith("60"), F.concat(F.substring(c, 1, 12), F.lit("59"))).otherwise(c)
-    parsed = _make(
-        _digits(repaired, 1, 4),
-        _digits(repaired, 5, 2),
-        _digits(repaired, 7, 2),
-        _digits(repaired, 9, 2),
-        _digits(repaired, 11, 2),
-        _digits(repaired, 13, 2),
-    )
-    return F.when(c.rlike(_COMPACT_SECONDS), parsed)
+    return _bind(_sql_compact_seconds, c)
 
 
 def parse_compact_minutes(c) -> Column:
     """``yyyyMMddHHmm`` to the minute, seconds zero; nothing is repaired."""
-    c = _col(c)
-    parsed = _make(
-        _digits(c, 1, 4), _digits(c, 5, 2), _digits(c, 7, 2), _digits(c, 9, 2), _digits(c, 11, 2), F.lit(0)
-    )
-    return F.when(c.rlike(_COMPACT_MINUTES), parsed)
+    return _bind(_sql_compact_minutes, c)
 
 
 def parse_dashed_or_date(c) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (midnight); other text NULL."""
-    c = _col(c)
-    y, mo, d = _digits(c, 1, 4), _digits(c, 6, 2), _digits(c, 9, 2)
-    with_time = _make(y, mo, d, _digits(c, 12, 2), _digits(c, 15, 2), _digits(c, 18, 2))
-    date_only = _make(y, mo, d, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(c.rlike(_DASHED), with_time).when(c.rlike(_DATE), date_only)
+    return _bind(_sql_dashed_or_date, c)
 
 
-def parse_date_text(c) -> Column:
+def parse_date_text(name: str) -> Column:
     """``yyyy-MM-dd`` forming a real calendar date, as a DATE; other text NULL."""
-    c = _col(c)
-    return F.when(c.rlike(_DATE), F.to_date(parse_dashed_or_date(c)))
+    return F.when(F.col(name).rlike(_DATE), F.to_date(parse_dashed_or_date(name)))
 
 
 def normalize_second_times(df, columns: dict[str, str]):

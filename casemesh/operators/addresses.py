@@ -68,21 +68,24 @@ def place_code_of(code: Column, level: Column) -> Column:
 def resolve_addresses(addresses: DataFrame, dictionary: DataFrame, column: str = "address") -> DataFrame:
     """``(address, place_code)`` for each distinct non-NULL address; no match gives ''."""
     regions = gazetteer(dictionary)
-    lengths = [r[0] for r in regions.select(F.length("name")).distinct().collect()]
+    bounds = regions.agg(F.min(F.length("name")), F.max(F.length("name"))).first()
     names = bounded_broadcast(regions.select(F.col("name").alias("_name"), "code", "level"))
     addr = addresses.select(F.col(column).alias("address")).where(F.col("address").isNotNull()).distinct()
-
-    pieces = []
-    for n in sorted(lengths):
-        last = F.length("address") - n + 1
-        starts = F.filter(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda s: s <= last)
-        pieces.append(
-            addr.select("address", F.explode(F.transform(starts, lambda s: F.substring("address", s, n))).alias("_piece"))
+    if bounds[0] is None:
+        return addr.select("address", F.lit("").alias("place_code"))
+
+    # every substring whose length some region name has, in one pass per address
+    size = F.length("address")
+    pieces = F.flatten(
+        F.transform(
+            F.sequence(F.lit(bounds[0]), F.lit(bounds[1])),
+            lambda n: F.transform(
+                F.filter(F.sequence(F.lit(1), F.greatest(size - n + 1, F.lit(1))), lambda s: s <= size - n + 1),
+                lambda s: F.substring("address", s, n),
+            ),
         )
-    subs = pieces[0]
-    for p in pieces[1:]:
-        subs = subs.unionByName(p)
-    subs = subs.distinct()
+    )
+    subs = addr.select("address", F.explode(F.array_distinct(pieces)).alias("_piece"))
 
     candidates = subs.join(names, F.col("_piece") == F.col("_name")).select(
         "address", "code", "level", F.length("_name").alias("name_len")

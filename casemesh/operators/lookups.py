@@ -19,14 +19,22 @@ from casemesh.functions.places import place_path
 BROADCAST_MAX_ROWS = 500_000
 
 
+_checked: dict = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
     The check runs ``limit(max_rows + 1).count()``, which stops reading as
-    soon as the bound is passed.
+    soon as the bound is passed.  Its outcome is remembered per plan and
+    input files for the session, so a lookup used by many jobs is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    return F.broadcast(df) if small else df
 
 
 def distinct_lookup(tags: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ TARGETS = (CASES, PEOPLE, LOGS, PARTICIPANTS)
 JOBS = (
     "cf_cases", "jmlt_cases", "cf_people", "jmlt_people", "cf_logs", "jmlt_logs", "cf_participants", "jmlt_participants",
 )
-CASE_ORDER = [F.col("update_time")] + [F.col(c) for c in CASE_COLUMNS]
+CASE_ORDER = ["update_time", *CASE_COLUMNS]
 
 
 class JobFailed(RuntimeError):

@@ -410,7 +410,7 @@ def parse_failure_report(f: Feeds) -> DataFrame:
         for column, parser in cols:
             c = F.col(column)
             aggs.append(F.count(c).alias(f"{column}__n"))
-            aggs.append(F.count(F.when(c.isNotNull() & parser(c).isNull(), 1)).alias(f"{column}__bad"))
+            aggs.append(F.count(F.when(c.isNotNull() & parser(column).isNull(), 1)).alias(f"{column}__bad"))
         totals = df.agg(*aggs)
         stack = F.explode(
             F.array(
@@ -449,9 +449,9 @@ def quarantine_bad_cases_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def petition_type_trend(sheet_rows: DataFrame) -> DataFrame:
     """Petitions per month of registration and type, each petition number once."""
-    latest = petition_rows(sheet_rows)
+    latest = petition_rows(sheet_rows).withColumn("_date_text", sheets.cell(sheets.CELL_DATE))
     return latest.groupBy(
-        _month(parse_date_text(sheets.cell(sheets.CELL_DATE))).alias("month"),
+        _month(parse_date_text("_date_text")).alias("month"),
         sheets.cell(sheets.CELL_TYPE).alias("petition_type"),
     ).agg(F.count(F.lit(1)).alias("petitions"))
 

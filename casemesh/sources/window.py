@@ -59,13 +59,12 @@ def window_scan(df: DataFrame, column: str, window: LoadWindow | None, fmt: str,
     """
     parse = PARSERS[fmt]
     if window is None:
-        return df.withColumn(parsed, parse(F.col(column))) if parsed else df
-    text = F.col(column)
-    narrowed = df.where(coarse_text_range(text, window, fmt))
+        return df.withColumn(parsed, parse(column)) if parsed else df
+    narrowed = df.where(coarse_text_range(F.col(column), window, fmt))
     if parsed:
-        narrowed = narrowed.withColumn(parsed, parse(text))
+        narrowed = narrowed.withColumn(parsed, parse(column))
         return narrowed.where(in_window(F.col(parsed), window))
-    return narrowed.where(in_window(parse(text), window))
+    return narrowed.where(in_window(parse(column), window))
 
 
 def text_slice(text: Column, window: LoadWindow, fmt: str) -> Column:
