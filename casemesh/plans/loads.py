@@ -104,12 +104,14 @@ def backfill(
             log.info("%s already committed for this run; skipped", job)
             report.append((spec.name, source, int(marker["rows"])))
             return
+        staged = None
         try:
-            staged, folder = store.stage(spec, build())
-            rows = staged.count()
+            staged = store.stage(spec, build())
+            rows = staged.df.count()
             write(spec, staged, {"run": key, "job": job, "rows": rows})
-            store.discard(folder)
         except Exception as exc:
+            if staged is not None and not _done(store, spec, key, job):
+                store.discard(staged)
             raise JobFailed(f"{job} failed; earlier jobs are committed, later ones did not run") from exc
         report.append((spec.name, source, rows))
 
@@ -120,10 +122,10 @@ def backfill(
         return write
 
     def rows_upsert(spec, batch, marker):
-        store.upsert_rows(spec, batch, CASE_ORDER, marker=marker, staged=True)
+        store.upsert_rows(spec, batch, CASE_ORDER, marker=marker)
 
     def groups_upsert(spec, batch, marker):
-        store.upsert_groups(spec, batch, marker=marker, staged=True)
+        store.upsert_groups(spec, batch, marker=marker)
 
     cf_batch = cf_case_rows(feeds.t_sjkj_rmtj_ajbl, feeds.t_twh_code, window, ctx)
     run("cf_cases", CASES, S.SOURCE_CF, lambda: cf_batch, window_write(S.SOURCE_CF, window))

@@ -17,7 +17,6 @@ from casemesh.functions.ages import age_from_id
 from casemesh.functions.places import path_slot
 from casemesh.functions.times import parse_compact_minutes, parse_compact_seconds, parse_dashed_or_date, parse_date_text
 from casemesh.operators.lookups import bounded_broadcast, ethnicity_entries
-from casemesh.operators.skew import hot_key_join
 from casemesh.plans.cases import case_table, cf_case_rows, jmlt_case_rows, petition_case_rows, petition_rows
 from casemesh.plans.logs import union_logs
 from casemesh.schemas import SOURCE_SCHEMAS
@@ -257,31 +256,49 @@ def approval_step_durations_job(spark: SparkSession, folder: str) -> DataFrame:
     return approval_step_durations(Feeds(spark, folder).v_spjg)
 
 
+def _case_keys(cases: DataFrame) -> DataFrame:
+    """``(_match, _k, case_source)`` of every case: its ``case_num`` under
+    ``"num"`` and its ``resource_id`` under ``"rid"``; one pass over the table."""
+    return cases.select(
+        "case_source",
+        F.explode(
+            F.array(
+                F.struct(F.lit("num").alias("_match"), F.col("case_num").alias("_k")),
+                F.struct(F.lit("rid").alias("_match"), F.col("resource_id").alias("_k")),
+            )
+        ).alias("_e"),
+    ).select("_e._match", "_e._k", "case_source").where(F.col("_k").isNotNull())
+
+
+def _child_keys(f: Feeds) -> DataFrame:
+    """Child rows counted per (kind, table, key, match), before any join.
+
+    Counting first turns a key with a third of all rows into one row, so the
+    join after it is balanced whatever the skew."""
+    children = (
+        f.t_sjkj_rmtj_ajdsr.select(F.lit("cf_people").alias("kind"), F.lit("t_sjkj_rmtj_ajdsr").alias("child_table"), F.col("AJBH").alias("_ck"), F.lit("num").alias("_cm"))
+        .unionByName(f.v_sjgxr.select(F.lit("jmlt_people"), F.lit("v_sjgxr"), F.col("AJID"), F.lit("rid")).toDF("kind", "child_table", "_ck", "_cm"))
+        .unionByName(f.t_sjkj_rmtj_tjjl.select(F.lit("cf_logs"), F.lit("t_sjkj_rmtj_tjjl"), F.col("AJBH"), F.lit("num")).toDF("kind", "child_table", "_ck", "_cm"))
+        .unionByName(f.t_sjkj_rmtj_dcjl.select(F.lit("cf_logs"), F.lit("t_sjkj_rmtj_dcjl"), F.col("AJBH"), F.lit("num")).toDF("kind", "child_table", "_ck", "_cm"))
+        .unionByName(f.v_spjg.select(F.lit("jmlt_logs"), F.lit("v_spjg"), F.col("LSH"), F.lit("rid")).toDF("kind", "child_table", "_ck", "_cm"))
+    )
+    return children.groupBy("kind", "child_table", "_ck", "_cm").agg(F.count(F.lit(1)).alias("_n"))
+
+
 def unlinked_children_report(f: Feeds, cases: DataFrame) -> DataFrame:
-    """Child rows per kind and how many find no case (NULL keys never do)."""
-    cf_nums = cases.where(F.col("case_source") == S.SOURCE_CF).select(F.col("case_num").alias("_k")).distinct()
-    any_nums = cases.select(F.col("case_num").alias("_k")).distinct()
-    any_rids = cases.select(F.col("resource_id").alias("_k")).distinct()
-
-    def count(children: DataFrame, key: str, keys: DataFrame, kind: str, skewed: bool = False) -> DataFrame:
-        marked = keys.where(F.col("_k").isNotNull()).withColumn("_hit", F.lit(1))
-        kids = children.select(F.col(key).alias("_child"))
-        if skewed:
-            joined = hot_key_join(kids, marked, "_child", "_k", "left")
-        else:
-            joined = kids.join(marked, F.col("_child") == F.col("_k"), "left")
-        return joined.agg(
-            F.lit(kind).alias("kind"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("_hit").isNull(), 1)).alias("unlinked"),
-        )
+    """Child rows per kind and how many find no case (NULL keys never do).
 
-    logs = f.t_sjkj_rmtj_tjjl.select("AJBH").unionByName(f.t_sjkj_rmtj_dcjl.select("AJBH"))
-    return (
-        count(f.t_sjkj_rmtj_ajdsr, "AJBH", cf_nums, "cf_people")
-        .unionByName(count(f.v_sjgxr, "AJID", any_rids, "jmlt_people"))
-        .unionByName(count(logs, "AJBH", any_nums, "cf_logs"))
-        .unionByName(count(f.v_spjg, "LSH", any_rids, "jmlt_logs", skewed=True))
+    Committee parties match committee case numbers only; the other kinds
+    match any feed's cases."""
+    keys = _case_keys(cases).groupBy("_match", "_k").agg(
+        F.max((F.col("case_source") == S.SOURCE_CF).cast("int")).alias("_has_cf")
+    )
+    kids = _child_keys(f)
+    joined = kids.join(keys, (F.col("_ck") == F.col("_k")) & (F.col("_cm") == F.col("_match")), "left")
+    linked = F.col("_k").isNotNull() & ((F.col("kind") != "cf_people") | (F.col("_has_cf") == 1))
+    return joined.groupBy("kind").agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(~linked, F.col("_n"))), F.lit(0)).cast("bigint").alias("unlinked"),
     )
 
 
@@ -293,28 +310,16 @@ def unlinked_children_report_job(spark: SparkSession, folder: str, ctx=None) ->
 def cross_feed_links(f: Feeds, cases: DataFrame) -> DataFrame:
     """Child rows that link to a case of another feed, per child table and that case's feed.
 
-    Both sides are counted per key before they meet, so a hot key joins as
-    one row."""
-    def links(children: DataFrame, key: str, table: str, case_key: str, own_source: int) -> DataFrame:
-        kids = children.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_kids"))
-        other = (
-            cases.where((F.col("case_source") != own_source) & F.col(case_key).isNotNull())
-            .groupBy(F.col(case_key).alias("_ck"), "case_source")
-            .agg(F.count(F.lit(1)).alias("_cases"))
-        )
-        return (
-            kids.join(other, F.col("_k") == F.col("_ck"), "inner")
-            .groupBy("case_source")
-            .agg(F.sum(F.col("_kids") * F.col("_cases")).alias("rows"))
-            .select(F.lit(table).alias("child_table"), "case_source", "rows")
-        )
-
-    return (
-        links(f.t_sjkj_rmtj_tjjl, "AJBH", "t_sjkj_rmtj_tjjl", "case_num", S.SOURCE_CF)
-        .unionByName(links(f.t_sjkj_rmtj_dcjl, "AJBH", "t_sjkj_rmtj_dcjl", "case_num", S.SOURCE_CF))
-        .unionByName(links(f.v_sjgxr, "AJID", "v_sjgxr", "resource_id", S.SOURCE_JMLT))
-        .unionByName(links(f.v_spjg, "LSH", "v_spjg", "resource_id", S.SOURCE_JMLT))
+    Children are counted per key and cases per (key, feed) before they meet,
+    so a hot key joins as one row; the case table is read once."""
+    own = {"num": S.SOURCE_CF, "rid": S.SOURCE_JMLT}
+    case_counts = _case_keys(cases).groupBy("_match", "_k", "case_source").agg(F.count(F.lit(1)).alias("_cases"))
+    kids = _child_keys(f).where(F.col("kind") != "cf_people")
+    other_feed = ((F.col("_match") == "num") & (F.col("case_source") != own["num"])) | (
+        (F.col("_match") == "rid") & (F.col("case_source") != own["rid"])
     )
+    pairs = kids.join(case_counts.where(other_feed), (F.col("_ck") == F.col("_k")) & (F.col("_cm") == F.col("_match")), "inner")
+    return pairs.groupBy("child_table", "case_source").agg(F.sum(F.col("_n") * F.col("_cases")).cast("bigint").alias("rows"))
 
 
 def cross_feed_links_job(spark: SparkSession, folder: str, ctx=None) -> DataFrame:

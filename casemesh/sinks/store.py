@@ -129,11 +129,16 @@ class TableStore:
         return self.manifest(table).get("applied", [])
 
     # -------------------------------------------------------------- writing
-    def _write(self, spec: TableSpec, rows: DataFrame) -> dict[str, list]:
-        """Write rows (stored schema) to a new data folder; ``{part: [folder]}``."""
+    def _write(self, spec: TableSpec, rows: DataFrame) -> tuple[str, dict[str, list]]:
+        """Write rows (stored schema) to a new data folder partitioned by ``_part``.
+
+        Returns the folder and ``{part: [partition folder]}``.  Nothing refers
+        to the folder until a commit lists it."""
         write_id = uuid.uuid4().hex
         folder = f"{self.root}/{spec.name}/data/{write_id}"
-        staged = rows.select(*spec.stored_schema.names).withColumn("_part", spec.part())
+        # rebalance: adaptive execution groups each partition's rows into few,
+        # right-sized files and splits a partition too large for one task
+        staged = rows.select(*spec.stored_schema.names).withColumn("_part", spec.part()).hint("rebalance", "_part")
         try:
             staged.write.partitionBy("_part").mode("errorifexists").parquet(folder)
         except Exception:
@@ -144,12 +149,13 @@ class TableStore:
         for name in self.fs.list_dirs(folder):
             if name.startswith("_part="):
                 written[unquote(name[len("_part="):])] = [f"{folder}/{name}"]
-        return written
+        return folder, written
 
-    def _commit(self, spec: TableSpec, base: dict, replaced: set, written: dict, marker=None) -> dict:
+    def _commit(self, spec: TableSpec, base: dict, replaced: set, written: list[dict], marker=None) -> dict:
         parts = {k: list(v) for k, v in base["parts"].items() if k not in replaced}
-        for part, folders in written.items():
-            parts[part] = parts.get(part, []) + folders
+        for w in written:
+            for part, folders in w.items():
+                parts[part] = parts.get(part, []) + folders
         applied = list(base.get("applied", []))
         if marker is not None:
             applied.append(marker)
@@ -159,55 +165,57 @@ class TableStore:
             raise CommitConflict(f"{spec.name}: version {new['version']} was committed by another writer")
         return new
 
-    def _current_rows(self, spec: TableSpec, base: dict, parts: set) -> DataFrame:
+    def _current_rows(self, spec: TableSpec, base: dict, parts: set) -> DataFrame | None:
         paths = [f for p in sorted(parts) for f in base["parts"].get(p, [])]
         if not paths:
-            return self.spark.createDataFrame([], spec.stored_schema)
+            return None
         return self.spark.read.schema(spec.stored_schema).parquet(*paths)
 
-    def _batch_parts(self, spec: TableSpec, batch: DataFrame) -> set:
-        # one row per partition value: bounded by the bucket count
-        return {r[0] for r in batch.select(spec.part().alias("p")).distinct().collect()}
-
-    def stage(self, spec: TableSpec, batch: DataFrame) -> tuple[DataFrame, str]:
-        """Materialise a batch once under the table's staging folder.
-
-        The merge then reads it twice (partition list and rows) without
-        recomputing the pipeline, and its lineage is cut: a lost executor
-        re-reads the staged files instead of re-running the load."""
-        folder = f"{self.root}/{spec.name}/_staging/{uuid.uuid4().hex}"
-        try:
-            batch.select(*spec.stored_schema.names).write.parquet(folder)
-        except Exception:
-            if self.fs.exists(folder):
-                self.fs.delete_own(folder)
-            raise
-        return self.spark.read.schema(spec.stored_schema).parquet(folder), folder
+    def stage(self, spec: TableSpec, batch: DataFrame) -> "Staged":
+        """Write a batch once, laid out like the table, without committing it.
+
+        The batch is computed once; later steps read the staged files, so its
+        lineage is cut and a lost executor re-reads files instead of re-running
+        the load.  A window replacement or append then commits the staged
+        partition folders as they are."""
+        if isinstance(batch, Staged):
+            return batch
+        folder, written = self._write(spec, batch)
+        paths = [f for folders in written.values() for f in folders]
+        if paths:
+            df = self.spark.read.schema(spec.stored_schema).parquet(*paths)
+        else:
+            df = self.spark.createDataFrame([], spec.stored_schema)
+        return Staged(df, folder, written)
 
-    def discard(self, folder: str) -> None:
-        """Remove a staging folder made by :meth:`stage` in this run."""
-        self.fs.delete_own(folder)
+    def discard(self, staged: "Staged") -> None:
+        """Remove a staged batch made in this run that no commit refers to."""
+        if self.fs.exists(staged.folder):
+            self.fs.delete_own(staged.folder)
 
-    def append(self, spec: TableSpec, batch: DataFrame, marker=None) -> dict:
-        """Add every batch row, repeats kept; nothing else changes.  The batch
-        lands in new folders next to the existing ones."""
+    def append(self, spec: TableSpec, batch, marker=None) -> dict:
+        """Add every batch row, repeats kept; nothing else changes.  The staged
+        folders join the existing ones; no stored row is rewritten."""
         base = self.manifest(spec.name)
-        written = self._write(spec, batch.select(*spec.stored_schema.names))
-        return self._commit(spec, base, set(), written, marker)
+        staged = self.stage(spec, batch)
+        return self._commit(spec, base, set(), [staged.parts], marker)
 
-    def replace_matching(self, spec: TableSpec, batch: DataFrame, hit: F.Column, parts: set | None = None, marker=None) -> dict:
+    def replace_matching(self, spec: TableSpec, batch, hit: F.Column, parts: set | None = None, marker=None) -> dict:
         """Remove the stored rows for which ``hit`` is true and add the batch, as
         one commit.  ``parts`` limits the rewrite to the partitions that can hold
-        such rows (``None``: all of them)."""
+        such rows (``None``: all of them); only their kept rows are rewritten."""
         base = self.manifest(spec.name)
-        touched = set(base["parts"]) if parts is None else set(parts)
+        staged = self.stage(spec, batch)
+        touched = set(base["parts"]) if parts is None else set(parts) & set(base["parts"])
+        written = [staged.parts]
         current = self._current_rows(spec, base, touched)
-        kept = current.where(~F.coalesce(hit, F.lit(False)))
-        written = self._write(spec, kept.unionByName(batch.select(*spec.stored_schema.names)))
+        if current is not None:
+            _, kept = self._write(spec, current.where(~F.coalesce(hit, F.lit(False))))
+            written.append(kept)
         return self._commit(spec, base, touched, written, marker)
 
     def replace_window(
-        self, spec: TableSpec, batch: DataFrame, window: LoadWindow, source: int | None = None, column: str = "_ts", marker=None
+        self, spec: TableSpec, batch, window: LoadWindow, source: int | None = None, column: str = "_ts", marker=None
     ) -> dict:
         """Remove rows (of ``source``, if given) whose ``column`` lies in the
         window, then add the batch, as one commit.  NULL times stay.
@@ -223,32 +231,35 @@ class TableStore:
             parts = {f"{s}/m{m}" for s in sources for m in window_months(window)}
         return self.replace_matching(spec, batch, hit, parts, marker)
 
-    def upsert_rows(self, spec: TableSpec, batch: DataFrame, order: list, marker=None, staged: bool = False) -> dict:
+    def _merge_input(self, spec: TableSpec, base: dict, staged: "Staged") -> tuple[set, DataFrame]:
+        keyed = staged.df.where(F.col("_key").isNotNull())
+        touched = set(staged.parts)
+        current = self._current_rows(spec, base, touched)
+        return touched, keyed if current is None else current.unionByName(keyed)
+
+    def upsert_rows(self, spec: TableSpec, batch, order: list, marker=None) -> dict:
         """One row per ``(_source, _key)``: the greatest by ``order`` among the
-        stored and batch rows, NULL lowest.  Batch rows with a NULL key are rejected."""
+        stored and batch rows, NULL lowest.  Batch rows with a NULL key are
+        rejected.  Only the key buckets the batch touches are rewritten."""
         from casemesh.operators.dedup import latest_by_key
 
         base = self.manifest(spec.name)
-        keyed, staging = (batch, None) if staged else self.stage(spec, batch)
-        keyed = keyed.where(F.col("_key").isNotNull())
-        touched = self._batch_parts(spec, keyed)
-        current = self._current_rows(spec, base, touched)
-        merged = latest_by_key(current.unionByName(keyed), ["_source", "_key"], order)
-        written = self._write(spec, merged)
-        out = self._commit(spec, base, touched, written, marker)
-        if staging:
-            self.discard(staging)
+        staged = self.stage(spec, batch)
+        touched, both = self._merge_input(spec, base, staged)
+        _, written = self._write(spec, latest_by_key(both, ["_source", "_key"], order))
+        out = self._commit(spec, base, touched, [written], marker)
+        self.discard(staged)
         return out
 
-    def upsert_groups(self, spec: TableSpec, batch: DataFrame, marker=None, staged: bool = False) -> dict:
+    def upsert_groups(self, spec: TableSpec, batch, marker=None) -> dict:
         """Per ``(_source, _key)`` keep all rows of the greatest version ``_ts``;
         on a tie the batch's rows replace the stored ones."""
         base = self.manifest(spec.name)
-        keyed, staging = (batch, None) if staged else self.stage(spec, batch)
-        keyed = keyed.where(F.col("_key").isNotNull())
-        touched = self._batch_parts(spec, keyed)
-        current = self._current_rows(spec, base, touched).withColumn("_side", F.lit(0))
-        both = current.unionByName(keyed.withColumn("_side", F.lit(1)))
+        staged = self.stage(spec, batch)
+        touched = set(staged.parts)
+        current = self._current_rows(spec, base, touched)
+        batch_rows = staged.df.where(F.col("_key").isNotNull()).withColumn("_side", F.lit(1))
+        both = batch_rows if current is None else current.withColumn("_side", F.lit(0)).unionByName(batch_rows)
         best = both.groupBy(F.col("_source").alias("_bs"), F.col("_key").alias("_bk")).agg(
             F.max(F.struct("_ts", "_side")).alias("_best")
         )
@@ -260,14 +271,22 @@ class TableStore:
             & (F.col("_side") == F.col("_best._side")),
             "inner",
         ).select(*spec.stored_schema.names)
-        written = self._write(spec, winners)
-        out = self._commit(spec, base, touched, written, marker)
-        if staging:
-            self.discard(staging)
+        _, written = self._write(spec, winners)
+        out = self._commit(spec, base, touched, [written], marker)
+        self.discard(staged)
         return out
 
-    def overwrite(self, spec: TableSpec, rows: DataFrame, marker=None) -> dict:
+    def overwrite(self, spec: TableSpec, rows, marker=None) -> dict:
         """Replace the whole table with ``rows`` as one commit."""
         base = self.manifest(spec.name)
-        written = self._write(spec, rows)
-        return self._commit(spec, base, set(base["parts"]), written, marker)
+        staged = self.stage(spec, rows)
+        return self._commit(spec, base, set(base["parts"]), [staged.parts], marker)
+
+
+@dataclass
+class Staged:
+    """A batch written once under a table's data folder, not yet committed."""
+
+    df: DataFrame
+    folder: str
+    parts: dict

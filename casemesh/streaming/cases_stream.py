@@ -43,11 +43,10 @@ def upsert_case_batch(store: TableStore, ctx: RunContext, tags: DataFrame, strea
             return
         mapped = jmlt_case_rows(batch, tags, None, ctx)
         usable = mapped.where(F.col("resource_id").isNotNull() & F.col("update_time").isNotNull())
-        staged, folder = store.stage(CASES, usable)
+        staged = store.stage(CASES, usable)
         ignored = batch.where(F.col("ID").isNull() | parse_compact_seconds("GXSJ").isNull()).count()
         marker = {"stream": stream, "batch": batch_id, "ignored_rows": int(ignored)}
-        store.upsert_rows(CASES, staged, CASE_ORDER, marker=marker, staged=True)
-        store.discard(folder)
+        store.upsert_rows(CASES, staged, CASE_ORDER, marker=marker)
 
     return apply
 

@@ -33,11 +33,10 @@ def append_log_batch(store: TableStore, cases: DataFrame, stream: str):
             log.info("batch %s of %s already committed; skipped", batch_id, stream)
             return
         rows = jmlt_log_rows(batch, cases, None)
-        staged, folder = store.stage(LOGS, rows.where(F.col("create_time").isNotNull()))
-        linked = staged.count()
+        staged = store.stage(LOGS, rows.where(F.col("create_time").isNotNull()))
+        linked = staged.df.count()
         timed = batch.where(F.col("SPSJ").isNotNull()).count()
         store.append(LOGS, staged, marker={"stream": stream, "batch": batch_id, "rows": linked, "timed_steps": timed})
-        store.discard(folder)
 
     return apply
 
