@@ -96,7 +96,7 @@ def backfill(
     key = run_key(window, ctx)
     report = []
 
-    def run(job: str, spec: TableSpec, source: int, build, write):
+    def run(job: str, spec: TableSpec, source: int, build, write, metrics=None):
         if job not in jobs:
             return
         marker = _done(store, spec, key, job)
@@ -108,7 +108,9 @@ def backfill(
         try:
             staged = store.stage(spec, build())
             rows = staged.df.count()
-            write(spec, staged, {"run": key, "job": job, "rows": rows})
+            found = metrics(staged.df) if metrics else {}
+            log.info("%s: %d rows %s", job, rows, found)
+            write(spec, staged, {"run": key, "job": job, "rows": rows, "metrics": found})
         except Exception as exc:
             if staged is not None and not _done(store, spec, key, job):
                 store.discard(staged)
@@ -128,12 +130,15 @@ def backfill(
         store.upsert_groups(spec, batch, marker=marker)
 
     cf_batch = cf_case_rows(feeds.t_sjkj_rmtj_ajbl, feeds.t_twh_code, window, ctx)
-    run("cf_cases", CASES, S.SOURCE_CF, lambda: cf_batch, window_write(S.SOURCE_CF, window))
+    run(
+        "cf_cases", CASES, S.SOURCE_CF, lambda: cf_batch, window_write(S.SOURCE_CF, window),
+        lambda staged: cf_case_metrics(staged, feeds, window),
+    )
 
     def jmlt_cases():
         return jmlt_case_rows(feeds.v_sjxx, feeds.t_manage_jmlt_jf_code, window, ctx)
 
-    run("jmlt_cases", CASES, S.SOURCE_JMLT, jmlt_cases, rows_upsert)
+    run("jmlt_cases", CASES, S.SOURCE_JMLT, jmlt_cases, rows_upsert, jmlt_case_metrics)
 
     run(
         "cf_people", PEOPLE, S.SOURCE_CF,
@@ -144,17 +149,20 @@ def backfill(
         "jmlt_people", PEOPLE, S.SOURCE_JMLT,
         lambda: jmlt_people_rows(feeds.v_sjgxr, store.read(CASES), feeds.v_zd, window, ctx),
         groups_upsert,
+        lambda staged: {"without_case": staged.where(F.col("case_id").isNull()).count()},
     )
     days = window.to_days()
     run(
         "cf_logs", LOGS, S.SOURCE_CF,
         lambda: cf_log_rows(feeds.t_sjkj_rmtj_tjjl, feeds.t_sjkj_rmtj_dcjl, store.read(CASES), window),
         window_write(S.SOURCE_CF, days),
+        lambda staged: {"records_without_case": unlinked_records(feeds, store.read(CASES), window)},
     )
     run(
         "jmlt_logs", LOGS, S.SOURCE_JMLT,
         lambda: jmlt_log_rows(feeds.v_spjg, store.read(CASES), window),
         window_write(S.SOURCE_JMLT, window),
+        lambda staged: {"steps_without_case": unlinked_steps(feeds, store.read(CASES), window)},
     )
     run(
         "cf_participants", PARTICIPANTS, S.SOURCE_CF,
@@ -169,6 +177,84 @@ def backfill(
     return spark.createDataFrame(report, REPORT_COUNTS)
 
 
+def cf_case_metrics(staged: DataFrame, feeds: Feeds, window: LoadWindow) -> dict:
+    """Rows kept by the committee join (before collapsing) and case numbers loaded as several rows."""
+    from casemesh.plans.columns import row_count
+
+    several = staged.groupBy("case_num").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).count()
+    joined = row_count(feeds.t_sjkj_rmtj_ajbl, feeds.t_twh_code, window).first()[0]
+    return {"rows_after_committee_join": joined, "case_numbers_with_several_rows": several}
+
+
+def jmlt_case_metrics(staged: DataFrame) -> dict:
+    """Loaded rows whose times or status codes could not be read (now NULL)."""
+    row = staged.agg(
+        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{c}") for c in ("create_time", "occurrence_time", "status")]
+    ).first()
+    return row.asDict()
+
+
+def unlinked_records(feeds: Feeds, cases: DataFrame, window: LoadWindow) -> int:
+    """Committee-feed records of the window that find no case."""
+    from casemesh.plans.logs import union_logs
+
+    nums = cases.select(F.col("case_num").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    recs = union_logs(feeds.t_sjkj_rmtj_tjjl, feeds.t_sjkj_rmtj_dcjl, window)
+    return recs.join(nums, F.col("AJBH") == F.col("_k"), "left_anti").count()
+
+
+def unlinked_steps(feeds: Feeds, cases: DataFrame, window: LoadWindow) -> int:
+    """Approval steps of the window that find no case; steps are counted per
+    case id first, so the long-running case joins as one row."""
+    from casemesh.sources.window import window_scan
+
+    rids = cases.select(F.col("resource_id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    steps = window_scan(feeds.v_spjg.select("LSH", "SPSJ"), "SPSJ", window, "compact")
+    per_case = steps.groupBy("LSH").agg(F.count(F.lit(1)).alias("_n"))
+    missing = per_case.join(rids, F.col("LSH") == F.col("_k"), "left_anti").agg(F.sum("_n")).first()[0]
+    return int(missing or 0)
+
+
+def load_petitions(spark: SparkSession, feeds: Feeds, store: TableStore, ctx: RunContext) -> DataFrame:
+    """Upsert one case per petition number on ``(7, case_num)``.
+
+    Returns ``(target_table, case_source, rows_written, rejected)``: rows
+    without a petition number cannot be keyed and are rejected, and counted."""
+    from casemesh.plans.cases import petition_case_rows, rejected_petition_rows
+
+    staged = store.stage(CASES, petition_case_rows(feeds.xf_sheet_rows, feeds.v_zd, ctx))
+    rows = staged.df.count()
+    rejected = rejected_petition_rows(feeds.xf_sheet_rows).count()
+    store.upsert_rows(CASES, staged, CASE_ORDER, marker={"job": "petition_cases", "rows": rows, "rejected": rejected})
+    return spark.createDataFrame(
+        [(CASES.name, S.SOURCE_XF, rows, rejected)],
+        "target_table string, case_source int, rows_written bigint, rejected bigint",
+    )
+
+
+def load_validated_jmlt_cases(spark: SparkSession, feeds: Feeds, store: TableStore, window: LoadWindow, ctx: RunContext) -> DataFrame:
+    """Police-community cases with validation: rows failing a check go, with
+    all their columns and the first failing reason, to the ``quarantine_v_sjxx``
+    table; only passing rows are mapped and upserted.  Returns counts per reason."""
+    from casemesh.plans.reports import quarantine_reasons
+    from casemesh.schemas import SOURCE_SCHEMAS
+    from casemesh.sources.window import window_scan
+
+    rows = window_scan(feeds.v_sjxx, "GXSJ", window, "compact") if window is not None else feeds.v_sjxx
+    checked = quarantine_reasons(rows)
+    quarantine_schema = SOURCE_SCHEMAS["v_sjxx"].add("reason", "string")
+    spec = TableSpec("quarantine_v_sjxx", quarantine_schema, part_of=lambda: F.col("reason"))
+    bad = checked.where(F.col("reason").isNotNull()).withColumns(
+        {"_source": F.lit(S.SOURCE_JMLT), "_key": F.lit(None).cast("string"), "_ts": F.lit(None).cast("timestamp_ntz")}
+    )
+    staged_bad = store.stage(spec, bad)
+    counts = staged_bad.df.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).collect()
+    store.append(spec, staged_bad)
+    good = checked.where(F.col("reason").isNull()).drop("reason")
+    store.upsert_rows(CASES, jmlt_case_rows(good, feeds.t_manage_jmlt_jf_code, None, ctx), CASE_ORDER)
+    return spark.createDataFrame([(r["reason"], r["rows"]) for r in counts], "reason string, rows bigint")
+
+
 def incremental_load(spark: SparkSession, feeds: Feeds, store: TableStore, run_date: dt.date, ctx: RunContext | None = None) -> DataFrame:
     """The nightly load: the previous day, against the targets as earlier runs left them."""
     ctx = ctx or RunContext.for_run_date(run_date)
@@ -213,11 +299,9 @@ def incremental_load_job(spark: SparkSession, folder: str, run_date: dt.date = d
 
 def _loaded_store(spark: SparkSession, feeds: Feeds, ctx: RunContext) -> TableStore:
     """Targets after a backfill of the whole span, plus the petition cases."""
-    from casemesh.plans.cases import petition_case_rows
-
     store = _store(spark, "targets")
     backfill(spark, feeds, store, S.WHOLE_SPAN, ctx)
-    store.upsert_rows(CASES, petition_case_rows(feeds.xf_sheet_rows, feeds.v_zd, ctx), CASE_ORDER)
+    load_petitions(spark, feeds, store, ctx)
     return store
 
 

@@ -36,3 +36,30 @@ def test_rerun_changes_nothing_and_restart_matches(spark):
     assert snapshot(restarted) == once
     # every job wrote rows at this scale
     assert all(r[2] > 0 for r in first)
+
+
+def test_metrics_petitions_and_quarantine(spark):
+    from pyspark.sql import functions as F
+
+    from casemesh.plans.loads import load_petitions, load_validated_jmlt_cases
+    from casemesh.plans.reports import quarantine_reasons
+
+    feeds = Feeds(spark, data_dir("sf0.01"))
+    store = new_store(spark)
+    backfill(spark, feeds, store, S.WHOLE_SPAN, CTX, jobs=("cf_cases", "jmlt_cases"))
+    markers = {m["job"]: m for m in store.applied(CASES.name)}
+    assert markers["cf_cases"]["metrics"]["rows_after_committee_join"] >= markers["cf_cases"]["rows"]
+    assert set(markers["jmlt_cases"]["metrics"]) == {"null_create_time", "null_occurrence_time", "null_status"}
+
+    report = load_petitions(spark, feeds, store, CTX).first()
+    assert report.rows_written > 0 and report.rejected >= 0
+
+    checked = new_store(spark)
+    counts = {r.reason: r.rows for r in load_validated_jmlt_cases(spark, feeds, checked, None, CTX).collect()}
+    expected = {
+        r.reason: r.n
+        for r in quarantine_reasons(feeds.v_sjxx).where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    assert counts == expected and counts
+    loaded = checked.read(CASES).where(F.col("case_source") == 1).count()
+    assert loaded > 0
