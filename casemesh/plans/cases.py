@@ -117,11 +117,17 @@ def rejected_petition_rows(sheet_rows: DataFrame) -> DataFrame:
     return sheets.data_rows(sheet_rows).where(num.isNull() | (num == ""))
 
 
-def petition_case_rows(sheet_rows: DataFrame, dictionary: DataFrame, ctx: RunContext) -> DataFrame:
-    """One case per petition number, with the resolved region path of its address."""
+def petition_case_rows(sheet_rows: DataFrame, dictionary: DataFrame, ctx: RunContext, resolve_places: bool = True) -> DataFrame:
+    """One case per petition number, with the resolved region path of its address.
+
+    ``resolve_places=False`` leaves ``place_code`` NULL and skips address
+    resolution, for jobs that only link records to cases by their keys."""
     latest = petition_rows(sheet_rows).withColumn("_address", sheets.cell(sheets.CELL_ADDRESS))
-    places = resolve_addresses(latest.select(F.col("_address").alias("address")), dictionary)
-    joined = latest.join(places, F.col("_address") == F.col("address"), "left")
+    if resolve_places:
+        places = resolve_addresses(latest.select(F.col("_address").alias("address")), dictionary)
+        joined = latest.join(places, F.col("_address") == F.col("address"), "left")
+    else:
+        joined = latest.withColumn("place_code", F.lit(None).cast("string"))
     mapped = conform(
         joined,
         CASE_SCHEMA,
@@ -164,18 +170,27 @@ def jmlt_upserted(rows: DataFrame) -> DataFrame:
     return latest_by_key(keyed, ["case_source", "resource_id"], order)
 
 
-def case_table(feeds: Feeds, ctx: RunContext, window: LoadWindow = S.WHOLE_SPAN) -> DataFrame:
+def case_table(feeds: Feeds, ctx: RunContext, window: LoadWindow = S.WHOLE_SPAN, resolve_places: bool = True) -> DataFrame:
     """The case table after loading all three feeds over ``window``, with meta.
 
     Committee cases are replaced by window (all rows kept), police-community
     cases are upserted per source id, petitions per petition number.
+    ``resolve_places=False`` skips petition address resolution (``place_code``
+    NULL for petitions) for jobs that use only ids, keys, times and status.
     """
     cf = cf_case_rows(feeds.t_sjkj_rmtj_ajbl, feeds.t_twh_code, window, ctx)
     jm = jmlt_upserted(jmlt_case_rows(feeds.v_sjxx, feeds.t_manage_jmlt_jf_code, window, ctx))
-    xf = petition_case_rows(feeds.xf_sheet_rows, feeds.v_zd, ctx)
+    xf = petition_case_rows(feeds.xf_sheet_rows, feeds.v_zd, ctx, resolve_places)
     return cf.unionByName(jm).unionByName(xf)
 
 
+def case_keys(feeds: Feeds, ctx: RunContext, window: LoadWindow = S.WHOLE_SPAN) -> DataFrame:
+    """The case table's link columns: what child loads and reports join on."""
+    return case_table(feeds, ctx, window, resolve_places=False).select(
+        "id", "case_source", "case_num", "resource_id", "create_time", "status"
+    )
+
+
 # ------------------------------------------------------------------ jobs
 def _feeds(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(spark, folder)

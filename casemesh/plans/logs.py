@@ -10,7 +10,7 @@ from casemesh import settings as S
 from casemesh.functions.times import parse_compact_seconds, parse_dashed_or_date
 from casemesh.operators.conform import conform
 from casemesh.operators.skew import hot_key_join
-from casemesh.plans.cases import case_table
+from casemesh.plans.cases import case_keys
 from casemesh.schemas import LOG_SCHEMA
 from casemesh.settings import LoadWindow, RunContext
 from casemesh.sources.tables import Feeds
@@ -81,7 +81,7 @@ def union_logs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_cf_logs_job(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
     f = Feeds(spark, folder)
-    cases = case_table(f, ctx or S.standard_context(spark))
+    cases = case_keys(f, ctx or S.standard_context(spark))
     return link_cf_logs(union_logs(f.t_sjkj_rmtj_tjjl, f.t_sjkj_rmtj_dcjl), cases).select(
         "AJBH", "create_time", "log_description", "case_id"
     )
@@ -89,19 +89,19 @@ def link_cf_logs_job(spark: SparkSession, folder: str, ctx: RunContext | None =
 
 def link_jmlt_logs_job(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
     f = Feeds(spark, folder)
-    cases = case_table(f, ctx or S.standard_context(spark))
+    cases = case_keys(f, ctx or S.standard_context(spark))
     return link_jmlt_logs(f.v_spjg.select("UUID", "LSH", "SPSJ"), cases).select("UUID", "LSH", "SPSJ", "case_id")
 
 
 def cf_logs_job(spark: SparkSession, folder: str, window: LoadWindow = S.WHOLE_SPAN, ctx: RunContext | None = None) -> DataFrame:
     """Committee-feed records dated in the window, linked to the whole case table."""
     f = Feeds(spark, folder)
-    cases = case_table(f, ctx or S.standard_context(spark))
+    cases = case_keys(f, ctx or S.standard_context(spark))
     return cf_log_rows(f.t_sjkj_rmtj_tjjl, f.t_sjkj_rmtj_dcjl, cases, window).select(*LOG_SCHEMA.names)
 
 
 def jmlt_logs_job(spark: SparkSession, folder: str, window: LoadWindow = S.WHOLE_SPAN, ctx: RunContext | None = None) -> DataFrame:
     """Approval steps timed in the window, linked to the whole case table."""
     f = Feeds(spark, folder)
-    cases = case_table(f, ctx or S.standard_context(spark))
+    cases = case_keys(f, ctx or S.standard_context(spark))
     return jmlt_log_rows(f.v_spjg, cases, window).select(*LOG_SCHEMA.names)

@@ -17,7 +17,7 @@ from casemesh.functions.ages import age_from_id
 from casemesh.functions.places import path_slot
 from casemesh.functions.times import parse_compact_minutes, parse_compact_seconds, parse_dashed_or_date, parse_date_text
 from casemesh.operators.lookups import bounded_broadcast, ethnicity_entries
-from casemesh.plans.cases import case_table, cf_case_rows, jmlt_case_rows, petition_case_rows, petition_rows
+from casemesh.plans.cases import case_keys, cf_case_rows, jmlt_case_rows, petition_case_rows, petition_rows
 from casemesh.plans.logs import union_logs
 from casemesh.schemas import SOURCE_SCHEMAS
 from casemesh.sources import sheets
@@ -40,7 +40,7 @@ def case_status_summary(cases: DataFrame) -> DataFrame:
 
 
 def case_status_summary_job(spark: SparkSession, folder: str, ctx=None) -> DataFrame:
-    return case_status_summary(case_table(Feeds(spark, folder), _ctx(spark, ctx)))
+    return case_status_summary(case_keys(Feeds(spark, folder), _ctx(spark, ctx)))
 
 
 def committee_workload(ajbl: DataFrame) -> DataFrame:
@@ -256,7 +256,7 @@ def approval_step_durations_job(spark: SparkSession, folder: str) -> DataFrame:
     return approval_step_durations(Feeds(spark, folder).v_spjg)
 
 
-def _case_keys(cases: DataFrame) -> DataFrame:
+def _case_key_pairs(cases: DataFrame) -> DataFrame:
     """``(_match, _k, case_source)`` of every case: its ``case_num`` under
     ``"num"`` and its ``resource_id`` under ``"rid"``; one pass over the table."""
     return cases.select(
@@ -290,7 +290,7 @@ def unlinked_children_report(f: Feeds, cases: DataFrame) -> DataFrame:
 
     Committee parties match committee case numbers only; the other kinds
     match any feed's cases."""
-    keys = _case_keys(cases).groupBy("_match", "_k").agg(
+    keys = _case_key_pairs(cases).groupBy("_match", "_k").agg(
         F.max((F.col("case_source") == S.SOURCE_CF).cast("int")).alias("_has_cf")
     )
     kids = _child_keys(f)
@@ -304,7 +304,7 @@ def unlinked_children_report(f: Feeds, cases: DataFrame) -> DataFrame:
 
 def unlinked_children_report_job(spark: SparkSession, folder: str, ctx=None) -> DataFrame:
     f = Feeds(spark, folder)
-    return unlinked_children_report(f, case_table(f, _ctx(spark, ctx)))
+    return unlinked_children_report(f, case_keys(f, _ctx(spark, ctx)))
 
 
 def cross_feed_links(f: Feeds, cases: DataFrame) -> DataFrame:
@@ -313,7 +313,7 @@ def cross_feed_links(f: Feeds, cases: DataFrame) -> DataFrame:
     Children are counted per key and cases per (key, feed) before they meet,
     so a hot key joins as one row; the case table is read once."""
     own = {"num": S.SOURCE_CF, "rid": S.SOURCE_JMLT}
-    case_counts = _case_keys(cases).groupBy("_match", "_k", "case_source").agg(F.count(F.lit(1)).alias("_cases"))
+    case_counts = _case_key_pairs(cases).groupBy("_match", "_k", "case_source").agg(F.count(F.lit(1)).alias("_cases"))
     kids = _child_keys(f).where(F.col("kind") != "cf_people")
     other_feed = ((F.col("_match") == "num") & (F.col("case_source") != own["num"])) | (
         (F.col("_match") == "rid") & (F.col("case_source") != own["rid"])
@@ -324,7 +324,7 @@ def cross_feed_links(f: Feeds, cases: DataFrame) -> DataFrame:
 
 def cross_feed_links_job(spark: SparkSession, folder: str, ctx=None) -> DataFrame:
     f = Feeds(spark, folder)
-    return cross_feed_links(f, case_table(f, _ctx(spark, ctx)))
+    return cross_feed_links(f, case_keys(f, _ctx(spark, ctx)))
 
 
 # ---------------------------------------------------------- source quality

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemesh import settings as S
-from casemesh.plans.cases import case_table
+from casemesh.plans.cases import case_keys
 from casemesh.plans.logs import jmlt_log_rows
 from casemesh.plans.loads import LOGS
 from casemesh.schemas import LOG_SCHEMA, SOURCE_SCHEMAS
@@ -64,7 +64,7 @@ def jmlt_logs_stream_job(spark: SparkSession, folder: str, ctx: RunContext | Non
     root = fresh_folder(spark, "stream")
     store = TableStore(spark, root)
     cases_folder = f"{root}/_cases"
-    case_table(feeds, ctx).select("id", "resource_id").write.parquet(cases_folder)
+    case_keys(feeds, ctx).select("id", "resource_id").write.parquet(cases_folder)
     cases = spark.read.parquet(cases_folder)
     run_logs_stream(spark, feeds.folder, "v_spjg.parquet", cases, store, f"{root}/_checkpoints/logs")
     return store.read(LOGS).select(*LOG_SCHEMA.names)
