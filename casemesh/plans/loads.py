@@ -66,12 +66,34 @@ class JobFailed(RuntimeError):
 def run_key(window: LoadWindow, ctx: RunContext) -> str:
     """Identity of a load's arguments; a rerun with the same arguments has the same key.
 
-    The seeds enter only through a digest, so they never reach the markers."""
-    seeds = hashlib.sha256(f"{ctx.id_seed}\x00{ctx.phone_seed}".encode()).hexdigest()[:16]
-    text = f"{window.begin.isoformat()}|{window.end.isoformat()}|{window.bounds}|{ctx.run_ts.isoformat()}|{ctx.as_of}|{seeds}"
+    Protection seeds are deliberately left out, so nothing derived from them
+    is ever written; a load with new seeds is a new run (a new ``run_ts``)."""
+    text = f"{window.begin.isoformat()}|{window.end.isoformat()}|{window.bounds}|{ctx.run_ts.isoformat()}|{ctx.as_of}"
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
+class SourceSchemaError(ValueError):
+    """A raw table lacks a declared column or has one of another type."""
+
+
+LOADED_TABLES = (
+    "t_sjkj_rmtj_ajbl", "t_sjkj_rmtj_ajdsr", "t_sjkj_rmtj_tjjl", "t_sjkj_rmtj_dcjl", "v_sjxx", "v_sjgxr",
+    "v_spjg", "v_zd", "t_twh_code", "t_manage_jmlt_jf_code", "t_organization",
+)
+
+
+def require_valid_sources(feeds: Feeds, tables=LOADED_TABLES) -> None:
+    """Refuse to load when a raw table misses a declared column or types it differently.
+
+    Only the tables' schemas are read (file footers), no rows."""
+    from casemesh.plans.reports import schema_differences
+
+    problems = [p for p in schema_differences(feeds, tables) if p[4] in ("missing", "type_mismatch")]
+    if problems:
+        listed = ", ".join(f"{t}.{c} ({status})" for t, c, _, _, status in problems[:20])
+        raise SourceSchemaError(f"raw tables do not match their declared schemas: {listed}")
+
+
 def _done(store: TableStore, spec: TableSpec, key: str, job: str):
     for m in store.applied(spec.name):
         if isinstance(m, dict) and m.get("run") == key and m.get("job") == job:
@@ -93,6 +115,7 @@ def backfill(
     ``jobs`` runs only the named jobs (in dependency order) -- a caller that
     must stop early, or a restart test, uses it.
     """
+    require_valid_sources(feeds)
     key = run_key(window, ctx)
     report = []
 

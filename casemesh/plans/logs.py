@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemesh import settings as S
-from casemesh.functions.times import parse_compact_seconds, parse_dashed_or_date
 from casemesh.operators.conform import conform
 from casemesh.operators.skew import hot_key_join
 from casemesh.plans.cases import case_keys

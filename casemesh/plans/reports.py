@@ -470,10 +470,13 @@ def _type_name(dt) -> str:
     return dt.simpleString()
 
 
-def validate_source_schema(f: Feeds) -> DataFrame:
-    """Declared against found column names (ignoring case) and types, per raw table."""
+def schema_differences(f: Feeds, tables=None) -> list[tuple]:
+    """``(table, column, declared_type, found_type, status)`` for every declared
+    or found column; names compare ignoring case."""
     rows = []
     for table, declared in SOURCE_SCHEMAS.items():
+        if tables is not None and table not in tables:
+            continue
         found = {fld.name.lower(): fld for fld in f.table(table).schema.fields}
         seen = set()
         for fld in declared.fields:
@@ -488,8 +491,13 @@ def validate_source_schema(f: Feeds) -> DataFrame:
         for name, got in found.items():
             if name not in seen:
                 rows.append((table, got.name, None, _type_name(got.dataType), "extra"))
+    return rows
+
+
+def validate_source_schema(f: Feeds) -> DataFrame:
+    """Declared against found column names (ignoring case) and types, per raw table."""
     schema = "table_name string, column_name string, declared_type string, found_type string, status string"
-    return f.spark.createDataFrame(rows, schema)
+    return f.spark.createDataFrame(schema_differences(f), schema)
 
 
 def validate_source_schema_job(spark: SparkSession, folder: str) -> DataFrame:

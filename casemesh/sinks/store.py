@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -42,6 +43,8 @@ from casemesh.settings import LoadWindow
 from casemesh.sinks.fs import FileSystem
 from casemesh.sources.window import in_window
 
+log = logging.getLogger(__name__)
+
 META_SCHEMA = [
     T.StructField("_source", T.IntegerType(), True),
     T.StructField("_key", T.StringType(), True),
@@ -231,6 +234,13 @@ class TableStore:
             parts = {f"{s}/m{m}" for s in sources for m in window_months(window)}
         return self.replace_matching(spec, batch, hit, parts, marker)
 
+    def _with_rejected(self, spec: TableSpec, staged: "Staged", marker):
+        """Count batch rows an upsert rejects (NULL key) and record the count with the commit."""
+        rejected = staged.df.where(F.col("_key").isNull()).count()
+        if rejected:
+            log.warning("%s: %d batch rows without a key were rejected", spec.name, rejected)
+        return dict(marker or {}, rejected=rejected)
+
     def _merge_input(self, spec: TableSpec, base: dict, staged: "Staged") -> tuple[set, DataFrame]:
         keyed = staged.df.where(F.col("_key").isNotNull())
         touched = set(staged.parts)
@@ -245,6 +255,7 @@ class TableStore:
 
         base = self.manifest(spec.name)
         staged = self.stage(spec, batch)
+        marker = self._with_rejected(spec, staged, marker)
         touched, both = self._merge_input(spec, base, staged)
         _, written = self._write(spec, latest_by_key(both, ["_source", "_key"], order))
         out = self._commit(spec, base, touched, [written], marker)
@@ -256,6 +267,7 @@ class TableStore:
         on a tie the batch's rows replace the stored ones."""
         base = self.manifest(spec.name)
         staged = self.stage(spec, batch)
+        marker = self._with_rejected(spec, staged, marker)
         touched = set(staged.parts)
         current = self._current_rows(spec, base, touched)
         batch_rows = staged.df.where(F.col("_key").isNotNull()).withColumn("_side", F.lit(1))

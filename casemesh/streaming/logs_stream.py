@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemesh import settings as S
+from casemesh.functions.times import parse_compact_seconds
 from casemesh.plans.cases import case_keys
 from casemesh.plans.logs import jmlt_log_rows
 from casemesh.plans.loads import LOGS
@@ -35,8 +36,12 @@ def append_log_batch(store: TableStore, cases: DataFrame, stream: str):
         rows = jmlt_log_rows(batch, cases, None)
         staged = store.stage(LOGS, rows.where(F.col("create_time").isNotNull()))
         linked = staged.df.count()
-        timed = batch.where(F.col("SPSJ").isNotNull()).count()
-        store.append(LOGS, staged, marker={"stream": stream, "batch": batch_id, "rows": linked, "timed_steps": timed})
+        keys = cases.select(F.col("resource_id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        timed = batch.where(parse_compact_seconds("SPSJ").isNotNull())
+        unlinked = timed.groupBy("LSH").agg(F.count(F.lit(1)).alias("_n")).join(keys, F.col("LSH") == F.col("_k"), "left_anti")
+        without_case = int(unlinked.agg(F.sum("_n")).first()[0] or 0)
+        marker = {"stream": stream, "batch": batch_id, "rows": linked, "steps_without_case": without_case}
+        store.append(LOGS, staged, marker=marker)
 
     return apply
 
