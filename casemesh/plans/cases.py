@@ -220,3 +220,14 @@ def petition_cases_job(spark: SparkSession, folder: str, ctx: RunContext | None
 def case_table_job(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
     f = _feeds(spark, folder)
     return target_columns(case_table(f, ctx or S.standard_context(spark)))
+
+
+def filter_source(cases: DataFrame, source: int) -> DataFrame:
+    """One feed's rows of the case table, unchanged, repeats kept."""
+    return cases.where(F.col("case_source") == source)
+
+
+def filter_source_job(spark: SparkSession, folder: str, source: int = S.SOURCE_CF, ctx: RunContext | None = None) -> DataFrame:
+    """The committee feed's rows of the case table loaded over the whole span."""
+    f = _feeds(spark, folder)
+    return target_columns(filter_source(case_table(f, ctx or S.standard_context(spark)), source))
