@@ -33,6 +33,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from casemesh import settings as S
 from casemesh.plans.cases import CASE_COLUMNS, cf_case_rows, jmlt_case_rows
@@ -265,7 +266,8 @@ def load_validated_jmlt_cases(spark: SparkSession, feeds: Feeds, store: TableSto
 
     rows = window_scan(feeds.v_sjxx, "GXSJ", window, "compact") if window is not None else feeds.v_sjxx
     checked = quarantine_reasons(rows)
-    quarantine_schema = SOURCE_SCHEMAS["v_sjxx"].add("reason", "string")
+    raw = SOURCE_SCHEMAS["v_sjxx"]
+    quarantine_schema = T.StructType([*raw.fields, T.StructField("reason", T.StringType(), True)])
     spec = TableSpec("quarantine_v_sjxx", quarantine_schema, part_of=lambda: F.col("reason"))
     bad = checked.where(F.col("reason").isNotNull()).withColumns(
         {"_source": F.lit(S.SOURCE_JMLT), "_key": F.lit(None).cast("string"), "_ts": F.lit(None).cast("timestamp_ntz")}

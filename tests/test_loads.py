@@ -63,3 +63,12 @@ def test_metrics_petitions_and_quarantine(spark):
     assert counts == expected and counts
     loaded = checked.read(CASES).where(F.col("case_source") == 1).count()
     assert loaded > 0
+
+
+def test_quarantine_leaves_declared_schemas_alone(spark):
+    from casemesh.plans.loads import load_validated_jmlt_cases
+    from casemesh.schemas import SOURCE_SCHEMAS
+
+    before = SOURCE_SCHEMAS["v_sjxx"].names[:]
+    load_validated_jmlt_cases(spark, Feeds(spark, data_dir("sf0.001")), new_store(spark), None, CTX)
+    assert SOURCE_SCHEMAS["v_sjxx"].names == before
