@@ -77,6 +77,14 @@ def parse_date_text(name: str) -> Column:
     return F.when(F.col(name).rlike(_DATE), F.to_date(parse_dashed_or_date(name)))
 
 
+def ts_literal(value) -> Column:
+    """A wall-clock ``datetime`` as a ``TIMESTAMP_NTZ`` literal.
+
+    Built from its text, so neither the Python process's nor the session's
+    time zone can shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def normalize_second_times(df, columns: dict[str, str]):
     """Add parsed ``yyyyMMddHHmmss`` columns: ``{output: input}``."""
     return df.withColumns({out: parse_compact_seconds(src) for out, src in columns.items()})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casemesh import settings as S
 from casemesh.functions import codes
 from casemesh.functions.ids import case_id
-from casemesh.functions.times import parse_compact_minutes, parse_compact_seconds, parse_dashed_or_date
+from casemesh.functions.times import parse_compact_minutes, parse_compact_seconds, parse_dashed_or_date, ts_literal
 from casemesh.operators.addresses import resolve_addresses
 from casemesh.operators.conform import conform
 from casemesh.operators.dedup import distinct_rows, latest_by_key
@@ -44,7 +44,7 @@ def cf_case_rows(ajbl: DataFrame, committees: DataFrame, window: LoadWindow, ctx
         {
             "id": case_id(F.lit(S.SOURCE_CF), F.col("AJBH")),
             "create_time": F.col("_slrq"),
-            "update_time": F.lit(ctx.run_ts),
+            "update_time": ts_literal(ctx.run_ts),
             "case_num": "AJBH",
             "case_description": "JFJJ",
             "case_type": "JFLX",
@@ -133,8 +133,8 @@ def petition_case_rows(sheet_rows: DataFrame, dictionary: DataFrame, ctx: RunCon
         CASE_SCHEMA,
         {
             "id": case_id(F.lit(S.SOURCE_XF), F.col("case_num")),
-            "create_time": F.lit(ctx.run_ts),
-            "update_time": F.lit(ctx.run_ts),
+            "create_time": ts_literal(ctx.run_ts),
+            "update_time": ts_literal(ctx.run_ts),
             "case_num": "case_num",
             "case_description": sheets.cell(sheets.CELL_REQUEST),
             "case_type": sheets.cell(sheets.CELL_TYPE),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casemesh import settings as S
 from casemesh.functions import codes
+from casemesh.functions.times import ts_literal
 from casemesh.operators.conform import conform
 from casemesh.operators.dedup import distinct_rows
 from casemesh.operators.lookups import bounded_broadcast, join_org_by_place
@@ -49,8 +50,8 @@ def cf_participant_pairs(cases: DataFrame, ajbl: DataFrame, committees: DataFram
         pairs,
         PARTICIPANT_SCHEMA,
         {
-            "create_time": F.lit(ctx.run_ts),
-            "update_time": F.lit(ctx.run_ts),
+            "create_time": ts_literal(ctx.run_ts),
+            "update_time": ts_literal(ctx.run_ts),
             "user_id": codes.route_user("org_id", ctx.site),
             "org_id": "org_id",
             "case_id": "case_id",
@@ -82,14 +83,14 @@ def jmlt_participant_rows(cases: DataFrame, ctx: RunContext) -> DataFrame:
         ids,
         PARTICIPANT_SCHEMA,
         {
-            "create_time": F.lit(ctx.run_ts),
-            "update_time": F.lit(ctx.run_ts),
+            "create_time": ts_literal(ctx.run_ts),
+            "update_time": ts_literal(ctx.run_ts),
             "user_id": site.jmlt_user_id,
             "org_id": site.jmlt_org_id,
             "case_id": "case_id",
             "flag": 1,
         },
-        extra={"_source": F.lit(S.SOURCE_JMLT), "_key": F.col("case_id").cast("string"), "_ts": F.lit(ctx.run_ts)},
+        extra={"_source": F.lit(S.SOURCE_JMLT), "_key": F.col("case_id").cast("string"), "_ts": ts_literal(ctx.run_ts)},
     )
 
 

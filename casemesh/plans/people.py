@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casemesh import settings as S
 from casemesh.functions import codes, protect
 from casemesh.functions.ages import age_from_id
-from casemesh.functions.times import parse_compact_seconds
+from casemesh.functions.times import parse_compact_seconds, ts_literal
 from casemesh.operators.conform import conform
 from casemesh.operators.lookups import join_dictionary
 from casemesh.plans.cases import case_keys, cf_case_rows
@@ -49,8 +49,8 @@ def cf_people_rows(parties: DataFrame, cases: DataFrame, dictionary: DataFrame,
         with_nation,
         PEOPLE_SCHEMA,
         {
-            "create_time": F.lit(ctx.run_ts),
-            "update_time": F.lit(ctx.run_ts),
+            "create_time": ts_literal(ctx.run_ts),
+            "update_time": ts_literal(ctx.run_ts),
             "clazz": codes.party_role("DSRDW", on_null=0),
             "type": codes.to_int("DSRLX"),
             "name": "XMMC",
@@ -82,7 +82,7 @@ def jmlt_people_rows(parties: DataFrame, cases: DataFrame, dictionary: DataFrame
         PEOPLE_SCHEMA,
         {
             "create_time": parse_compact_seconds("CJSJ"),
-            "update_time": F.lit(ctx.run_ts),
+            "update_time": ts_literal(ctx.run_ts),
             "clazz": codes.party_role("RYLB", on_null=None),
             "type": 0,
             "name": "GXRXM",

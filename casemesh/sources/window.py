@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemesh.functions.times import parse_compact_seconds, parse_dashed_or_date
+from casemesh.functions.times import parse_compact_seconds, parse_dashed_or_date, ts_literal
 from casemesh.settings import LoadWindow
 
 TEXT_FORMATS = {
@@ -33,7 +33,7 @@ PARSERS = {
 
 def in_window(value: Column, window: LoadWindow) -> Column:
     """The window test on a timestamp column; NULL is never inside."""
-    b, e = F.lit(window.begin).cast("timestamp_ntz"), F.lit(window.end).cast("timestamp_ntz")
+    b, e = ts_literal(window.begin), ts_literal(window.end)
     if window.bounds == "closed":
         test = (value >= b) & (value <= e)
     elif window.bounds == "open":

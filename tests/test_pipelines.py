@@ -124,3 +124,15 @@ def test_logs(spark, cf, jmlt):
     spjg = table(spark, "v_spjg", [dict(LSH="jm1", SPSJ="20230717101560", CZMC="approve")])
     steps = jmlt_log_rows(spjg, cases, WINDOW).collect()
     assert [(r.create_time, r.log_description) for r in steps] == [(dt.datetime(2023, 7, 17, 10, 15, 59), "approve")]
+
+
+def test_session_time_zone_does_not_shift_windows_or_run_times(spark, cf):
+    ajbl, twh, _ = cf
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = {r.case_num: r for r in cf_case_rows(ajbl, twh, WINDOW, CTX).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(rows) == ["cf1", "cf2", "cf3", "cf5"]
+    assert rows["cf5"].create_time == dt.datetime(2023, 7, 17) and rows["cf1"].update_time == CTX.run_ts
