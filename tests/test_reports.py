@@ -40,3 +40,19 @@ def test_loads_refuse_a_table_missing_a_column(spark, tmp_path):
     good.v_sjxx.drop("AJMS").write.parquet(f"{folder}/v_sjxx.parquet")
     with pytest.raises(SourceSchemaError, match="v_sjxx.AJMS"):
         require_valid_sources(Feeds(spark, folder), tables=("v_sjxx",))
+
+
+def test_repeat_parties_on_made_up_ids(spark):
+    from casemesh.functions import protect
+    from casemesh.plans.reports import repeat_parties
+
+    # made-up ID numbers: the same person written with a space and a lower-case check letter
+    ajdsr = spark.createDataFrame(
+        [("A1", "000000 19900718001x"), ("A1", "00000019900718001X"), ("A2", "000000199007180010"), ("A3", "12345")],
+        "AJBH string, DSRZJHM string",
+    )
+    sjgxr = spark.createDataFrame([("J1", "00000019900718001X"), (None, "000000199007180010")], "AJID string, GXRZJH string")
+    got = {r.person: (r.cases, r.feeds) for r in repeat_parties(ajdsr, sjgxr, "id-seed").collect()}
+    key = spark.createDataFrame([("00000019900718001X",)], "k string").select(protect.encrypt("k", "id-seed")).first()[0]
+    # the person with case A1 (twice) and J1 counts two cases in two feeds; the others have one case each
+    assert got == {key: (2, 2)}
