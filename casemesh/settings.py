@@ -63,6 +63,7 @@ class LoadWindow:
 
     @staticmethod
     def of(begin, end, bounds: str = "half_open") -> "LoadWindow":
+        """Bounds as datetimes, dates, or ISO text (``2023-07-17`` or ``2023-07-17 00:00:00``)."""
         b = _ts(begin) if isinstance(begin, str) else begin
         e = _ts(end) if isinstance(end, str) else end
         if isinstance(b, dt.date) and not isinstance(b, dt.datetime):
