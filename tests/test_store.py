@@ -80,3 +80,17 @@ def test_failed_write_leaves_table(spark, store):
         store.replace_window(SPEC, bad, WINDOW, source=2)
     assert store.manifest("t")["version"] == version
     assert sorted(tuple(r) for r in store.read(SPEC).collect()) == before
+
+
+def test_mirror_text_slice_bounds(spark):
+    from casemesh.sources.window import text_slice
+
+    df = spark.createDataFrame(
+        [("2023-07-17",), ("2023-07-18",), ("2023-07-17 00:00:00",), ("20230717235960",), ("20230718000000",), (None,)], "t string"
+    )
+    window = LoadWindow.of("2023-07-17 12:00:00", "2023-07-18 00:00:00")
+    date_hits = [r[0] for r in df.select(text_slice(F.col("t"), window, "date")).collect()]
+    # date columns compare whole days; text order puts the dashed value after its date
+    assert date_hits == [True, False, True, False, False, False]
+    compact_hits = [r[0] for r in df.select(text_slice(F.col("t"), window, "compact")).collect()]
+    assert compact_hits == [False, False, False, True, False, False]
