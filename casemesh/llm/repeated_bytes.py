@@ -36,6 +36,7 @@ from casemesh.llm.suffix_array import repeated_windows
 ANCHOR = 40
 SHARD_BYTES = 1 << 20
 SHARE = 2048  # distinct segments of one anchor that one shard takes
+PART = 100_000  # windows of split anchors whose lists are merged together
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -107,13 +108,13 @@ def _cut_segments(length: int):
 _CUT = pa.schema([("anchor", pa.int64()), ("share", pa.int32()), ("segment", pa.int64()), ("whole", pa.bool_()), ("split", pa.bool_()), ("data", pa.binary())])
 
 
-def _search_shards(length: int):
-    """Runs of repeated windows in each segment; for split anchors also the shard's distinct windows.
+def _search_shards(length: int, parts: int):
+    """Runs of repeated windows in each segment; for split anchors also the shard's distinct windows, as a sorted list for each part of their hashes.
 
     Rows come sorted by anchor and share, so a shard ends only between two of these.
     """
 
-    def search(rows: list) -> pa.RecordBatch:
+    def search(rows: list):
         data = np.frombuffer(b"".join(r[5] for r in rows), np.uint8)
         sizes = np.array([len(r[5]) for r in rows])
         start = np.cumsum(sizes) - sizes
@@ -128,20 +129,22 @@ def _search_shards(length: int):
         last = np.append(new[1:], len(hit)) - 1 if len(hit) else hit
         segment = np.array([r[2] for r in rows], np.int64)
         own = owner[hit[new]]
-        out = [segment[own], hit[new] - start[own], hit[last] + 1 - start[own], np.zeros(len(new), np.int64), np.zeros(len(new), bool)]
+        out = [segment[own], hit[new] - start[own], hit[last] + 1 - start[own]]
+        none = np.zeros(len(new), np.int32)
+        yield pa.record_batch([*map(pa.array, out), pa.array(none), pa.nulls(len(new), pa.binary())], _HITS)
         shown = np.flatnonzero(split[owner[begin]])
-        if len(shown):  # one window of each group
+        if len(shown):  # one window of each group, in sorted lists
             one = shown[np.unique(group[shown], return_index=True)[1]]
             one = one[np.argsort(begin[one])]
             at = begin[one]
-            prints = tb.span_hashes(data, at, at + length).view(np.int64)
-            alone = (count[group[one]] == 1) & ~whole[owner[at]]
-            more = [segment[owner[at]], at - start[owner[at]], at + 1 - start[owner[at]], prints, alone]
-            out = [np.concatenate(x) for x in zip(out, more)]
-            known = np.concatenate([np.ones(len(new), bool), np.zeros(len(at), bool)])
-        else:
-            known = np.ones(len(new), bool)
-        return pa.record_batch([*map(pa.array, out), pa.array(known)], ["segment", "from", "to", "print", "alone", "known"])
+            windows = np.zeros(len(at), _WINDOW)
+            windows["print"] = tb.span_hashes(data, at, at + length)
+            windows["segment"], windows["at"] = segment[owner[at]], at - start[owner[at]]
+            windows["alone"] = (count[group[one]] == 1) & ~whole[owner[at]]
+            windows = windows[np.argsort(windows["print"])]
+            lists = _by_part(windows, parts)
+            zero = np.zeros(len(lists), np.int64)
+            yield pa.record_batch([pa.array(zero)] * 3 + [pa.array([k for k, _ in lists], pa.int32()), pa.array([w.tobytes() for _, w in lists], pa.binary())], _HITS)
 
     def run(batches):
         rows, size, seen = [], 0, set()
@@ -150,24 +153,38 @@ def _search_shards(length: int):
                 if rows and row[:2] != rows[-1][:2]:
                     seen = set()
                     if size >= SHARD_BYTES:
-                        yield search(rows)
+                        yield from search(rows)
                         rows, size = [], 0
                 if row[2] not in seen:  # repeated input rows cut the same segment
                     seen.add(row[2])
                     rows.append(row)
                     size += len(row[5])
         if rows:
-            yield search(rows)
+            yield from search(rows)
 
     return run
 
 
-def _merge_shards(table: pa.Table) -> pa.Table:
-    """Windows that are alone in their shard but found in another one's sorted list."""
-    prints = table["print"].to_numpy()
-    every = np.sort(prints)
-    times = np.searchsorted(every, prints, side="right") - np.searchsorted(every, prints, side="left")
-    return table.filter(pa.array((times > 1) & table["alone"].to_numpy())).select(["segment", "from", "to"])
+_HITS = ["segment", "from", "to", "part", "windows"]
+_WINDOW = np.dtype([("print", "<u8"), ("segment", "<i8"), ("at", "<i8"), ("alone", "?")])
+
+
+def _by_part(windows: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
+    """Cut windows sorted by hash into ``parts`` equal ranges of hashes; empty ones are left out."""
+    edges = np.searchsorted(windows["print"], np.array([(k << 64) // parts for k in range(1, parts)], np.uint64))
+    return [(k, w) for k, w in enumerate(np.split(windows, edges)) if len(w)]
+
+
+def _merge_shards(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """Windows that are alone in their shard but that a binary search finds in another one's list."""
+    lists = [np.frombuffer(w.as_buffer(), _WINDOW) for w in table["windows"]]
+    every = np.sort(np.concatenate([w["print"] for w in lists]))
+    found = []
+    for w in lists:
+        times = np.searchsorted(every, w["print"], side="right") - np.searchsorted(every, w["print"], side="left")
+        found.append(w[(times > 1) & w["alone"]])
+    found = np.concatenate(found)
+    return pa.table({"segment": pa.array(found["segment"]), "from": pa.array(found["at"]), "to": pa.array(found["at"] + 1)})
 
 
 def with_repeats(docs: DataFrame, length: int = 200, text_col: str = "text", out_col: str = "repeats", share: int = SHARE) -> DataFrame:
@@ -202,11 +219,10 @@ def with_repeats(docs: DataFrame, length: int = 200, text_col: str = "text", out
     cut = texts.join(wanted.groupBy("doc").agg(F.collect_list("w").alias("w")), "doc").select("text", "w")
     cut = cut.mapInArrow(_cut_segments(length), "anchor long, share int, segment long, whole boolean, split boolean, data binary")
     shards = cut.repartition("anchor", "share").sortWithinPartitions("anchor", "share")
-    hits = saved(shards.mapInArrow(_search_shards(length), "segment long, from long, to long, print long, alone boolean, known boolean"))
-    lists = hits.where("not known")
-    parts = lists.count() // 1_000_000 + 1
-    merged = lists.groupBy(F.pmod("print", F.lit(parts)).alias("part")).applyInArrow(_merge_part, "segment long, from long, to long")
-    partly = hits.where("known").select("segment", "from", "to").unionByName(merged)
+    split = distinct.where("several").where(F.col("n") > share).agg(F.sum("windows")).first()[0] or 0
+    hits = saved(shards.mapInArrow(_search_shards(length, split // PART + 1), "segment long, from long, to long, part int, windows binary"))
+    merged = hits.where("windows is not null").groupBy("part").applyInArrow(_merge_shards, "segment long, from long, to long")
+    partly = hits.where("windows is null").select("segment", "from", "to").unionByName(merged)
 
     ranges = found.select("doc", "begin", "segment").join(whole.unionByName(partly), "segment")
     ranges = ranges.select("doc", F.struct((F.col("begin") + F.col("from")).alias("begin"), (F.col("begin") + F.col("to") + length - 1).alias("end")).alias("r"))
@@ -215,10 +231,6 @@ def with_repeats(docs: DataFrame, length: int = 200, text_col: str = "text", out
     return docs.withColumn(name, key).join(ranges.withColumnRenamed("doc", name), name, "left").drop(name)
 
 
-def _merge_part(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    return _merge_shards(table)
-
-
 def merged_ranges(ranges: list | None) -> list[tuple[int, int]]:
     """Sorted ranges, with overlapping and touching ones joined."""
     out = []

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from casemesh.llm import repeated_bytes
 from casemesh.llm.repeated_bytes import remove_repeats, repeat_digest
 from casemesh.llm.suffix_array import common_prefixes, suffix_order
 
@@ -41,7 +42,8 @@ def corpus(seed):
 
 
 @pytest.mark.parametrize("share", [2048, 3])
-def test_digest_equals_brute_force(spark, share):
+def test_digest_equals_brute_force(spark, share, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "PART", 500)
     texts = corpus(share)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     got = [tuple(r)[1:] for r in sorted(repeat_digest(docs, share=share).collect())]
