@@ -8,6 +8,43 @@ FANOUT = 16
 _CELLS = 1 << 22  # coordinates compared at once
 
 
+def may_join(tops, least, most, i, j, num: int, den: int) -> np.ndarray:
+    """Whether sets below nodes ``i`` and ``j`` may reach the similarity, by largest coordinates and smallest and largest sizes."""
+    keep = np.empty(len(i), dtype=bool)
+    step = max(1, _CELLS // tops.shape[1])
+    for k in range(0, len(i), step):
+        a, b = i[k : k + step], j[k : k + step]
+        # no smaller set reaches a much larger one
+        near = (den * most[a] >= num * least[b]) & (den * most[b] >= num * least[a])
+        a, b = a[near], b[near]
+        shared = np.minimum(tops[a], tops[b]).sum(axis=1, dtype=np.int64)
+        # overlap / (a + b - overlap) >= num / den
+        near[near] = shared * (num + den) >= num * (least[a] + least[b])
+        keep[k : k + step] = near
+    return keep
+
+
+def group_pairs(counts: np.ndarray, group: np.ndarray, num: int, den: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs within each group (rows of equal ``group`` are neighbours) whose bound reaches the similarity.
+
+    Large groups get a tree each; small ones are single leaves, compared together.
+    """
+    edge = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
+    size = np.diff(edge)
+    total = counts.sum(axis=1, dtype=np.int64)
+    left = np.repeat(np.where(size <= 2 * FANOUT, edge[1:], edge[:-1]), size) - np.arange(len(group))  # later rows of a small group, and itself
+    found = []
+    for apart in range(1, min(2 * FANOUT, int(size.max(initial=0)))):
+        i = np.flatnonzero(left > apart)
+        keep = may_join(counts, total, total, i, i + apart, num, den)
+        found.append((i[keep], i[keep] + apart))
+    for a, b in zip(edge[:-1][size > 2 * FANOUT], edge[1:][size > 2 * FANOUT]):
+        i, j = CountTree(counts[a:b], num, den).pairs()
+        found.append((i + a, j + a))
+    none = np.zeros(0, np.int64)
+    return tuple(np.concatenate([none, *x]) for x in zip(*found)) if found else (none, none)
+
+
 class CountTree:
     """Bulk-loaded tree over points ``counts`` (one row per set, one column per token group).
 
@@ -31,19 +68,6 @@ class CountTree:
             tops = np.maximum.reduceat(tops, cut)
             self.levels.append((tops, np.minimum.reduceat(least, cut), np.maximum.reduceat(most, cut)))
 
-    def _may_join(self, level: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        tops, least, most = self.levels[level]
-        keep = np.empty(len(i), dtype=bool)
-        step = max(1, _CELLS // tops.shape[1])
-        for k in range(0, len(i), step):
-            a, b = i[k : k + step], j[k : k + step]
-            shared = np.minimum(tops[a], tops[b]).sum(axis=1, dtype=np.int64)
-            # overlap / (a + b - overlap) >= num / den, and no smaller set reaches a much larger one
-            enough = shared * (self.num + self.den) >= self.num * (least[a] + least[b])
-            near = (self.den * most[a] >= self.num * least[b]) & (self.den * most[b] >= self.num * least[a])
-            keep[k : k + step] = enough & near
-        return keep
-
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Positions (i, j), each pair once, whose bound reaches the similarity."""
         top = len(self.levels) - 1
@@ -51,7 +75,7 @@ class CountTree:
         for level in range(top, -1, -1):
             if level == 0:
                 i, j = i[i != j], j[i != j]
-            keep = self._may_join(level, i, j)
+            keep = may_join(*self.levels[level], i, j, self.num, self.den)
             i, j = i[keep], j[keep]
             if level:
                 width = len(self.levels[level - 1][0])

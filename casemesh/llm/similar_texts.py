@@ -9,14 +9,13 @@ document's class: the documents reachable by links.
    n - ceil(t * n) + 1 must hold a shared one.  Rarity comes from a fixed-size
    table of counts over all documents; any order is correct, a good one keeps
    frequent phrases out of the keys.
-3. Every node is first compared with the smallest node of each of its keys.
-   That joins most members of a large group of near copies without pairing
-   them all.
-4. In what is left, n-grams are hashed into groups and a node becomes the point
-   of its group counts.  A tree over the points of each key bounds the overlap
-   of two sets by the sum of the smaller coordinates.  Surviving pairs between
-   different classes are verified on the full sets, the best bounds first, in
-   rounds that skip classes joined meanwhile, until no pair is left.
+3. N-grams are hashed into groups, and a node becomes the point of its group
+   counts.  A tree over the points of each key bounds the overlap of two sets
+   by the sum of the smaller coordinates.
+4. Surviving pairs are verified on the full sets, for each node the best bounds
+   first.  Later rounds skip pairs within a class, so a large group of near
+   copies is joined without pairing all its members; they end when no
+   surviving pair between different classes is left.
 
 No step drops candidates, and keys with many nodes are dealt out in blocks.
 """
@@ -30,12 +29,14 @@ from pyspark.sql import functions as F
 
 from casemesh.llm import textbytes as tb
 from casemesh.llm.components import components
-from casemesh.llm.count_tree import CountTree
+from casemesh.llm.count_tree import group_pairs
 from casemesh.llm.store import saved
 
 GROUPS = 64  # coordinates of a point
 COUNTERS = 1 << 20  # size of the table of n-gram counts: 4 MB
 BLOCK = 2048  # nodes of one key compared in one piece
+PIECE = 20_000  # nodes searched at once, and the rest of the last key's
+BROADCAST = 1_000_000  # ids that every executor may hold, about 50 MB
 
 
 def _sets(part: tb.Slice, length: int):
@@ -136,30 +137,53 @@ def _verify(num: int, den: int):
 
 
 def _candidates(num: int, den: int, first: int, last: int):
-    """For the nodes of each (key, block): pairs of different classes whose bound ranks from first to last for either node."""
-
-    def search(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        n = table["n"].to_numpy()
-        points = np.stack([np.frombuffer(p.as_buffer(), "<u2" if k < 1 << 16 else "<u4").astype(np.int64) for p, k in zip(table["point"], n)])
-        root, home, node = (table[c].to_numpy() for c in ("root", "home", "node"))
-        i, j = CountTree(points, num, den).pairs()
-        apart = (root[i] != root[j]) & (home[i] | home[j])
-        i, j = i[apart], j[apart]
-        shared = np.array([], np.int64)
-        if len(i):
-            shared = np.concatenate([np.minimum(points[a], points[b]).sum(axis=1) for a, b in zip(*(np.array_split(x, len(i) // 20000 + 1) for x in (i, j)))])
-        # rank each node's partners, the likeliest first
-        one, other = np.concatenate([i, j]), np.concatenate([j, i])
-        likely = np.concatenate([shared, shared]) / (n[one] + n[other]) if len(i) else shared
+    """For the nodes of each (key, block): pairs of different classes whose bound ranks from first to last for either node.
+
+    Rows come sorted by key and block and are searched in pieces of whole groups.
+    """
+
+    def search(table: pa.Table) -> pa.RecordBatch:
+        key, block, n, root, home, node = (table[c].to_numpy() for c in ("key", "block", "n", "root", "home", "node"))
+        points = np.stack([np.frombuffer(p.as_buffer(), "<u2" if k < 1 << 16 else "<u4").astype(np.int32) for p, k in zip(table["point"], n)])
+        new = np.concatenate([[False], (key[1:] != key[:-1]) | (block[1:] != block[:-1])])
+        i, j = group_pairs(points, np.cumsum(new), num, den)
+        shared = [np.minimum(points[i[k : k + 20000]], points[j[k : k + 20000]]).sum(axis=1) for k in range(0, len(i), 20000)]
+        likely = np.concatenate([np.zeros(0), *shared]) / (n[i] + n[j])
+        # rank each node's partners at home here, the likeliest first; classes don't change a rank
+        one, other, likely = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([likely, likely])
+        one, other, likely = one[home[other]], other[home[other]], likely[home[other]]
         order = np.lexsort((node[other], -likely, one))
         one, other = one[order], other[order]
         rank = np.arange(len(one)) - np.searchsorted(one, one)
-        now = (rank >= first) & (rank < last)
+        apart = root[one] != root[other]
+        now = apart & (rank >= first) & (rank < last)
         a, b = node[one[now]], node[other[now]]
-        more = bool((rank >= last).any())
-        return pa.table({"a": pa.array(np.append(a, 0)), "b": pa.array(np.append(b, 0)), "more": pa.array([False] * len(a) + [more])})
+        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+        more = bool((apart & (rank >= last)).any())
+        return pa.record_batch([pa.array(np.append(pairs[0], 0)), pa.array(np.append(pairs[1], 0)), pa.array([False] * pairs.shape[1] + [more])], ["a", "b", "more"])
 
-    return search
+    def run(batches):
+        held, rows = [], 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key, block = batch["key"].to_numpy(), batch["block"].to_numpy()
+            if rows >= PIECE:
+                # the last group may go on in this batch
+                old = held[-1]
+                goes_on = (key == old["key"][-1].as_py()) & (block == old["block"][-1].as_py())
+                cut = len(key) if goes_on.all() else int(np.argmin(goes_on))
+                held.append(batch.slice(0, cut))
+                if cut == len(key):
+                    continue
+                yield search(pa.Table.from_batches(held))
+                held, rows, batch = [], 0, batch.slice(cut)
+            held.append(batch)
+            rows += batch.num_rows
+        if held:
+            yield search(pa.Table.from_batches(held))
+
+    return run
 
 
 def similar_texts(
@@ -180,67 +204,74 @@ def similar_texts(
         docs.mapInArrow(_nodes(words, num, den, counts), f"id {docs.schema['id'].dataType.simpleString()}, n long, node long, point binary, keys array<long>")
     )
     # equal sets are one node; its first document stands for it
-    first = saved(rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id")))
-    nodes = rows.where("n > 0").join(first, ["node", "id"]).groupBy("node").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("point").alias("point"), F.first("keys").alias("keys")
+    nodes = saved(
+        rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("point").alias("point"), F.first("keys").alias("keys"))
     )
-    nodes = saved(nodes)
     keys = nodes.select(F.explode("keys").alias("key"), "node")
-    shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("size")).where("least <> most")
-    members = saved(keys.join(shared.select("key", "least", "size"), "key"))
-
-    used = members.select("node").distinct().join(nodes.select("node", "id"), "node")
-    texts = docs.join(used, "id").groupBy("node").agg(F.first("text").alias("text"))
+    shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most")
+    members = saved(keys.join(shared.select("key"), "key"))
+    large = saved(members.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > block))
+    points = nodes.select("node", "n", "point")
+
+    def candidates(members: DataFrame, begin: int, end: int, spread: bool) -> DataFrame:
+        groups = _dealt(members.join(large, "key", "left"), spread, block).join(points, "node")
+        groups = groups.repartition("key", "block").sortWithinPartitions("key", "block")
+        return saved(groups.mapInArrow(_candidates(num, den, begin, end), "a long, b long, more boolean"))
+
+    # a node without any likely partner is done, unless a block that it has not met yet holds one
+    found = candidates(members.withColumn("root", F.col("node")), 0, 1, False)
+    open_ = found.where("a <> b").select(F.explode(F.array("a", "b")).alias("node"))
+    open_ = saved(open_.unionByName(members.join(large, "key", "left_semi").select("node")).distinct())
+    members = saved(members.join(open_, "node"))
+    used = open_.join(nodes.select("node", "id"), "node")
+    few = used.count() <= BROADCAST
+    texts = docs.join(F.broadcast(used) if few else used, "id").groupBy("id", "node").agg(F.first("text").alias("text")).select("node", "text")
     sets = saved(texts.mapInArrow(_gram_sets(words), "node long, grams binary"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
+        pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
         return both.mapInArrow(_verify(num, den), "a long, b long")
 
-    classes = components(linked(members.select(F.col("node").alias("a"), F.col("least").alias("b"))))
-    points = saved(members.select("key", "node", "size").join(nodes.select("node", "n", "point"), "node"))
-    for spread in (False, True):
-        begin, end = 0, 4
-        while True:
-            now = points.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            groups = _dealt(now, spread, block)
-            found = saved(groups.groupBy("key", "block").applyInArrow(_candidates(num, den, begin, end), "a long, b long, more boolean"))
-            links = saved(linked(found))
-            if not links.isEmpty():
-                # classes are the nodes of the next, smaller graph
-                old = classes
-                named = links
-                for side in ("a", "b"):
-                    named = named.join(old.toDF(side, f"{side}_root"), side, "left").withColumn(side, F.coalesce(f"{side}_root", side)).drop(f"{side}_root")
-                merged = components(named).toDF("root", "top")
-                kept = old.join(merged, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
-                new = merged.join(old.select(F.col("node").alias("root")), "root", "left_anti").toDF("node", "root")
-                classes = saved(kept.unionByName(new))
-            if found.where("more").isEmpty():
-                break
-            begin, end = end, end * 8
-        if not spread and points.where(F.col("size") > block).isEmpty():
-            break
-
-    named = first.join(classes, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
+    classes = components(linked(found))
+    for spread in (False, True) if not large.isEmpty() else (False,):
+        begin, end = (0, 1) if spread else (1, 6)
+        while spread and begin == 0 or not found.where("more").isEmpty():
+            now = members.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            found = candidates(now, begin, end, spread)
+            classes = _merged(classes, saved(linked(found)))
+            begin, end = end, end * 6
+
+    named = nodes.select("node", "id").join(classes, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     least = named.groupBy("root").agg(F.min("id").alias("component_id"))
     named = named.join(least, "root").select("node", "component_id")
     out = rows.select("id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(named, "node", "left")
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _dealt(points: DataFrame, spread: bool, block: int) -> DataFrame:
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Join classes (node, root) that new links between their nodes connect."""
+    if links.isEmpty():
+        return classes
+    for side in ("a", "b"):
+        links = links.join(classes.toDF(side, "top"), side, "left").withColumn(side, F.coalesce("top", side)).drop("top")
+    joined = components(links).toDF("root", "top")
+    kept = classes.join(joined, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    new = joined.join(classes.select(F.col("node").alias("root")), "root", "left_anti").toDF("node", "root")
+    return saved(kept.unionByName(new))
+
+
+def _dealt(members: DataFrame, spread: bool, block: int) -> DataFrame:
     """Deal the nodes of each key that still holds several classes into blocks of about ``block`` nodes.
 
     At first a large key's blocks are searched by themselves.  With ``spread``,
     nodes outside the key's largest class also visit every other block, so that
     every pair of different classes meets.
     """
-    classes = points.groupBy("key", "root").agg(F.count("*").alias("c"))
+    classes = members.groupBy("key", "root").agg(F.count("*").alias("c"))
     keys = classes.groupBy("key").agg(F.max_by("root", F.struct("c", "root")).alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
-    blocks = F.ceil(F.col("size") / block).cast("int")
-    out = points.join(keys, "key").withColumn("own", F.pmod(F.xxhash64("key", "node"), blocks).cast("int"))
+    blocks = F.coalesce(F.ceil(F.col("size") / block), F.lit(1)).cast("int")
+    out = members.join(keys, "key").withColumn("own", F.pmod(F.xxhash64("key", "node"), blocks).cast("int"))
     visits = F.sequence(F.lit(0), blocks - 1) if spread else F.array("own")
     out = out.withColumn("block", F.explode(F.when(F.col("root") == F.col("main"), F.array("own")).otherwise(visits)))
-    return out.select("key", "block", "node", "n", "point", "root", (F.col("block") == F.col("own")).alias("home"))
+    return out.select("key", "block", "node", "root", (F.col("block") == F.col("own")).alias("home"))
