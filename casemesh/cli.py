@@ -7,8 +7,8 @@ any single job written to Parquet.
     python -m casemesh.cli mirror-window --raw /data/raw --store /data/mirror --begin ... --end ...
     python -m casemesh.cli job committee_workload --raw /data/raw --out /data/reports/workload
 
-Seeds are read from the session settings ``casemesh.id_seed`` and
-``casemesh.phone_seed`` (pass them with ``--conf`` to spark-submit).
+Seeds are read from the session settings ``spark.casemesh.secret.id_seed`` and
+``spark.casemesh.secret.phone_seed`` (pass them with ``--conf`` to spark-submit).
 """
 
 from __future__ import annotations

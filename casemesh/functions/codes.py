@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casemesh import settings as S
 
-_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _col(c) -> Column:
@@ -21,11 +21,6 @@ def to_int(c) -> Column:
     return F.when(c.rlike(_INTEGER_TEXT), F.trim(c).try_cast("int"))
 
 
-def to_long(c) -> Column:
-    c = _col(c)
-    return F.when(c.rlike(_INTEGER_TEXT), F.trim(c).try_cast("bigint"))
-
-
 def match_code(c, match: str, on_null) -> Column:
     """1 when the text equals ``match`` exactly, ``on_null`` when NULL, else 2."""
     c = _col(c)

@@ -7,18 +7,18 @@ compatibility: ECB reveals which values are equal, which the loads rely on
 to join protected values.  ``encode``/``decode`` are plain Base64 of UTF-8,
 an encoding and not a protection.
 
-The key is derived once on the driver and enters the plan as a literal, so
-plans of protecting jobs must not be logged.
+The key is derived once on the driver and reaches the tasks as data, so plans
+and event logs do not show it.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def _col(c) -> Column:
@@ -32,6 +32,12 @@ def derive_key(seed: str) -> bytes:
     return hashlib.sha1(hashlib.sha1(seed.encode("utf-8")).digest()).digest()[:16]
 
 
+def _key(seed: str) -> Column:
+    """The key as a value read from a one-row table, which plans and logs do not print."""
+    row = [(bytearray(derive_key(seed)),)]
+    return SparkSession.active().createDataFrame(row, "k binary").scalar()
+
+
 def base64_text(binary: Column) -> Column:
     """Standard Base64 with padding and no line breaks."""
     return F.regexp_replace(F.base64(binary), r"[\r\n]", "")
@@ -46,12 +52,12 @@ def _utf8_or_null(binary: Column) -> Column:
 
 
 def encrypt(c, seed: str) -> Column:
-    key = F.lit(bytearray(derive_key(seed)))
+    key = _key(seed)
     return base64_text(F.aes_encrypt(F.encode(_col(c), "UTF-8"), key, F.lit("ECB"), F.lit("PKCS")))
 
 
 def decrypt(c, seed: str) -> Column:
-    key = F.lit(bytearray(derive_key(seed)))
+    key = _key(seed)
     plain = F.try_aes_decrypt(_strict_unbase64(_col(c)), key, F.lit("ECB"), F.lit("PKCS"))
     return _utf8_or_null(plain)
 

@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMPACT_SECONDS = r"^[0-9]{14}$"
-_COMPACT_MINUTES = r"^[0-9]{12}$"
-_DASHED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# (?!.) with (?s) allows nothing after the match, where $ would allow a line break
+_COMPACT_SECONDS = r"(?s)^[0-9]{14}(?!.)"
+_COMPACT_MINUTES = r"(?s)^[0-9]{12}(?!.)"
+_DASHED = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?!.)"
+_DATE = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(?!.)"
 
 
 def _make(t: str, y: int, mo: int, d: int, h: int | None, mi: int | None, s: int | None) -> str:

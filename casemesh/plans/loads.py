@@ -95,6 +95,17 @@ def require_valid_sources(feeds: Feeds, tables=LOADED_TABLES) -> None:
         raise SourceSchemaError(f"raw tables do not match their declared schemas: {listed}")
 
 
+def _attempt(store: TableStore, key: str) -> str:
+    """The run to go on with: the latest one with these arguments, or a new one if that completed."""
+    done: dict[int, set] = {}
+    for spec in TARGETS:
+        for m in store.applied(spec.name):
+            if isinstance(m, dict) and str(m.get("run", "")).startswith(f"{key}-"):
+                done.setdefault(int(m["run"].rsplit("-", 1)[1]), set()).add(m["job"])
+    last = max(done, default=0)
+    return f"{key}-{last + (done.get(last, set()) >= set(JOBS))}"
+
+
 def _done(store: TableStore, spec: TableSpec, key: str, job: str):
     for m in store.applied(spec.name):
         if isinstance(m, dict) and m.get("run") == key and m.get("job") == job:
@@ -117,7 +128,7 @@ def backfill(
     must stop early, or a restart test, uses it.
     """
     require_valid_sources(feeds)
-    key = run_key(window, ctx)
+    key = _attempt(store, run_key(window, ctx))
     report = []
 
     def run(job: str, spec: TableSpec, source: int, build, write, metrics=None):

@@ -285,6 +285,9 @@ def _child_keys(f: Feeds) -> DataFrame:
     return children.groupBy("kind", "child_table", "_ck", "_cm").agg(F.count(F.lit(1)).alias("_n"))
 
 
+CHILD_KINDS = ("cf_people", "jmlt_people", "cf_logs", "jmlt_logs")
+
+
 def unlinked_children_report(f: Feeds, cases: DataFrame) -> DataFrame:
     """Child rows per kind and how many find no case (NULL keys never do).
 
@@ -296,9 +299,11 @@ def unlinked_children_report(f: Feeds, cases: DataFrame) -> DataFrame:
     kids = _child_keys(f)
     joined = kids.join(keys, (F.col("_ck") == F.col("_k")) & (F.col("_cm") == F.col("_match")), "left")
     linked = F.col("_k").isNotNull() & ((F.col("kind") != "cf_people") | (F.col("_has_cf") == 1))
-    return joined.groupBy("kind").agg(
+    counts = joined.select("kind", "_n", linked.alias("_linked"))
+    none = kids.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, CHILD_KINDS))).alias("kind"), F.lit(0), F.lit(True))
+    return counts.union(none).groupBy("kind").agg(
         F.sum("_n").cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(~linked, F.col("_n"))), F.lit(0)).cast("bigint").alias("unlinked"),
+        F.coalesce(F.sum(F.when(~F.col("_linked"), F.col("_n"))), F.lit(0)).cast("bigint").alias("unlinked"),
     )
 
 

@@ -1,4 +1,4 @@
--- Shared definitions: the case rows of the three feeds over [2017-01-01, 2024-01-01)
+-- Shared definitions: the case rows of the three feeds over all time
 -- (run_ts 2023-08-01 01:00:00), and the case table those loads leave.
 cf_src AS (
   SELECT *,
@@ -9,7 +9,7 @@ cf_src AS (
   FROM t_sjkj_rmtj_ajbl
 ),
 cf_win AS (
-  SELECT * FROM cf_src WHERE p_slrq >= TIMESTAMP '2017-01-01 00:00:00' AND p_slrq < TIMESTAMP '2024-01-01 00:00:00'
+  SELECT * FROM cf_src WHERE p_slrq IS NOT NULL
 ),
 cf AS (
   SELECT DISTINCT
@@ -46,7 +46,7 @@ jm_all AS (
     NULL::VARCHAR AS involved_people, NULL::INTEGER AS repeat_visit, NULL::INTEGER AS other_situation,
     NULL::VARCHAR AS special_instructions
   FROM jm_src s LEFT JOIN jm_tags ON s.AJXL = jm_tags.code
-  WHERE s.p_gxsj >= TIMESTAMP '2017-01-01 00:00:00' AND s.p_gxsj < TIMESTAMP '2024-01-01 00:00:00'
+  WHERE s.p_gxsj IS NOT NULL
 ),
 jm AS (
   SELECT * FROM jm_all WHERE resource_id IS NOT NULL
@@ -132,8 +132,8 @@ jm_steps AS (
 loaded_logs AS (
   SELECT NULL::BIGINT AS id, r.t AS create_time, r.t AS update_time, c.id AS case_id, r.log_description
   FROM cf_recs r JOIN cases_db c ON r.AJBH = c.case_num
-  WHERE r.t >= TIMESTAMP '2017-01-01 00:00:00' AND r.t < TIMESTAMP '2024-01-01 00:00:00'
+  WHERE r.t IS NOT NULL
   UNION ALL
   SELECT NULL::BIGINT, s.t, s.t, c.id, s.CZMC FROM jm_steps s JOIN cases_db c ON s.LSH = c.resource_id
-  WHERE s.t >= TIMESTAMP '2017-01-01 00:00:00' AND s.t < TIMESTAMP '2024-01-01 00:00:00'
+  WHERE s.t IS NOT NULL
 )

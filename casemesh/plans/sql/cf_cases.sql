@@ -1,4 +1,4 @@
--- Committee-feed cases accepted in [2017-01-01, 2024-01-01), mapped to the case schema.
+-- Committee-feed cases accepted at any known time, mapped to the case schema.
 WITH a AS (
   SELECT *,
     CASE WHEN regexp_full_match(SLRQ, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(SLRQ, '%Y-%m-%d %H:%M:%S')
@@ -17,4 +17,4 @@ SELECT DISTINCT
   NULL::INTEGER AS case_level, NULL::VARCHAR AS involved_people, NULL::INTEGER AS repeat_visit,
   NULL::INTEGER AS other_situation, NULL::VARCHAR AS special_instructions
 FROM a JOIN t_twh_code t ON a.SLDW = t.twh
-WHERE a.p_slrq >= TIMESTAMP '2017-01-01 00:00:00' AND a.p_slrq < TIMESTAMP '2024-01-01 00:00:00'
+WHERE a.p_slrq IS NOT NULL

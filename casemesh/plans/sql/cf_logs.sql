@@ -10,4 +10,4 @@ WITH /*cases*/
 )
 SELECT NULL::BIGINT AS id, r.t AS create_time, r.t AS update_time, c.id AS case_id, r.log_description
 FROM recs r JOIN cases c ON r.AJBH = c.case_num
-WHERE r.t >= TIMESTAMP '2017-01-01 00:00:00' AND r.t < TIMESTAMP '2024-01-01 00:00:00'
+WHERE r.t IS NOT NULL

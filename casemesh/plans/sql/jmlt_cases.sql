@@ -1,4 +1,4 @@
--- Police-community cases updated in [2017-01-01, 2024-01-01), every distinct mapped version.
+-- Police-community cases updated at any known time, every distinct mapped version.
 WITH s AS (
   SELECT *,
     CASE WHEN regexp_full_match(GXSJ, '[0-9]{14}') THEN try_strptime(CASE WHEN suffix(GXSJ, '60') THEN substr(GXSJ, 1, 12) || '59' ELSE GXSJ END, '%Y%m%d%H%M%S') END AS p_gxsj,
@@ -20,4 +20,4 @@ SELECT DISTINCT
   NULL::VARCHAR AS involved_people, NULL::INTEGER AS repeat_visit, NULL::INTEGER AS other_situation,
   NULL::VARCHAR AS special_instructions
 FROM s LEFT JOIN tags ON s.AJXL = tags.code
-WHERE s.p_gxsj >= TIMESTAMP '2017-01-01 00:00:00' AND s.p_gxsj < TIMESTAMP '2024-01-01 00:00:00'
+WHERE s.p_gxsj IS NOT NULL

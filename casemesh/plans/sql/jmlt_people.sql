@@ -1,4 +1,4 @@
--- Parties updated in [2017-01-01, 2024-01-01); ages on 2023-08-01; run_ts 2023-08-01 01:00.
+-- Parties updated at any known time; ages on 2023-08-01; run_ts 2023-08-01 01:00.
 WITH /*cases*/
 , p AS (
   SELECT *,
@@ -10,7 +10,7 @@ WITH /*cases*/
 b AS (
   SELECT *, CASE WHEN regexp_full_match(p_digits, '[0-9]{8}') AND substr(p_digits, 1, 4)::INT > 0 THEN
     (make_date(substr(p_digits, 1, 4)::INT, 1, 1) + to_months(substr(p_digits, 5, 2)::INT - 1) + to_days(substr(p_digits, 7, 2)::INT - 1))::DATE END AS p_birth
-  FROM d WHERE p_gxsj >= TIMESTAMP '2017-01-01 00:00:00' AND p_gxsj < TIMESTAMP '2024-01-01 00:00:00'
+  FROM d WHERE p_gxsj IS NOT NULL
 )
 SELECT NULL::BIGINT AS id, b.p_cjsj AS create_time, TIMESTAMP '2023-08-01 01:00:00' AS update_time,
   CASE WHEN b.RYLB IS NULL THEN NULL WHEN b.RYLB = '申请人' THEN 1 ELSE 2 END AS clazz, 0 AS type, b.GXRXM AS name,

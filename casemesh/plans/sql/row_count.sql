@@ -5,4 +5,4 @@ WITH a AS (
   FROM t_sjkj_rmtj_ajbl
 )
 SELECT count(*) AS rows FROM a JOIN t_twh_code t ON a.SLDW = t.twh
-WHERE a.slrq >= TIMESTAMP '2017-01-01 00:00:00' AND a.slrq < TIMESTAMP '2024-01-01 00:00:00'
+WHERE a.slrq IS NOT NULL

@@ -7,6 +7,7 @@ was populated with; a deployment overrides them through :class:`SiteConfig`.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass, field
 
 # Feed codes of the unified ``case_source`` column.
@@ -48,6 +49,10 @@ def _ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
 
+# Bounds that leave a window open towards the past or the future.
+FIRST, LAST = dt.datetime.min, dt.datetime.max
+
+
 @dataclass(frozen=True)
 class LoadWindow:
     """A half-open load window ``[begin, end)`` in wall-clock time.
@@ -86,7 +91,9 @@ class LoadWindow:
         """Cut both bounds to whole days (for date-only columns)."""
         b = dt.datetime.combine(self.begin.date(), dt.time())
         e = dt.datetime.combine(self.end.date(), dt.time())
-        if e < self.end:
+        if self.end == LAST:
+            e = LAST
+        elif e < self.end:
             e += dt.timedelta(days=1)
         return LoadWindow(b, e, self.bounds)
 
@@ -106,25 +113,25 @@ class RunContext:
         return RunContext(run_ts=dt.datetime.combine(run_date, dt.time(1, 0)), as_of=run_date, **kw)
 
 
-# The whole span the feeds cover, with margin: loads "over the whole span" use it.
-WHOLE_SPAN = LoadWindow.of("2017-01-01 00:00:00", "2024-01-01 00:00:00")
+# All time: every row whose time can be read.
+WHOLE_SPAN = LoadWindow(FIRST, LAST)
 # Run values of the standard jobs: the load runs the morning after the span ends.
 STANDARD_RUN_DATE = dt.date(2023, 8, 1)
 
 
-def conf_seed(spark, name: str, fallback: str) -> str:
-    """Read a protection seed from the session conf ``casemesh.<name>``.
+def conf_seed(spark, name: str) -> str | None:
+    """A protection seed from the session setting ``spark.casemesh.secret.<name>`` or the
+    environment variable ``CASEMESH_<NAME>``; None when neither is set.
 
-    Deployments set ``casemesh.id_seed`` and ``casemesh.phone_seed``; the
-    fallback is a public demonstration value for local runs only.
+    Spark redacts settings with "secret" in their names.  Protecting a column
+    without a seed is an error.
     """
-    value = spark.conf.get(f"casemesh.{name}", None)
-    return value if value else fallback
+    return spark.conf.get(f"spark.casemesh.secret.{name}", None) or os.environ.get(f"CASEMESH_{name.upper()}")
 
 
 def standard_context(spark) -> RunContext:
     return RunContext.for_run_date(
         STANDARD_RUN_DATE,
-        id_seed=conf_seed(spark, "id_seed", "demo-id-seed"),
-        phone_seed=conf_seed(spark, "phone_seed", "demo-phone-seed"),
+        id_seed=conf_seed(spark, "id_seed"),
+        phone_seed=conf_seed(spark, "phone_seed"),
     )

@@ -3,6 +3,8 @@ local disk), through the Hadoop FileSystem API the Spark session already has."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(self._conf)
@@ -30,18 +33,29 @@ class FileSystem:
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
     def create_new(self, path: str, text: str) -> bool:
-        """Write ``text`` to a new file; False when the file already exists."""
+        """Write ``text`` to a new file; False when the file already exists.
+
+        The file gets its name only once it is complete, so no reader sees a part of it."""
         p = self._path(path)
-        try:
-            out = self._fs.create(p, False)
-        except Exception as exc:  # the file exists: another commit won
-            if self._fs.exists(p):
-                return False
-            raise exc
+        if self._fs.exists(p):
+            return False
+        made = self._path(f"{path}.{uuid.uuid4().hex}.part")
+        out = self._fs.create(made, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        hadoop = self._jvm.org.apache.hadoop.fs
+        rename = getattr(hadoop, "Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.NONE  # never overwrites
+        try:
+            hadoop.FileContext.getFileContext(p.toUri(), self._conf).rename(made, p, options)
+        except Exception:
+            self._fs.delete(made, False)
+            if self._fs.exists(p):  # another commit won
+                return False
+            raise
         return True
 
     def read_text(self, path: str) -> str:

@@ -32,14 +32,14 @@ import json
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casemesh.settings import LoadWindow
+from casemesh.settings import LAST, LoadWindow
 from casemesh.sinks.fs import FileSystem
 from casemesh.sources.window import in_window
 
@@ -86,16 +86,10 @@ class TableSpec:
         return F.when(F.col("_source").isin(list(self.keyed_sources)), bucket).otherwise(month)
 
 
-def window_months(window: LoadWindow) -> list[str]:
-    """``yyyy-MM`` of every month the window overlaps."""
-    months = []
-    cur = dt.date(window.begin.year, window.begin.month, 1)
-    last = window.end if window.bounds == "closed" else window.end - dt.timedelta(microseconds=1)
-    end = dt.date(last.year, last.month, 1)
-    while cur <= end:
-        months.append(cur.strftime("%Y-%m"))
-        cur = dt.date(cur.year + (cur.month == 12), cur.month % 12 + 1, 1)
-    return months
+def in_months(month: str, window: LoadWindow) -> bool:
+    """Whether the window overlaps the month ``yyyy-MM``."""
+    last = window.end if window.bounds == "closed" or window.end == LAST else window.end - dt.timedelta(microseconds=1)
+    return f"{window.begin.year:04}-{window.begin.month:02}" <= month <= f"{last.year:04}-{last.month:02}"
 
 
 class TableStore:
@@ -114,7 +108,7 @@ class TableStore:
     def manifest(self, table: str) -> dict:
         versions = self._versions(table)
         if not versions:
-            return {"version": 0, "parts": {}, "applied": []}
+            return {"version": 0, "parts": {}, "applied": [], "buckets": None}
         return json.loads(self.fs.read_text(f"{self.root}/{table}/_versions/{versions[-1]:010d}.json"))
 
     def read(self, spec: TableSpec, with_meta: bool = False) -> DataFrame:
@@ -132,6 +126,10 @@ class TableStore:
         return self.manifest(table).get("applied", [])
 
     # -------------------------------------------------------------- writing
+    def _as_stored(self, spec: TableSpec) -> TableSpec:
+        """The spec with the bucket count that the table was created with."""
+        return replace(spec, buckets=self.manifest(spec.name).get("buckets") or spec.buckets)
+
     def _write(self, spec: TableSpec, rows: DataFrame) -> tuple[str, dict[str, list]]:
         """Write rows (stored schema) to a new data folder partitioned by ``_part``.
 
@@ -139,6 +137,7 @@ class TableStore:
         to the folder until a commit lists it."""
         write_id = uuid.uuid4().hex
         folder = f"{self.root}/{spec.name}/data/{write_id}"
+        spec = self._as_stored(spec)
         # rebalance: adaptive execution groups each partition's rows into few,
         # right-sized files and splits a partition too large for one task
         staged = rows.select(*spec.stored_schema.names).withColumn("_part", spec.part()).hint("rebalance", "_part")
@@ -162,7 +161,7 @@ class TableStore:
         applied = list(base.get("applied", []))
         if marker is not None:
             applied.append(marker)
-        new = {"version": base["version"] + 1, "parts": parts, "applied": applied}
+        new = {"version": base["version"] + 1, "parts": parts, "applied": applied, "buckets": base.get("buckets") or spec.buckets}
         path = f"{self.root}/{spec.name}/_versions/{new['version']:010d}.json"
         if not self.fs.create_new(path, json.dumps(new, sort_keys=True)):
             raise CommitConflict(f"{spec.name}: version {new['version']} was committed by another writer")
@@ -230,8 +229,8 @@ class TableStore:
         parts = None
         if column == "_ts":
             base = self.manifest(spec.name)
-            sources = {str(source)} if source is not None else {p.split("/")[0] for p in base["parts"]}
-            parts = {f"{s}/m{m}" for s in sources for m in window_months(window)}
+            stored = (p.split("/", 1) for p in base["parts"])
+            parts = {f"{s}/{m}" for s, m in stored if m[0] == "m" and in_months(m[1:], window) and source in (None, int(s))}
         return self.replace_matching(spec, batch, hit, parts, marker)
 
     def _with_rejected(self, spec: TableSpec, staged: "Staged", marker):

@@ -24,6 +24,11 @@ class Feeds:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name.lower()}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """The table's path for a stream, which takes a table of one file only as a pattern."""
+        path = self.path(name)
+        return f"{path[:-1]}[{path[-1]}]"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemesh.functions.times import parse_compact_seconds, parse_dashed_or_date, ts_literal
-from casemesh.settings import LoadWindow
+from casemesh.settings import FIRST, LAST, LoadWindow
 
 TEXT_FORMATS = {
     "dashed": "%Y-%m-%d %H:%M:%S",
@@ -33,22 +33,25 @@ PARSERS = {
 
 def in_window(value: Column, window: LoadWindow) -> Column:
     """The window test on a timestamp column; NULL is never inside."""
-    b, e = ts_literal(window.begin), ts_literal(window.end)
-    if window.bounds == "closed":
-        test = (value >= b) & (value <= e)
-    elif window.bounds == "open":
-        test = (value > b) & (value < e)
-    else:
-        test = (value >= b) & (value < e)
+    test = value.isNotNull()
+    if window.begin != FIRST:
+        begin = ts_literal(window.begin)
+        test &= value > begin if window.bounds == "open" else value >= begin
+    if window.end != LAST:
+        end = ts_literal(window.end)
+        test &= value <= end if window.bounds == "closed" else value < end
     return F.coalesce(test, F.lit(False))
 
 
 def coarse_text_range(text: Column, window: LoadWindow, fmt: str) -> Column:
     """A pushdown-friendly superset of the window on a text column."""
     day = _DAY_FORMATS[fmt]
-    lo = window.begin.strftime(day)
-    hi = (window.end + dt.timedelta(days=1)).strftime(day)
-    return (text >= F.lit(lo)) & (text < F.lit(hi))
+    test = text.isNotNull()
+    if window.begin != FIRST:
+        test &= text >= F.lit(window.begin.strftime(day))
+    if window.end != LAST:
+        test &= text < F.lit((window.end + dt.timedelta(days=1)).strftime(day))
+    return test
 
 
 def window_scan(df: DataFrame, column: str, window: LoadWindow | None, fmt: str, parsed: str | None = None) -> DataFrame:
@@ -67,13 +70,25 @@ def window_scan(df: DataFrame, column: str, window: LoadWindow | None, fmt: str,
     return narrowed.where(in_window(parse(column), window))
 
 
+def text_bounds(window: LoadWindow, fmt: str) -> tuple[str | None, str | None]:
+    """The window's bounds rendered in ``fmt``; None at an open end."""
+    w = window.to_days() if fmt == "date" else window
+    return (
+        None if w.begin == FIRST else w.begin.strftime(TEXT_FORMATS[fmt]),
+        None if w.end == LAST else w.end.strftime(TEXT_FORMATS[fmt]),
+    )
+
+
 def text_slice(text: Column, window: LoadWindow, fmt: str) -> Column:
     """Rows whose stored text compares within the window rendered in ``fmt``.
 
     Used by the raw mirrors, which copy text unchanged: read and removal use
     this same predicate, so a slice is replaced exactly.
     """
-    w = window.to_days() if fmt == "date" else window
-    lo = F.lit(w.begin.strftime(TEXT_FORMATS[fmt]))
-    hi = F.lit(w.end.strftime(TEXT_FORMATS[fmt]))
-    return F.coalesce((text >= lo) & (text < hi), F.lit(False))
+    begin, end = text_bounds(window, fmt)
+    test = text.isNotNull()
+    if begin is not None:
+        test &= text >= begin
+    if end is not None:
+        test &= text < end
+    return F.coalesce(test, F.lit(False))

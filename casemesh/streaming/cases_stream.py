@@ -54,18 +54,15 @@ def upsert_case_batch(store: TableStore, ctx: RunContext, tags: DataFrame, strea
 def run_cases_stream(
     spark: SparkSession,
     source_folder: str,
-    file_glob: str,
+   
     tags: DataFrame,
     store: TableStore,
     checkpoint: str,
     ctx: RunContext,
-    max_files_per_trigger: int = 1,
 ) -> None:
-    """Process every file of ``source_folder`` matching ``file_glob`` available now, then stop."""
+    """Process every file of the table at ``source_folder`` available now, then stop."""
     stream = (
         spark.readStream.schema(SOURCE_SCHEMAS["v_sjxx"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob)
         .parquet(source_folder)
     )
     query = (
@@ -83,5 +80,5 @@ def jmlt_cases_stream_job(spark: SparkSession, folder: str, ctx: RunContext | No
     feeds = Feeds(spark, folder)
     root = fresh_folder(spark, "stream")
     store = TableStore(spark, root)
-    run_cases_stream(spark, feeds.folder, "v_sjxx.parquet", feeds.t_manage_jmlt_jf_code, store, f"{root}/_checkpoints/cases", ctx)
+    run_cases_stream(spark, feeds.stream_path("v_sjxx"), feeds.t_manage_jmlt_jf_code, store, f"{root}/_checkpoints/cases", ctx)
     return store.read(CASES).where(F.col("case_source") == S.SOURCE_JMLT).select(*CASE_COLUMNS)

@@ -46,11 +46,9 @@ def append_log_batch(store: TableStore, cases: DataFrame, stream: str):
     return apply
 
 
-def run_logs_stream(spark: SparkSession, source_folder: str, file_glob: str, cases: DataFrame, store: TableStore, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+def run_logs_stream(spark: SparkSession, source_folder: str, cases: DataFrame, store: TableStore, checkpoint: str) -> None:
     stream = (
         spark.readStream.schema(SOURCE_SCHEMAS["v_spjg"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob)
         .parquet(source_folder)
     )
     query = (
@@ -71,5 +69,5 @@ def jmlt_logs_stream_job(spark: SparkSession, folder: str, ctx: RunContext | Non
     cases_folder = f"{root}/_cases"
     case_keys(feeds, ctx).select("id", "resource_id").write.parquet(cases_folder)
     cases = spark.read.parquet(cases_folder)
-    run_logs_stream(spark, feeds.folder, "v_spjg.parquet", cases, store, f"{root}/_checkpoints/logs")
+    run_logs_stream(spark, feeds.stream_path("v_spjg"), cases, store, f"{root}/_checkpoints/logs")
     return store.read(LOGS).select(*LOG_SCHEMA.names)

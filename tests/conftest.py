@@ -22,6 +22,8 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", scratch)
+        .config("spark.casemesh.secret.id_seed", "demo-id-seed")
+        .config("spark.casemesh.secret.phone_seed", "demo-phone-seed")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

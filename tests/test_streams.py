@@ -22,10 +22,10 @@ def test_case_stream_equals_batch_upsert_and_restart_is_idempotent(spark):
     root = f"{work_root(spark)}/stream-{uuid.uuid4().hex[:8]}"
     store = TableStore(spark, root)
     checkpoint = f"{root}/_checkpoints/cases"
-    run_cases_stream(spark, feeds.folder, "v_sjxx.parquet", feeds.t_manage_jmlt_jf_code, store, checkpoint, CTX)
+    run_cases_stream(spark, feeds.stream_path("v_sjxx"), feeds.t_manage_jmlt_jf_code, store, checkpoint, CTX)
     first = sorted(tuple(r) for r in store.read(CASES).collect())
     # the same checkpoint: nothing new to read, nothing written twice
-    run_cases_stream(spark, feeds.folder, "v_sjxx.parquet", feeds.t_manage_jmlt_jf_code, store, checkpoint, CTX)
+    run_cases_stream(spark, feeds.stream_path("v_sjxx"), feeds.t_manage_jmlt_jf_code, store, checkpoint, CTX)
     assert sorted(tuple(r) for r in store.read(CASES).collect()) == first
 
     batch = jmlt_case_rows(feeds.v_sjxx, feeds.t_manage_jmlt_jf_code, None, CTX).where(F.col("update_time").isNotNull())
