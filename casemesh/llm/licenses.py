@@ -115,7 +115,8 @@ def fit(spark: SparkSession, docs: DataFrame, sample: int = SAMPLE) -> LicenceMo
     words = F.split("line", " ")
     parts = known.where("label > 0").withColumn("keep", F.explode(F.sequence(F.lit(0), F.lit(4))))
     parts = parts.select("label", F.array_join(F.slice(words, 1, F.greatest(F.size(words) - F.col("keep"), F.lit(4))), " ").alias("line"))
-    some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * sample)
+    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * sample).distinct()
+    some = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # a few thousand ids
     lines = paragraphs(some).withColumn("half", F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(2)))
     ordinary = lines.where(~F.lower("line").rlike("licen[sc]e|copyright|redistribut|spdx"))
     train = known.unionByName(parts).withColumn("weight", F.lit(20.0)).unionByName(

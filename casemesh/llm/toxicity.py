@@ -165,12 +165,13 @@ def _calibrate(value, labels, weight, scale, bias) -> tuple[float, float]:
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, sample_bytes: int = SAMPLE_BYTES) -> Model:
     """Train on at most ``sample`` labelled documents of at most ``sample_bytes`` bytes, picked by the hash of their ids."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    picked = [
-        docs.select("doc_id", "text").join(known, "doc_id").where((F.col("toxic") == k) & (F.octet_length("text") <= sample_bytes))
-        .orderBy(F.xxhash64("doc_id"), "text").select("text", "toxic").limit(sample // 2)
-        for k in (0, 1)
-    ]
-    rows = [r for p in picked for r in p.collect()]
+    # ids first, so that only the sample's texts move
+    short = docs.where(F.octet_length("text") <= sample_bytes).select("doc_id").join(known, "doc_id")
+    rows = []
+    for label in (0, 1):
+        picked = short.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2).distinct()
+        rows += docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").limit(sample // 2).select("text", "toxic").collect()
+    rows.sort(key=lambda r: (r["toxic"], r["text"] or ""))
     rate = known.agg((F.sum("toxic") + 0.5) / (F.count("*") + 1)).first()[0] or 0.01
     return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows]), rate)
 
