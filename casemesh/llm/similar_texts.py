@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemesh.llm import textbytes as tb
@@ -39,6 +39,11 @@ PIECE = 20_000  # nodes searched at once, and the rest of the last key's
 BROADCAST = 1_000_000  # ids that every executor may hold, about 50 MB
 
 
+def _width(n: int) -> str:
+    """The narrowest type that holds the counts of a set of ``n``."""
+    return "<u1" if n < 1 << 8 else "<u2" if n < 1 << 16 else "<u4"
+
+
 def _sets(part: tb.Slice, length: int):
     """Row number in the column and sorted distinct n-gram hashes of each text of a slice."""
     w = tb.words(part, tb.NOT_SPACE)
@@ -99,7 +104,7 @@ def _nodes(length: int, num: int, den: int, counts):
                     size.append(n)
                     node.append(int(tb.mix(np.array([tb.mix(grams).sum(dtype=np.uint64) + np.uint64(n)])).view(np.int64)[0]))
                     group = np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
-                    point.append(group.astype("<u2" if n < 1 << 16 else "<u4").tobytes())
+                    point.append(group.astype(_width(n)).tobytes())
                     rarest = np.lexsort((grams, table[(grams % np.uint64(COUNTERS)).astype(np.int64)]))
                     keys.append(grams[rarest[: n - -(-num * n // den) + 1 if n else 0]].view(np.int64))
                 lists = pa.ListArray.from_arrays(
@@ -140,11 +145,12 @@ def _candidates(num: int, den: int, first: int, last: int):
     """For the nodes of each (key, block): pairs of different classes whose bound ranks from first to last for either node.
 
     Rows come sorted by key and block and are searched in pieces of whole groups.
+    A key with pairs of a later rank gets a row of its own, with ``more`` and the key in ``a``.
     """
 
     def search(table: pa.Table) -> pa.RecordBatch:
         key, block, n, root, home, node = (table[c].to_numpy() for c in ("key", "block", "n", "root", "home", "node"))
-        points = np.stack([np.frombuffer(p.as_buffer(), "<u2" if k < 1 << 16 else "<u4").astype(np.int32) for p, k in zip(table["point"], n)])
+        points = np.stack([np.frombuffer(p.as_buffer(), _width(k)).astype(np.int32) for p, k in zip(table["point"], n)])
         new = np.concatenate([[False], (key[1:] != key[:-1]) | (block[1:] != block[:-1])])
         i, j = group_pairs(points, np.cumsum(new), num, den)
         shared = [np.minimum(points[i[k : k + 20000]], points[j[k : k + 20000]]).sum(axis=1) for k in range(0, len(i), 20000)]
@@ -159,8 +165,9 @@ def _candidates(num: int, den: int, first: int, last: int):
         now = apart & (rank >= first) & (rank < last)
         a, b = node[one[now]], node[other[now]]
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-        more = bool((apart & (rank >= last)).any())
-        return pa.record_batch([pa.array(np.append(pairs[0], 0)), pa.array(np.append(pairs[1], 0)), pa.array([False] * pairs.shape[1] + [more])], ["a", "b", "more"])
+        later = np.unique(key[one[apart & (rank >= last)]])
+        more = np.arange(pairs.shape[1] + len(later)) >= pairs.shape[1]
+        return pa.record_batch([pa.array(np.append(pairs[0], later)), pa.array(np.append(pairs[1], later)), pa.array(more)], ["a", "b", "more"])
 
     def run(batches):
         held, rows = [], 0
@@ -207,20 +214,28 @@ def similar_texts(
     nodes = saved(
         rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("point").alias("point"), F.first("keys").alias("keys"))
     )
-    keys = nodes.select(F.explode("keys").alias("key"), "node")
+    keys = nodes.select(F.explode("keys").alias("key"), "node").repartition("key")
     shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most")
     members = saved(keys.join(shared.select("key"), "key"))
     large = saved(members.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > block))
+    has_large = not large.isEmpty()
+    if large.count() <= BROADCAST:
+        large = F.broadcast(large)
     points = nodes.select("node", "n", "point")
 
     def candidates(members: DataFrame, begin: int, end: int, spread: bool) -> DataFrame:
-        groups = _dealt(members.join(large, "key", "left"), spread, block).join(points, "node")
-        groups = groups.repartition("key", "block").sortWithinPartitions("key", "block")
+        # keys of one block are done before blocks are spread
+        sized = members.join(large, "key", "inner" if spread else "left").withColumn("own", _own_block(block))
+        if spread or begin:
+            groups = _dealt(sized, spread, block)
+        else:
+            groups = sized.select("key", F.col("own").alias("block"), "node", "root", F.lit(True).alias("home"))
+        groups = groups.join(points, "node").repartition("key", "block").sortWithinPartitions("key", "block")
         return saved(groups.mapInArrow(_candidates(num, den, begin, end), "a long, b long, more boolean"))
 
     # a node without any likely partner is done, unless a block that it has not met yet holds one
     found = candidates(members.withColumn("root", F.col("node")), 0, 1, False)
-    open_ = found.where("a <> b").select(F.explode(F.array("a", "b")).alias("node"))
+    open_ = found.where("not more").select(F.explode(F.array("a", "b")).alias("node"))
     open_ = saved(open_.unionByName(members.join(large, "key", "left_semi").select("node")).distinct())
     members = saved(members.join(open_, "node"))
     used = open_.join(nodes.select("node", "id"), "node")
@@ -228,16 +243,30 @@ def similar_texts(
     texts = docs.join(F.broadcast(used) if few else used, "id").groupBy("id", "node").agg(F.first("text").alias("text")).select("node", "text")
     sets = saved(texts.mapInArrow(_gram_sets(words), "node long, grams binary"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    tested = None
+
+    def linked(found: DataFrame) -> DataFrame:
+        nonlocal tested
+        pairs = found.where("not more").select("a", "b").distinct()
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = saved(pairs)
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        # later pairs concern few sets; only those move
+        ends = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        moved = sets.join(F.broadcast(ends), "node") if ends.count() <= BROADCAST else sets
+        both = pairs.join(moved.toDF("a", "x"), "a").join(moved.toDF("b", "y"), "b").select("a", "b", "x", "y")
         return both.mapInArrow(_verify(num, den), "a long, b long")
 
+    def unfinished(found: DataFrame) -> DataFrame:
+        return members.join(found.where("more").select(F.col("a").alias("key")).distinct(), "key", "left_semi")
+
     classes = components(linked(found))
-    for spread in (False, True) if not large.isEmpty() else (False,):
+    for spread in (False, True) if has_large else (False,):
         begin, end = (0, 1) if spread else (1, 6)
         while spread and begin == 0 or not found.where("more").isEmpty():
-            now = members.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            now = unfinished(found) if begin else members
+            now = now.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
             found = candidates(now, begin, end, spread)
             classes = _merged(classes, saved(linked(found)))
             begin, end = end, end * 6
@@ -261,6 +290,15 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     return saved(kept.unionByName(new))
 
 
+def _blocks(block: int) -> Column:
+    return F.coalesce(F.ceil(F.col("size") / block), F.lit(1)).cast("int")
+
+
+def _own_block(block: int) -> Column:
+    """The block of its key that a node is at home in."""
+    return F.pmod(F.xxhash64("key", "node"), _blocks(block)).cast("int")
+
+
 def _dealt(members: DataFrame, spread: bool, block: int) -> DataFrame:
     """Deal the nodes of each key that still holds several classes into blocks of about ``block`` nodes.
 
@@ -270,8 +308,7 @@ def _dealt(members: DataFrame, spread: bool, block: int) -> DataFrame:
     """
     classes = members.groupBy("key", "root").agg(F.count("*").alias("c"))
     keys = classes.groupBy("key").agg(F.max_by("root", F.struct("c", "root")).alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
-    blocks = F.coalesce(F.ceil(F.col("size") / block), F.lit(1)).cast("int")
-    out = members.join(keys, "key").withColumn("own", F.pmod(F.xxhash64("key", "node"), blocks).cast("int"))
-    visits = F.sequence(F.lit(0), blocks - 1) if spread else F.array("own")
+    out = members.join(keys, "key")
+    visits = F.sequence(F.lit(0), _blocks(block) - 1) if spread else F.array("own")
     out = out.withColumn("block", F.explode(F.when(F.col("root") == F.col("main"), F.array("own")).otherwise(visits)))
     return out.select("key", "block", "node", "root", (F.col("block") == F.col("own")).alias("home"))
