@@ -23,10 +23,10 @@ from casemesh import settings as S
 
 
 def _jobs() -> dict:
-    from casemesh.plans import cases, columns, logs, participants, people, reports
+    from casemesh.plans import cases, columns, history, logs, participants, people, reports
 
     found = {}
-    for module in (cases, columns, logs, participants, people, reports):
+    for module in (cases, columns, history, logs, participants, people, reports):
         for name in dir(module):
             if name.endswith("_job"):
                 found[name[: -len("_job")]] = getattr(module, name)
@@ -87,6 +87,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     else:
         result = mirror.mirror_window(spark, feeds, store, S.LoadWindow.of(args.begin, args.end))
     result.show(truncate=False)
+    if args.command == "mirror-full":  # a table that could not be copied has no row count
+        return int(not result.where("rows_copied IS NULL").isEmpty())
     return 0
 
 

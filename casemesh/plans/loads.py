@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casemesh import settings as S
+from casemesh.functions.times import parse_compact_seconds
 from casemesh.plans.cases import CASE_COLUMNS, cf_case_rows, jmlt_case_rows
 from casemesh.plans.logs import cf_log_rows, jmlt_log_rows
 from casemesh.plans.participants import cf_participant_rows, jmlt_participant_rows
@@ -45,6 +46,7 @@ from casemesh.session import fresh_folder
 from casemesh.settings import LoadWindow, RunContext
 from casemesh.sinks.store import TableSpec, TableStore
 from casemesh.sources.tables import Feeds
+from casemesh.sources.window import in_window
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +60,7 @@ JOBS = (
     "cf_cases", "jmlt_cases", "cf_people", "jmlt_people", "cf_logs", "jmlt_logs", "cf_participants", "jmlt_participants",
 )
 CASE_ORDER = ["update_time", *CASE_COLUMNS]
+QUARANTINE = "quarantine_v_sjxx"
 
 
 class JobFailed(RuntimeError):
@@ -201,7 +204,9 @@ def backfill(
     )
     run(
         "cf_participants", PARTICIPANTS, S.SOURCE_CF,
-        lambda: cf_participant_rows(feeds.t_sjkj_rmtj_ajbl, feeds.t_twh_code, feeds.t_organization, window, ctx),
+        lambda: new_participants(
+            cf_participant_rows(feeds.t_sjkj_rmtj_ajbl, feeds.t_twh_code, feeds.t_organization, window, ctx), store, window
+        ),
         window_write(S.SOURCE_CF, window),
     )
     run(
@@ -212,6 +217,15 @@ def backfill(
     return spark.createDataFrame(report, REPORT_COUNTS)
 
 
+def new_participants(rows: DataFrame, store: TableStore, window: LoadWindow) -> DataFrame:
+    """Committee participants that no load of another window has stored.
+
+    A case number entered on two days belongs to both days' loads; each of its
+    organisations is stored once."""
+    stored = store.read(PARTICIPANTS, with_meta=True).where((F.col("_source") == S.SOURCE_CF) & ~in_window(F.col("_ts"), window))
+    return rows.join(stored.select("case_id", "org_id"), ["case_id", "org_id"], "left_anti")
+
+
 def cf_case_metrics(staged: DataFrame, feeds: Feeds, window: LoadWindow) -> dict:
     """Rows kept by the committee join (before collapsing) and case numbers loaded as several rows."""
     from casemesh.plans.columns import row_count
@@ -270,22 +284,25 @@ def load_petitions(spark: SparkSession, feeds: Feeds, store: TableStore, ctx: Ru
 def load_validated_jmlt_cases(spark: SparkSession, feeds: Feeds, store: TableStore, window: LoadWindow, ctx: RunContext) -> DataFrame:
     """Police-community cases with validation: rows failing a check go, with
     all their columns and the first failing reason, to the ``quarantine_v_sjxx``
-    table; only passing rows are mapped and upserted.  Returns counts per reason."""
+    table; only passing rows are mapped and upserted.  Returns counts per reason.
+
+    Rows whose update time can't be read lie in no window; every load checks
+    them.  Quarantined rows replace those of an earlier load of the same rows."""
     from casemesh.plans.reports import quarantine_reasons
     from casemesh.schemas import SOURCE_SCHEMAS
-    from casemesh.sources.window import window_scan
 
-    rows = window_scan(feeds.v_sjxx, "GXSJ", window, "compact") if window is not None else feeds.v_sjxx
-    checked = quarantine_reasons(rows)
+    updated = parse_compact_seconds("GXSJ")
+    covered = F.lit(True) if window is None else updated.isNull() | in_window(updated, window)
+    checked = quarantine_reasons(feeds.v_sjxx.where(covered))
     raw = SOURCE_SCHEMAS["v_sjxx"]
     quarantine_schema = T.StructType([*raw.fields, T.StructField("reason", T.StringType(), True)])
-    spec = TableSpec("quarantine_v_sjxx", quarantine_schema, part_of=lambda: F.col("reason"))
+    spec = TableSpec(QUARANTINE, quarantine_schema, part_of=lambda: F.col("reason"))
     bad = checked.where(F.col("reason").isNotNull()).withColumns(
         {"_source": F.lit(S.SOURCE_JMLT), "_key": F.lit(None).cast("string"), "_ts": F.lit(None).cast("timestamp_ntz")}
     )
     staged_bad = store.stage(spec, bad)
     counts = staged_bad.df.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).collect()
-    store.append(spec, staged_bad)
+    store.replace_matching(spec, staged_bad, covered)
     good = checked.where(F.col("reason").isNull()).drop("reason")
     store.upsert_rows(CASES, jmlt_case_rows(good, feeds.t_manage_jmlt_jf_code, None, ctx), CASE_ORDER)
     return spark.createDataFrame([(r["reason"], r["rows"]) for r in counts], "reason string, rows bigint")
@@ -341,6 +358,14 @@ def _loaded_store(spark: SparkSession, feeds: Feeds, ctx: RunContext) -> TableSt
     return store
 
 
+def quarantine_bad_cases_job(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
+    """Load the police-community cases that pass validation and return the rows put into quarantine."""
+    store = _store(spark, "validated")
+    load_validated_jmlt_cases(spark, Feeds(spark, folder), store, None, ctx or S.standard_context(spark))
+    spec = TableSpec(QUARANTINE, T.StructType.fromDDL("ID string, reason string, GXSJ string, CJSJ string"))
+    return store.read(spec)
+
+
 def append_load_job(spark: SparkSession, folder: str, window: LoadWindow = SINK_WINDOW, ctx: RunContext | None = None) -> DataFrame:
     """Append the window's approval-step logs to the loaded log table, unchanged."""
     ctx = ctx or S.standard_context(spark)

@@ -92,10 +92,10 @@ def case_multiplicity_report(rows: DataFrame) -> DataFrame:
 
 
 def all_case_versions(f: Feeds, ctx) -> DataFrame:
-    """Every row the three case loads return over the whole span, before any upsert."""
+    """Every row the three case loads return over the whole span, before any upsert; petitions without ``place_code``."""
     cf = cf_case_rows(f.t_sjkj_rmtj_ajbl, f.t_twh_code, S.WHOLE_SPAN, ctx)
     jm = jmlt_case_rows(f.v_sjxx, f.t_manage_jmlt_jf_code, S.WHOLE_SPAN, ctx)
-    xf = petition_case_rows(f.xf_sheet_rows, f.v_zd, ctx)
+    xf = petition_case_rows(f.xf_sheet_rows, f.v_zd, ctx, resolve_places=False)
     return cf.unionByName(jm).unionByName(xf)
 
 
@@ -256,7 +256,7 @@ def approval_step_durations_job(spark: SparkSession, folder: str) -> DataFrame:
     return approval_step_durations(Feeds(spark, folder).v_spjg)
 
 
-def _case_key_pairs(cases: DataFrame) -> DataFrame:
+def case_key_pairs(cases: DataFrame) -> DataFrame:
     """``(_match, _k, case_source)`` of every case: its ``case_num`` under
     ``"num"`` and its ``resource_id`` under ``"rid"``; one pass over the table."""
     return cases.select(
@@ -293,7 +293,7 @@ def unlinked_children_report(f: Feeds, cases: DataFrame) -> DataFrame:
 
     Committee parties match committee case numbers only; the other kinds
     match any feed's cases."""
-    keys = _case_key_pairs(cases).groupBy("_match", "_k").agg(
+    keys = case_key_pairs(cases).groupBy("_match", "_k").agg(
         F.max((F.col("case_source") == S.SOURCE_CF).cast("int")).alias("_has_cf")
     )
     kids = _child_keys(f)
@@ -318,7 +318,7 @@ def cross_feed_links(f: Feeds, cases: DataFrame) -> DataFrame:
     Children are counted per key and cases per (key, feed) before they meet,
     so a hot key joins as one row; the case table is read once."""
     own = {"num": S.SOURCE_CF, "rid": S.SOURCE_JMLT}
-    case_counts = _case_key_pairs(cases).groupBy("_match", "_k", "case_source").agg(F.count(F.lit(1)).alias("_cases"))
+    case_counts = case_key_pairs(cases).groupBy("_match", "_k", "case_source").agg(F.count(F.lit(1)).alias("_cases"))
     kids = _child_keys(f).where(F.col("kind") != "cf_people")
     other_feed = ((F.col("_match") == "num") & (F.col("case_source") != own["num"])) | (
         (F.col("_match") == "rid") & (F.col("case_source") != own["rid"])
@@ -452,11 +452,6 @@ def quarantine_reasons(sjxx: DataFrame) -> DataFrame:
     return sjxx.withColumn("reason", reason)
 
 
-def quarantine_bad_cases_job(spark: SparkSession, folder: str) -> DataFrame:
-    checked = quarantine_reasons(Feeds(spark, folder).v_sjxx)
-    return checked.where(F.col("reason").isNotNull()).select("ID", "reason", "GXSJ", "CJSJ")
-
-
 def petition_type_trend(sheet_rows: DataFrame) -> DataFrame:
     """Petitions per month of registration and type, each petition number once."""
     latest = petition_rows(sheet_rows).withColumn("_date_text", sheets.cell(sheets.CELL_DATE))

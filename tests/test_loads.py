@@ -72,3 +72,33 @@ def test_quarantine_leaves_declared_schemas_alone(spark):
     before = SOURCE_SCHEMAS["v_sjxx"].names[:]
     load_validated_jmlt_cases(spark, Feeds(spark, data_dir("sf0.001")), new_store(spark), None, CTX)
     assert SOURCE_SCHEMAS["v_sjxx"].names == before
+
+
+def test_a_windowed_load_quarantines_each_bad_row_once(spark):
+    from casemesh.plans.loads import load_validated_jmlt_cases, quarantine_bad_cases_job
+
+    feeds = Feeds(spark, data_dir("sf0.001"))
+    store = new_store(spark)
+    window = S.LoadWindow.of("2020-01-01", "2022-01-01")
+    first = sorted(map(tuple, load_validated_jmlt_cases(spark, feeds, store, window, CTX).collect()))
+    again = sorted(map(tuple, load_validated_jmlt_cases(spark, feeds, store, window, CTX).collect()))
+    parts = [p for folders in store.manifest("quarantine_v_sjxx")["parts"].values() for p in folders]
+    assert first == again and spark.read.parquet(*parts).count() == sum(n for _, n in first) > 0
+    assert quarantine_bad_cases_job(spark, data_dir("sf0.001"), CTX).count() >= sum(n for _, n in first)
+
+
+def test_a_case_entered_on_two_days_keeps_one_row_per_organisation(spark):
+    from casemesh.plans.loads import new_participants
+    from casemesh.plans.participants import cf_participant_rows
+    from test_pipelines import table
+
+    # made-up case, committee and organisation
+    ajbl = table(spark, "t_sjkj_rmtj_ajbl", [dict(AJBH="c", SLRQ=f"2023-07-{d} 09:00:00", SLDW="W") for d in (16, 17)])
+    twh = table(spark, "t_twh_code", [dict(twh="W", place_code="P,C,D,,")])
+    orgs = table(spark, "t_organization", [dict(id=300, province="P", city="C", county="D")])
+    store = new_store(spark)
+    for day in (16, 17, 17):
+        window = S.LoadWindow.of(f"2023-07-{day}", f"2023-07-{day + 1}")
+        rows = new_participants(cf_participant_rows(ajbl, twh, orgs, window, CTX), store, window)
+        store.replace_window(PARTICIPANTS, rows, window, source=S.SOURCE_CF)
+    assert [r.org_id for r in store.read(PARTICIPANTS).collect()] == [300]
