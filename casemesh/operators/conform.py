@@ -33,7 +33,3 @@ def conform(
     for name, expr in (extra or {}).items():
         cols.append(expr.alias(name))
     return df.select(*cols)
-
-
-def empty_like(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

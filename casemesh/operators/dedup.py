@@ -27,8 +27,3 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[Column | str]) ->
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)], F.struct(*rest).alias("_row"))
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, "_best._row.*").select(*df.columns)
-
-
-def multiplicity(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Row count per key."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Column types (in Spark SQL DDL) for creating a target from a schema.
+# Column types (in Spark SQL DDL) for creating a target from a schema.  Text takes
+# the unbounded type of the database, which Spark picks for columns not listed.
 COLUMN_TYPES = {
-    "string": "VARCHAR(255)",
     "int": "INT",
     "bigint": "BIGINT",
     "float": "FLOAT",
@@ -17,11 +17,13 @@ COLUMN_TYPES = {
 
 
 def create_column_types(df: DataFrame, overrides: dict | None = None) -> str:
-    """``createTableColumnTypes`` text for ``df``; long texts and decimals
-    should be overridden with lossless types by the caller."""
+    """``createTableColumnTypes`` text for ``df``; decimals need a type from
+    the caller, and text columns may get one."""
     overrides = overrides or {}
     parts = []
     for f in df.schema.fields:
+        if f.dataType.simpleString() == "string" and f.name not in overrides:
+            continue
         typ = overrides.get(f.name) or COLUMN_TYPES.get(f.dataType.simpleString())
         if typ is None:
             raise TypeError(f"no database type for {f.name} {f.dataType.simpleString()}")
@@ -37,5 +39,8 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict, writers:
 
 def create_and_load(df: DataFrame, url: str, table: str, properties: dict, overrides: dict | None = None, writers: int = 20) -> None:
     """Create the table from ``df``'s schema if it does not exist, then append the rows."""
-    props = dict(properties, numPartitions=str(writers), createTableColumnTypes=create_column_types(df, overrides))
+    props = dict(properties, numPartitions=str(writers))
+    types = create_column_types(df, overrides)
+    if types:
+        props["createTableColumnTypes"] = types
     df.write.mode("append").jdbc(url, table, properties=props)

@@ -1,6 +1,7 @@
 """JDBC read slicing (no database needed)."""
 
 from casemesh.settings import LoadWindow
+from casemesh.sinks.jdbc import create_column_types
 from casemesh.sources.jdbc import window_predicates
 
 
@@ -13,3 +14,8 @@ def test_window_predicates_cover_window_in_column_format():
     assert window_predicates("SLRQ", w, "dashed", days_per_slice=7) == [
         "SLRQ >= '2023-07-17 00:00:00' AND SLRQ < '2023-07-19 00:00:00'"
     ]
+
+
+def test_text_columns_are_not_cut(spark):
+    frame = spark.createDataFrame([], "id bigint, note string, code string")
+    assert create_column_types(frame, {"code": "VARCHAR(2)"}) == "id BIGINT, code VARCHAR(2)"
