@@ -12,7 +12,7 @@ document's class: the documents reachable by links.
 3. N-grams are hashed into groups, and a node becomes the point of its group
    counts.  A tree over the points of each key bounds the overlap of two sets
    by the sum of the smaller coordinates.
-4. Surviving pairs are verified on the full sets, for each node the best bounds
+4. Surviving pairs are verified on the sets of their whole texts, for each node the best bounds
    first.  Later rounds skip pairs within a class, so a large group of near
    copies is joined without pairing all its members; they end when no
    surviving pair between different classes is left.
@@ -58,6 +58,11 @@ def _sets(part: tb.Slice, length: int):
             yield part.first + k, np.zeros(0, np.uint64)
 
 
+def _node(grams: np.ndarray) -> int:
+    """One number for a set, the same for equal sets."""
+    return int(tb.mix(np.array([tb.mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))])).view(np.int64)[0])
+
+
 def _counts(length: int):
     def run(batches):
         total = np.zeros(COUNTERS, dtype=np.int64)
@@ -102,7 +107,7 @@ def _nodes(length: int, num: int, den: int, counts):
                     n = len(grams)
                     rows.append(row)
                     size.append(n)
-                    node.append(int(tb.mix(np.array([tb.mix(grams).sum(dtype=np.uint64) + np.uint64(n)])).view(np.int64)[0]))
+                    node.append(_node(grams))
                     group = np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
                     point.append(group.astype(_width(n)).tobytes())
                     rarest = np.lexsort((grams, table[(grams % np.uint64(COUNTERS)).astype(np.int64)]))
@@ -118,22 +123,29 @@ def _nodes(length: int, num: int, den: int, counts):
     return run
 
 
-def _gram_sets(length: int):
+def _own_texts(length: int):
+    """Keep the rows (node, text) whose text has the node's set: ids may repeat with other texts."""
+
     def run(batches):
         for batch in batches:
+            of = batch.column(0).to_numpy()
+            own = np.zeros(len(of), dtype=bool)
             for part in tb.slices(batch.column(1)):
-                rows, sets = zip(*((r, s.tobytes()) for r, s in _sets(part, length)))
-                yield pa.record_batch([batch.column(0).take(pa.array(rows)), pa.array(sets, pa.binary())], ["node", "grams"])
+                for row, grams in _sets(part, length):
+                    own[row] = _node(grams) == of[row]
+            yield batch.filter(pa.array(own))
 
     return run
 
 
-def _verify(num: int, den: int):
+def _verify(length: int, num: int, den: int):
+    def sets(column):
+        return (grams for part in tb.slices(column) for _, grams in _sets(part, length))
+
     def run(batches):
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
+            for x, y in zip(sets(batch.column(2)), sets(batch.column(3))):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(both * den >= num * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -215,8 +227,10 @@ def similar_texts(
         rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("point").alias("point"), F.first("keys").alias("keys"))
     )
     keys = nodes.select(F.explode("keys").alias("key"), "node").repartition("key")
-    shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most")
-    members = saved(keys.join(shared.select("key"), "key"))
+    # keys of the same nodes, as a shared passage has many, find the same pairs: one of them is enough
+    same = [F.min("node"), F.max("node"), F.bit_xor(F.xxhash64("node")), F.count("*")]
+    shared = keys.groupBy("key").agg(*(c.alias(f"s{k}") for k, c in enumerate(same))).where("s0 <> s1")
+    members = saved(keys.join(shared.groupBy("s0", "s1", "s2", "s3").agg(F.min("key").alias("key")).select("key"), "key"))
     large = saved(members.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > block))
     has_large = not large.isEmpty()
     if large.count() <= BROADCAST:
@@ -240,8 +254,8 @@ def similar_texts(
     members = saved(members.join(open_, "node"))
     used = open_.join(nodes.select("node", "id"), "node")
     few = used.count() <= BROADCAST
-    texts = docs.join(F.broadcast(used) if few else used, "id").groupBy("id", "node").agg(F.first("text").alias("text")).select("node", "text")
-    sets = saved(texts.mapInArrow(_gram_sets(words), "node long, grams binary"))
+    texts = docs.join(F.broadcast(used) if few else used, "id").select("node", "text").mapInArrow(_own_texts(words), "node long, text string")
+    texts = saved(texts.groupBy("node").agg(F.first("text").alias("text")))
 
     tested = None
 
@@ -252,11 +266,11 @@ def similar_texts(
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = saved(pairs)
         tested = pairs if tested is None else tested.unionByName(pairs)
-        # later pairs concern few sets; only those move
+        # later pairs concern few texts; only those move
         ends = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-        moved = sets.join(F.broadcast(ends), "node") if ends.count() <= BROADCAST else sets
+        moved = texts.join(F.broadcast(ends), "node") if ends.count() <= BROADCAST else texts
         both = pairs.join(moved.toDF("a", "x"), "a").join(moved.toDF("b", "y"), "b").select("a", "b", "x", "y")
-        return both.mapInArrow(_verify(num, den), "a long, b long")
+        return both.mapInArrow(_verify(words, num, den), "a long, b long")
 
     def unfinished(found: DataFrame) -> DataFrame:
         return members.join(found.where("more").select(F.col("a").alias("key")).distinct(), "key", "left_semi")

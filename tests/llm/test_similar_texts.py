@@ -59,3 +59,11 @@ def test_clashing_columns_repeated_rows_and_empty_table(spark):
     got = sorted(similar_texts(docs).collect(), key=str)
     assert [tuple(r) for r in got] == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (None, 1, None)]
     assert similar_texts(docs.limit(0)).count() == 0
+
+
+def test_one_id_with_different_texts(spark):
+    long = " ".join(f"w{k}" for k in range(40))
+    near = long + " end"
+    rows = [(5, long), (5, "p q r s t u"), (5, "p q r s t v"), (7, near), (9, "some other text of seven words")]
+    got = sorted(tuple(r) for r in similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(5, 2, 5), (5, 2, 5), (5, 36, 5), (7, 37, 5), (9, 2, 9)]
