@@ -333,6 +333,44 @@ def cross_feed_links_job(spark: SparkSession, folder: str, ctx=None) -> DataFram
 
 
 # ---------------------------------------------------------- source quality
+def _dated_names(cases: DataFrame, case: str, time, people: DataFrame, of: str, name: str) -> DataFrame:
+    """Distinct party names of each case with the case's first day: columns case, name, day."""
+    days = cases.where(F.col(case).isNotNull()).groupBy(F.col(case).alias("case")).agg(F.to_date(F.min(time)).alias("day"))
+    names = people.select(F.col(of).alias("case"), F.col(name).alias("name")).where("name <> ''").distinct()
+    return names.join(days.where("day IS NOT NULL"), "case")
+
+
+def same_dispute_candidates(ajbl: DataFrame, ajdsr: DataFrame, sjxx: DataFrame, sjgxr: DataFrame, max_days: int = 365) -> DataFrame:
+    """Committee and police-community cases that share two party names or more within ``max_days``.
+
+    Two cases with two names in common share one that is not the commonest name
+    of either.  Candidates therefore meet on the other names, within
+    neighbouring spans of days, so very common names pair few cases.
+    """
+    ours = _dated_names(ajbl, "AJBH", parse_dashed_or_date("SLRQ"), ajdsr, "AJBH", "XMMC")
+    theirs = _dated_names(sjxx, "ID", parse_compact_seconds("CJSJ"), sjgxr, "AJID", "GXRXM")
+    counts = ours.select("name").unionByName(theirs.select("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+
+    def keys(names: DataFrame) -> DataFrame:
+        commonest = names.join(counts, "name").groupBy("case").agg(F.max(F.struct("n", "name")).alias("top"))
+        rarer = names.join(commonest, "case").where("name <> top.name")
+        return rarer.select("case", "name", "day", F.floor(F.unix_date("day") / (max_days + 1)).alias("span"))
+
+    near = keys(theirs).select(F.col("case").alias("ID"), "name", F.col("day").alias("other"), F.explode(F.expr("array(span - 1, span, span + 1)")).alias("span"))
+    apart = F.abs(F.date_diff("day", "other"))
+    pairs = keys(ours).withColumnRenamed("case", "AJBH").join(near, ["name", "span"]).where(apart <= max_days)
+    pairs = pairs.select("AJBH", "ID", apart.alias("days_apart")).distinct()
+    both = pairs.join(ours.select(F.col("case").alias("AJBH"), "name"), "AJBH").join(theirs.select(F.col("case").alias("ID"), "name"), ["ID", "name"])
+    shared = both.groupBy("AJBH", "ID", "days_apart").agg(F.count(F.lit(1)).alias("shared_names")).where("shared_names >= 2")
+    return shared.select("AJBH", "ID", "shared_names", "days_apart")
+
+
+def same_dispute_candidates_job(spark: SparkSession, folder: str, max_days: int = 365) -> DataFrame:
+    f = Feeds(spark, folder)
+    tables = f.t_sjkj_rmtj_ajbl, f.t_sjkj_rmtj_ajdsr, f.v_sjxx, f.v_sjgxr
+    return same_dispute_candidates(*tables, max_days=max_days)
+
+
 def latest_case_versions(sjxx: DataFrame) -> DataFrame:
     """Per police-community case id: rows, distinct versions, latest update."""
     versions = sjxx.where(F.col("ID").isNotNull()).groupBy(*sjxx.columns).agg(F.count(F.lit(1)).alias("_n"))

@@ -2,7 +2,7 @@
 
 from types import SimpleNamespace
 
-from casemesh.plans.reports import cross_feed_links, unlinked_children_report
+from casemesh.plans.reports import cross_feed_links, same_dispute_candidates, unlinked_children_report
 
 
 def test_cross_feed_links_and_unlinked_children(spark):
@@ -56,3 +56,15 @@ def test_repeat_parties_on_made_up_ids(spark):
     key = spark.createDataFrame([("00000019900718001X",)], "k string").select(protect.encrypt("k", "id-seed")).first()[0]
     # the person with case A1 (twice) and J1 counts two cases in two feeds; the others have one case each
     assert got == {key: (2, 2)}
+
+
+def test_same_dispute_needs_two_names_and_near_days(spark):
+    # made-up cases and names
+    ajbl = spark.createDataFrame([("c1", "2022-01-10"), ("c1", "2022-03-01"), ("c2", "2022-01-10"), ("c3", None), (None, "2022-01-10")], "AJBH string, SLRQ string")
+    names = [("c1", "A"), ("c1", "B"), ("c1", "B"), ("c1", "C"), ("c2", "A"), ("c2", ""), ("c2", None), ("c3", "A"), ("c3", "B"), (None, "A"), (None, "B")]
+    sjxx = spark.createDataFrame([("p1", "20230110235960"), ("p2", "20230111000000"), ("p3", "20211231120000"), (None, "20220101000000")], "ID string, CJSJ string")
+    others = [(p, n) for p in ("p1", "p2") for n in "AB"] + [("p3", n) for n in ("A", "B", "C", "C", "")] + [(None, "A"), (None, "B")]
+    got = same_dispute_candidates(
+        ajbl, spark.createDataFrame(names, "AJBH string, XMMC string"), sjxx, spark.createDataFrame(others, "AJID string, GXRXM string")
+    )
+    assert sorted(map(tuple, got.collect())) == [("c1", "p1", 2, 365), ("c1", "p3", 3, 10)]
