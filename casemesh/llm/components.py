@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemesh.llm.store import saved
+from casemesh.llm.store import release, saved
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -32,5 +32,6 @@ def components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
+        release(edges.sparkSession)
     roots = pairs.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from casemesh.llm import textbytes as tb
 from casemesh.llm.components import components
 from casemesh.llm.count_tree import group_pairs
-from casemesh.llm.store import saved
+from casemesh.llm.store import release, saved
 
 GROUPS = 64  # coordinates of a point
 COUNTERS = 1 << 20  # size of the table of n-gram counts: 4 MB
@@ -153,6 +153,14 @@ def _verify(length: int, num: int, den: int):
     return run
 
 
+def _ranks(of: np.ndarray, value: np.ndarray, tie: np.ndarray) -> np.ndarray:
+    """Position of each entry among those of the same ``of``, from 0, greatest value first."""
+    order = np.lexsort((tie, -value, of))
+    ranks = np.empty(len(of), dtype=np.int64)
+    ranks[order] = np.arange(len(of)) - np.searchsorted(of[order], of[order])
+    return ranks
+
+
 def _candidates(num: int, den: int, first: int, last: int):
     """For the nodes of each (key, block): pairs of different classes whose bound ranks from first to last for either node.
 
@@ -167,12 +175,12 @@ def _candidates(num: int, den: int, first: int, last: int):
         i, j = group_pairs(points, np.cumsum(new), num, den)
         shared = [np.minimum(points[i[k : k + 20000]], points[j[k : k + 20000]]).sum(axis=1) for k in range(0, len(i), 20000)]
         likely = np.concatenate([np.zeros(0), *shared]) / (n[i] + n[j])
-        # rank each node's partners at home here, the likeliest first; classes don't change a rank
+        # rank each node's partners at home here; classes and visitors don't change a rank
         one, other, likely = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([likely, likely])
         one, other, likely = one[home[other]], other[home[other]], likely[home[other]]
-        order = np.lexsort((node[other], -likely, one))
-        one, other = one[order], other[order]
-        rank = np.arange(len(one)) - np.searchsorted(one, one)
+        partners = np.bincount(other[home[one]], minlength=len(node))
+        # the likeliest first, and so the one with most partners: near copies meet in the copy closest to all
+        rank = np.minimum(_ranks(one, likely, node[other]), _ranks(one, partners[other], node[other]))
         apart = root[one] != root[other]
         now = apart & (rank >= first) & (rank < last)
         a, b = node[one[now]], node[other[now]]
@@ -283,6 +291,7 @@ def similar_texts(
             now = now.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
             found = candidates(now, begin, end, spread)
             classes = _merged(classes, saved(linked(found)))
+            release(docs.sparkSession)
             begin, end = end, end * 6
 
     named = nodes.select("node", "id").join(classes, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
