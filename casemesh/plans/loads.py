@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casemesh import settings as S
+from casemesh.functions import protect
 from casemesh.functions.times import parse_compact_seconds
 from casemesh.plans.cases import CASE_COLUMNS, cf_case_rows, jmlt_case_rows
 from casemesh.plans.logs import cf_log_rows, jmlt_log_rows
@@ -319,6 +320,25 @@ def incremental_load(spark: SparkSession, feeds: Feeds, store: TableStore, run_d
 SINK_WINDOW = LoadWindow.of("2022-01-01 00:00:00", "2023-01-01 00:00:00")
 
 
+def rotate_people_seeds(store: TableStore, old: dict[str, str], new: dict[str, str]) -> DataFrame:
+    """Re-encrypt the stored committee-feed people under new seeds, as one commit, and return them.
+
+    ``old`` and ``new`` give the seeds of identity_num and phone.  A value that
+    its old seed cannot decrypt is an error that leaves the table as it was.
+    """
+    ours = F.col("_source") == S.SOURCE_CF
+
+    def moved(name: str) -> F.Column:
+        clear = protect.decrypt(name, old[name])
+        unreadable = F.raise_error(F.lit(f"a stored {name} does not decrypt with the old seed")).cast("string")
+        return protect.encrypt(F.when(F.col(name).isNull() | clear.isNotNull(), clear).otherwise(unreadable), new[name])
+
+    rows = store.read(PEOPLE, with_meta=True).where(ours)
+    parts = {p for p in store.manifest(PEOPLE.name)["parts"] if p.startswith(f"{S.SOURCE_CF}/")}
+    store.replace_matching(PEOPLE, rows.withColumns({name: moved(name) for name in new}), ours, parts)
+    return store.read(PEOPLE, with_meta=True).where(ours).select(*PEOPLE_SCHEMA.names)
+
+
 def _store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, fresh_folder(spark, purpose))
 
