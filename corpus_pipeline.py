@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, folder), where ``docs`` is what the stage before
 kept and ``folder`` holds the other tables.  All but the last return the
-columns of ``docs``.  Rows that repeat a document's id stay or go together, and
-documents without an id or text pass every filter.
+columns of ``docs``.  Filters judge each row by its text, also where rows share
+an id or have none, and documents without text pass them all.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemesh.llm import benchmark_overlap, mixing, repeated_bytes, similar_texts, toxicity
+from casemesh.llm.store import saved
 from casemesh.session import fresh_folder
 
 TOXIC = 0.5  # documents from this score on are rejected
@@ -25,10 +26,17 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of documents that share 80 % of their five-word shingles, keep the one with the smallest id."""
-    classes = similar_texts.similar_texts(docs, words=5, num=4, den=5)
-    others = classes.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of each class of documents that share 80 % of their five-word shingles, keep one row with the smallest id."""
+    # ids may repeat with other texts, so a row goes by both; rows without an id come last
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("text"))
+    classes = similar_texts.similar_texts(docs.select(key.alias("row_key"), "text"), words=5, num=4, den=5, id_col="row_key")
+    rows = classes.where("n_shingles > 0").groupBy("row_key").agg(F.min("component_id").alias("kept"), F.count("*").alias("copies"))
+    rows = saved(rows.where("row_key <> kept or copies > 1").select("row_key", F.expr("row_key = kept").alias("stays")))
+    single = docs.join(rows, key == F.col("row_key"), "left_anti")
+    copied = rows.where("stays")
+    if copied.isEmpty():
+        return single
+    return single.unionByName(docs.join(copied, key == F.col("row_key")).dropDuplicates(["row_key"]).select(*docs.columns))
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

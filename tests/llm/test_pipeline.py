@@ -25,3 +25,18 @@ def test_stages_keep_columns_and_take_effect(spark):
 
 def test_run(spark):
     assert corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).count() > 0
+
+
+def test_one_row_of_each_class_stays(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [
+        (1, text("a"), "x"), (1, text("a"), "x"),  # the same row twice
+        (3, text("b"), "x"), (7, text("b") + " end", "x"), (7, text("c"), "x"),  # one id, two texts
+        (None, text("c"), "x"), (None, text("d"), "x"), (None, text("d"), "x"), (8, None, "x"), (8, None, "x"), (9, "", "x"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string").repartition(3)
+    want = [rows[k] for k in (0, 2, 4, 6, 8, 9, 10)]
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").checkpoint()
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+    left = corpus_pipeline.remove_repeated_strings(spark, kept, "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(want, key=str)
