@@ -286,6 +286,8 @@ def similar_texts(
     classes = components(linked(found))
     for spread in (False, True) if has_large else (False,):
         begin, end = (0, 1) if spread else (1, 6)
+        if spread:
+            members = saved(_staying(members.join(large, "key", "left_semi").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))))
         while spread and begin == 0 or not found.where("more").isEmpty():
             now = unfinished(found) if begin else members
             now = now.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -322,16 +324,29 @@ def _own_block(block: int) -> Column:
     return F.pmod(F.xxhash64("key", "node"), _blocks(block)).cast("int")
 
 
+def _staying(members: DataFrame) -> DataFrame:
+    """The nodes of each key with ``stays``: whether a node is of the key's largest class.
+
+    Classes only grow together, so nodes that stay never need to meet.  The
+    choice holds for all rounds: who visits whom decides which ranks are done.
+    """
+    classes = members.groupBy("key", "root").agg(F.count("*").alias("c"))
+    main = classes.groupBy("key").agg(F.max_by("root", F.struct("c", "root")).alias("main"))
+    return members.join(main, "key").select("key", "node", (F.col("root") == F.col("main")).alias("stays"))
+
+
 def _dealt(members: DataFrame, spread: bool, block: int) -> DataFrame:
     """Deal the nodes of each key that still holds several classes into blocks of about ``block`` nodes.
 
     At first a large key's blocks are searched by themselves.  With ``spread``,
-    nodes outside the key's largest class also visit every other block, so that
-    every pair of different classes meets.
+    nodes that don't stay also visit every other block, so that every pair of
+    different classes meets.
     """
-    classes = members.groupBy("key", "root").agg(F.count("*").alias("c"))
-    keys = classes.groupBy("key").agg(F.max_by("root", F.struct("c", "root")).alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
+    keys = members.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1").select("key")
     out = members.join(keys, "key")
-    visits = F.sequence(F.lit(0), _blocks(block) - 1) if spread else F.array("own")
-    out = out.withColumn("block", F.explode(F.when(F.col("root") == F.col("main"), F.array("own")).otherwise(visits)))
+    if spread:
+        visits = F.sequence(F.lit(0), _blocks(block) - 1)
+        out = out.withColumn("block", F.explode(F.when(F.col("stays"), F.array("own")).otherwise(visits)))
+    else:
+        out = out.withColumn("block", F.col("own"))
     return out.select("key", "block", "node", "root", (F.col("block") == F.col("own")).alias("home"))

@@ -67,3 +67,17 @@ def test_one_id_with_different_texts(spark):
     rows = [(5, long), (5, "p q r s t u"), (5, "p q r s t v"), (7, near), (9, "some other text of seven words")]
     got = sorted(tuple(r) for r in similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert got == [(5, 2, 5), (5, 2, 5), (5, 36, 5), (7, 37, 5), (9, 2, 9)]
+
+
+def test_single_links_between_classes_of_a_large_key(spark):
+    # each text has nine of thirteen words, all but the listed ones; texts with eight words in common link
+    left_out = {
+        24: """17bc 039a 578a 4689 136c 0368 68bc 028c 589c 678c 23bc 059c 257a 59ac 589a 478c 679b 138b 15ac 058a
+            027b 24ac 014c 045b 579b 15ab 479c 389c 1679 245c 2abc 589b 279b 4578 0457 126c 047b 58ab 1459 146c""",
+        36: """456b 028a 156b 024a 1357 158a 356a 69bc 467c 46bc 478a 345b 0389 014a 68ac 248b 359c 0567 378c 05ac
+            478a 135c 279a 14ab 27bc 489b 0378 147b 035c 469c 267c 369a 156b 457c 0238 078a 468c 0457 046c 78bc""",
+    }
+    texts = [" ".join(f"g{g}w{k}" for k in range(13) if f"{k:x}" not in out) for g, outs in left_out.items() for out in outs.split()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r[0]: (r[1], r[2]) for r in similar_texts(docs, 1, 4, 5, block=8).collect()}
+    assert got == brute(list(enumerate(texts)), 1, 4, 5)
