@@ -51,7 +51,7 @@ TEMPLATES = {
         "SPDX-License-Identifier: MPL-2.0",
     ],
 }
-# Notices that speak of rights or licences but name no known family.
+# Lines that name no known family; those that speak of rights or licences become UNKNOWN.
 OTHER = [
     "All rights reserved.", "Licensed under the terms of a separate agreement.", "Released under the terms below.",
     "This work is licensed to the customer.", "This program is free.", "The public may use this work.", "Version 2.0.", "License",
@@ -91,6 +91,13 @@ class LicenceModel:
         )
 
 
+def _speaks_of_rights() -> Column:
+    """Whether a paragraph with its ``words`` speaks of a licence, of copyright or of reserved rights."""
+    named = F.exists("words", lambda w: w.isin("license", "licence", "licensed", "licenced", "spdx", "copyright", "copyrighted"))
+    reserved = F.array_contains("words", "reserved") & F.array_join("words", " ").contains("rights reserved")
+    return named | reserved | F.col("line").contains("©")
+
+
 def _shared_words() -> Column:
     """The largest part of words that a paragraph shares with a template of its family."""
     found = None
@@ -133,11 +140,11 @@ def fit(spark: SparkSession, docs: DataFrame, sample: int = SAMPLE) -> LicenceMo
 def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Every licence notice: doc_id, paragraph, family, probability, shared (part of words shared with a template).
 
-    A notice that speaks of a licence but fits no family has the family
-    ``unknown``.  Null and empty texts have none; repeated rows repeat theirs.
+    A notice that speaks of a licence, of copyright or of reserved rights but
+    fits no family has the family ``unknown``.  Null and empty texts have none; repeated rows repeat theirs.
     """
     rows = model.predict(paragraphs(docs))
-    speaks = F.exists("words", lambda w: w.isin("license", "licence", "licensed", "licenced", "spdx"))
+    speaks = _speaks_of_rights()
     rows = rows.where((F.col("probability") >= model.least) | speaks).withColumn("shared", _shared_words())
     sure = (F.col("probability") >= model.least) & (F.col("shared") >= SHARED)
     return rows.where(sure | speaks).select("doc_id", "paragraph", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "probability", "shared")

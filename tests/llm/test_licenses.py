@@ -13,12 +13,16 @@ def test_families_and_ordinary_text(spark):
         "Apache": "Licensed under the Apache License, Version 2.0", "GPL": "This work is licensed under the GNU General Public License, version 2.",
         "MIT": "Released under the MIT license", "CC": "Licensed under CC BY-NC 3.0.", "unknown": "Licensed under the terms of the river accord.",
     }
+    rights = ["All rights reserved.", "Copyright 2021 River Press", "© River Press"]
     rows, want = [], set()
     for k in range(200):
         family = rng.choice([*notices, None, None, None])
         rows.append((k, text() + (f"\n{notices[family]}\n" + text() if family else "")))
         if family:
             want.add((k, 4, family))
+    for k, line in enumerate(rights):
+        rows.append((500 + k, text() + f"\n{line}\n" + text()))
+        want.add((500 + k, 4, "unknown"))
     docs = spark.createDataFrame(rows + [(900, None), (901, ""), (902, "\n\n")], "doc_id long, text string")
     model = fit(spark, docs)
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in licence_notices(docs, model).collect()} == want
