@@ -2,12 +2,14 @@
 
 Paragraphs become sparse counts of hashed word n-grams.  A multinomial
 logistic regression tells licence families from ordinary text.  A prediction
-counts only above a probability that held-out ordinary paragraphs do not reach,
+counts only above a probability that hardly any held-out ordinary paragraph reaches,
 and if the paragraph shares enough words with a template of that family.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 FEATURES = 1 << 14
 SAMPLE = 4000  # ordinary paragraphs to train on and, apart, to calibrate on
 SHARED = 0.6  # part of the words that a paragraph and a template must share
+REACHED = 0.999  # part of the ordinary paragraphs that stay below the least probability of a notice
 UNKNOWN = "unknown"
 
 # Usual notices of each family.
@@ -112,6 +115,22 @@ def _shared_words() -> Column:
     return found
 
 
+def _pairs(words: Column) -> Column:
+    """The distinct pairs of neighbouring words."""
+    return F.array_distinct(F.filter(_grams(words), lambda g: g.contains(" ") & ~g.endswith(" ")))
+
+
+def _without_notices(lines: DataFrame) -> DataFrame:
+    """``lines`` but those that mostly repeat the wording of templates, as each line of a wrapped notice does.
+
+    Pairs of words tell them from ordinary text, which has the same single words.
+    """
+    texts = [re.findall(r"[^\W_]+", t.lower()) for family in TEMPLATES.values() for t in family]
+    known = F.array(*(F.lit(f"{a} {b}") for a, b in sorted({pair for words in texts for pair in zip(words, words[1:])})))
+    own = _pairs(_words(F.col("line")))
+    return lines.where(F.size(F.array_intersect(own, known)) < SHARED * F.greatest(F.size(own), F.lit(3)))
+
+
 def fit(spark: SparkSession, docs: DataFrame, sample: int = SAMPLE) -> LicenceModel:
     """Train on the templates, parts of them, and ordinary paragraphs of at most 2 * ``sample`` documents.
 
@@ -127,13 +146,13 @@ def fit(spark: SparkSession, docs: DataFrame, sample: int = SAMPLE) -> LicenceMo
     lines = paragraphs(some).withColumn("half", F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(2)))
     ordinary = lines.where(~F.lower("line").rlike("licen[sc]e|copyright|redistribut|spdx"))
     train = known.unionByName(parts).withColumn("weight", F.lit(20.0)).unionByName(
-        ordinary.where("half = 0").orderBy(F.xxhash64("line")).limit(sample).select(F.lit(0).alias("label"), "line", F.lit(1.0).alias("weight"))
+        _without_notices(ordinary.where("half = 0").orderBy(F.xxhash64("line")).limit(sample)).select(F.lit(0).alias("label"), "line", F.lit(1.0).alias("weight"))
     )
     hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
     rows = hashed.transform(train.withColumn("grams", _grams(_words(F.col("line"))))).select("label", "features", "weight")
     model = LicenceModel(LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, maxIter=40).fit(rows), 0.5)
-    held = model.predict(ordinary.where("half = 1").orderBy(F.xxhash64("line")).limit(sample).select("line"))
-    model.least = max(0.5, held.agg(F.max("probability")).first()[0] or 0.0)
+    held = model.predict(_without_notices(ordinary.where("half = 1").orderBy(F.xxhash64("line")).limit(sample).select("line")))
+    model.least = max(0.5, held.agg(F.percentile("probability", F.lit(REACHED))).first()[0] or 0.0)
     return model
 
 

@@ -27,3 +27,13 @@ def test_families_and_ordinary_text(spark):
     model = fit(spark, docs)
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in licence_notices(docs, model).collect()} == want
     assert licence_notices(docs.limit(0), fit(spark, docs.limit(0))).count() == 0
+
+
+def test_wrapped_notices_in_the_sample(spark):
+    wrapped = "Permission is hereby granted, free of charge, to any person obtaining a copy"
+    rng = random.Random(3)
+    text = lambda: " ".join(rng.choices("river stone walks to the old mill and any person of a village".split(), k=12))
+    rows = [(k, "\n".join([text(), wrapped if k % 4 == 0 else text(), text()])) for k in range(120)] + [(200, "Released under the MIT License.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["paragraph"], r["family"]) for r in licence_notices(docs, fit(spark, docs)).collect()}
+    assert found == {(k, 1, "MIT") for k in range(0, 120, 4)} | {(200, 0, "MIT")}
