@@ -3,8 +3,8 @@
 The word n-grams of the benchmark are a small set that every task holds.
 Documents are scanned once, without a shuffle: each window of words is looked
 up by its hash and verified word by word.  A benchmark beyond ``INDEX_BYTES``
-is scanned in slices of that size, one after another, and a document's hits
-are put together by its row.
+is scanned in slices of that size, one after another; each row carries its
+unchanged text and the hits so far from scan to scan.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def window_index(items: list[tuple[str, str | None]], length: int) -> dict[int,
 
 
 def _scan(index):
-    """Per row: number of words, word ranges that windows cover, items found."""
+    """Per row: number of words, word ranges that windows cover, items found; added to those of an earlier scan, if given."""
 
     def run(batches):
         windows = index.value
@@ -60,6 +60,9 @@ def _scan(index):
                 texts = len(part.offsets) - 1
                 hits: list[list] = [[] for _ in range(texts)]
                 items: list[set] = [set() for _ in range(texts)]
+                if batch.num_columns > 2:
+                    before, named = (c.slice(part.first, texts).to_pylist() for c in batch.columns[2:])
+                    hits, items = [[(r["begin"], r["end"]) for r in h] for h in before], [set(x) for x in named]
                 for size, hashes in known.items():
                     grams = tb.runs(found.hash, size)
                     place = np.minimum(np.searchsorted(hashes, grams), len(hashes) - 1)
@@ -107,66 +110,72 @@ def benchmark_overlap(
     without an id marks words but is not listed.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("i"), F.col(item_text_col).alias("t"))
-    size = items.agg(F.sum(F.octet_length("t"))).first()[0] or 0
-    slices = -(-size // index_bytes) or 1
     texts = docs.select(F.col(row_col).alias("row"), F.col(text_col).alias("text"))
     schema = f"row {texts.schema['row'].dataType.simpleString()}, {_FOUND}"
-    scans = []
+    texts, index = _marked(texts, 1, items, length, index_bytes)
+    return texts.mapInArrow(_scan(index), schema).withColumnRenamed("row", row_col)
+
+
+def _marked(docs: DataFrame, at: int, items: DataFrame, length: int, index_bytes: int):
+    """``docs`` and the index of the benchmark's last slice; if there are others, with their hits and items as two more columns."""
+    size = items.agg(F.sum(F.octet_length("t"))).first()[0] or 0
+    slices = -(-size // index_bytes) or 1
+    hits, items_found = (F.lit(None).cast(kind) for kind in ("array<struct<begin: long, end: long>>", "array<string>"))
+    schema = docs.select("*", hits.alias("hits"), items_found.alias("items")).schema
     for k in range(slices):
         part = items if slices == 1 else items.where(F.pmod(F.xxhash64("t"), F.lit(slices)) == k)
         index = docs.sparkSession.sparkContext.broadcast(window_index([tuple(r) for r in part.collect()], length))
-        scan = texts.mapInArrow(_scan(index), schema)
-        scans.append(scan if slices == 1 else saved(scan))
-    if slices == 1:
-        return scans[0].withColumnRenamed("row", row_col)
-    every = scans[0]
-    for scan in scans[1:]:
-        every = every.unionByName(scan)
-    # rows that repeat an id count the same, so they come back once
-    joined = every.groupBy("row").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_set("hits")).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
-    )
+        if k < slices - 1:
+            docs = saved(docs.mapInArrow(_mark(index, at, len(schema) - 2), schema))
+    return docs, index
+
 
-    def merge(batches):
+def _numbered(batch: pa.RecordBatch, at: int, width: int) -> pa.RecordBatch:
+    """Row number and text, with what earlier scans added after the first ``width`` columns."""
+    columns = [pa.array(range(batch.num_rows), pa.int64()), batch.column(at), *batch.columns[width:]]
+    return pa.record_batch(columns, ["row", "text", "hits", "items"][: len(columns)])
+
+
+def _mark(index, at: int, width: int):
+    def run(batches):
         for batch in batches:
-            ranges = [[{"begin": a, "end": b} for a, b in merged((r["begin"], r["end"]) for r in h)] for h in batch.column(2).to_pylist()]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(ranges, _RANGES), batch.column(3)], ["row", "n_words", "hits", "items"])
+            done = 0
+            for found in _scan(index)([_numbered(batch, at, width)]):
+                rows = batch.slice(done, found.num_rows)
+                done += found.num_rows
+                yield pa.record_batch([*rows.columns[:width], *found.columns[2:]], [*batch.schema.names[:width], "hits", "items"])
 
-    return joined.mapInArrow(merge, schema).withColumnRenamed("row", row_col)
+    return run
 
 
-def remove_overlap(docs: DataFrame, benchmark: DataFrame, length: int = 10, text_col: str = "text", most: float = 0.5) -> DataFrame:
+def remove_overlap(
+    docs: DataFrame, benchmark: DataFrame, length: int = 10, text_col: str = "text", most: float = 0.5, index_bytes: int = INDEX_BYTES
+) -> DataFrame:
     """``docs`` without benchmark passages.
 
     Passages are cut out of a text from their first to their last word.  A
     document of which more than the share ``most`` of the words is hit goes as
     a whole.  Other rows, null texts and other columns stay as they are.
     """
-    rows = benchmark.select(F.lit(None).cast("string").alias("i"), F.col("text").alias("t"))
-    size = rows.agg(F.sum(F.octet_length("t"))).first()[0] or 0
-    slices = -(-size // INDEX_BYTES) or 1
-    for k in range(slices):
-        part = rows if slices == 1 else rows.where(F.pmod(F.xxhash64("t"), F.lit(slices)) == k)
-        index = docs.sparkSession.sparkContext.broadcast(window_index([tuple(r) for r in part.collect()], length))
-        docs = docs.mapInArrow(_cut(index, docs.columns.index(text_col), most), docs.schema)
-        docs = docs if slices == 1 else saved(docs)
-    return docs
+    items = benchmark.select(F.lit(None).cast("string").alias("i"), F.col("text").alias("t"))
+    at = docs.columns.index(text_col)
+    marked, index = _marked(docs, at, items, length, index_bytes)
+    return marked.mapInArrow(_cut(index, at, len(docs.columns), most), docs.schema)
 
 
-def _cut(index, at: int, most: float):
+def _cut(index, at: int, width: int, most: float):
     def run(batches):
         for batch in batches:
             text = batch.column(at)
-            numbered = pa.record_batch([pa.array(range(len(text)), pa.int64()), text], ["row", "text"])
             keep, cleaned = [], text.to_pylist()
-            for found in _scan(index)([numbered]):
+            for found in _scan(index)([_numbered(batch, at, width)]):
                 for row, n, hits in zip(*(c.to_pylist() for c in found.columns[:3])):
                     keep.append(sum(h["end"] - h["begin"] for h in hits) <= most * n)
                     if hits and keep[-1]:
                         cleaned[row] = _without(cleaned[row], hits)
-            columns = list(batch.columns)
+            columns = batch.columns[:width]
             columns[at] = pa.array(cleaned, text.type)
-            yield pa.record_batch(columns, batch.schema.names).filter(pa.array(keep, pa.bool_()))
+            yield pa.record_batch(columns, batch.schema.names[:width]).filter(pa.array(keep, pa.bool_()))
 
     return run
 

@@ -59,3 +59,16 @@ def test_removal(spark):
     assert got == {1: (f"{long}. ! End", "a"), 3: (None, "c"), None: ("clean", None)}
     assert remove_overlap(docs, bench.limit(0)).count() == 4
     assert overlap_digest(docs.limit(0), bench).count() == 0
+
+
+def test_slices_of_the_benchmark_change_nothing(spark):
+    docs, items = tables(5)
+    rng = random.Random(5)
+    docs = [(rng.choice([None, k // 2]), t) for k, t in docs]  # repeated and missing ids
+    docs += [(900, " ".join([items[4][1], items[9][1], items[14][1], "and a few words"])), (900, "other text")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    for find in (benchmark_overlap, remove_overlap):
+        whole, sliced = (sorted(find(frame, bench, index_bytes=n).collect(), key=str) for n in (16 << 20, 300))
+        assert whole == sliced
+    assert benchmark_overlap(frame, bench, index_bytes=300).count() == len(docs)
