@@ -15,11 +15,26 @@ def test_equals_brute_force(spark):
     seen, want = {}, []
     for k, t in enumerate(texts):
         s, gone = split(t), set()
-        for i in range(len(s) - 1):
-            if len(s[i]) + len(s[i + 1]) >= 10 and seen.setdefault((s[i] + s[i + 1]), (k, i)) != (k, i):
-                gone |= {i, i + 1}
+        least = min(2, len(s))
+        long = [(i, j) for i in range(len(s)) for j in range(i + least, len(s) + 1) if sum(map(len, s[i:j])) >= 10]
+        # the shortest run from each sentence on, and up to each sentence
+        for i, j in sorted({(i, min(y for x, y in long if x == i)) for i, _ in long} | {(max(x for x, y in long if y == j), j) for _, j in long}):
+            if seen.setdefault(sum(s[i:j], ()), (k, i)) != (k, i):
+                gone |= set(range(i, j))
         want.append((k, [x for i, x in enumerate(s) if i not in gone], len(s), len(gone)))
     docs = spark.createDataFrame([(k, t, "z") for k, t in enumerate(texts)], "doc_id long, text string, run_doc2 string").repartition(3)
     got = sorted(remove_repeated_sentences(docs).collect())
     assert [(r["doc_id"], split(r["text"]), r["n_sentences"], r["n_removed"]) for r in got] == want
     assert got[41]["text"] is None and remove_repeated_sentences(docs.limit(0)).count() == 0
+
+
+def test_single_sentences_short_lines_and_other_scripts(spark):
+    one = "a text without any mark that ends a sentence but with more than ten words"
+    menu = "\n".join(f"dish {k}" for k in range(30))
+    chinese = ["今天的天气非常好。", "我们一起去公园散步吧！", "你想不想喝一杯热茶？"]
+    hindi = ["यह एक छोटा सा गाँव है।", "यहाँ के लोग बहुत अच्छे हैं।"]
+    texts = [one, one, "Menu of today\n" + menu, "Another page\n" + menu, "".join(chinese), "他昨天回家了。" + "".join(chinese[:2]) + "再见。"]
+    texts += [" ".join(hindi), "नमस्ते। " + " ".join(hindi), "Yes, thanks.", "Yes, thanks."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = [r["text"] for r in sorted(remove_repeated_sentences(docs).collect())]
+    assert got == [one, "", texts[2], "Another page\n", texts[4], "他昨天回家了。再见。", texts[6], "नमस्ते। ", "Yes, thanks.", "Yes, thanks."]
