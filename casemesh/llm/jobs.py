@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from casemesh.llm import benchmark_overlap, licenses, mixing, repeated_bytes, repeated_sentences, similar_texts, token_counts, top_matches, toxicity
 
-TOXIC = 0.3  # a score from here on marks a document as toxic
-
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -64,4 +62,4 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
     found = toxicity.score(docs, toxicity.fit(docs, labels.where(~toxicity.held_out())))
-    return found.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+    return found.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))

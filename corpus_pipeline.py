@@ -15,14 +15,12 @@ from casemesh.llm import benchmark_overlap, mixing, repeated_bytes, similar_text
 from casemesh.llm.store import saved
 from casemesh.session import fresh_folder
 
-TOXIC = 0.5  # documents from this score on are rejected
-
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier, fitted on the labelled ones, finds toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.fit(docs, labels.where(~toxicity.held_out()))
-    return toxicity.score(docs, model, out_col="toxicity_of_text").where(F.col("toxicity_of_text") < TOXIC).select(*docs.columns)
+    return toxicity.score(docs, model, out_col="toxicity_of_text").where(F.col("toxicity_of_text") < toxicity.TOXIC).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

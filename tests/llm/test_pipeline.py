@@ -40,3 +40,11 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
     left = corpus_pipeline.remove_repeated_strings(spark, kept, "")
     assert sorted(map(tuple, left.collect()), key=str) == sorted(want, key=str)
+
+
+def test_toxic_documents_are_those_the_scores_call_toxic(spark, monkeypatch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    monkeypatch.setattr(corpus_pipeline.toxicity, "fit", lambda docs, labels: None)
+    monkeypatch.setattr(corpus_pipeline.toxicity, "score", lambda docs, model, out_col="score": docs.withColumn(out_col, F.col("doc_id") / 10))
+    docs = spark.createDataFrame([(k, "some text") for k in range(6)], "doc_id long, text string")
+    assert sorted(r[0] for r in corpus_pipeline.reject_toxic(spark, docs, folder).collect()) == [0, 1, 2]
