@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemesh.llm import benchmark_overlap, licenses, mixing, repeated_bytes, repeated_sentences, similar_texts, token_counts, top_matches, toxicity
+from casemesh.llm import benchmark_overlap, collocations, licenses, mixing, repeated_bytes, repeated_sentences, similar_texts, token_counts, top_matches, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
     found = toxicity.score(docs, toxicity.fit(docs, labels.where(~toxicity.held_out())))
     return found.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language among phrases that occur a hundred times."""
+    return collocations.collocations(_table(spark, folder, "documents"))
