@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemesh.llm import benchmark_overlap, collocations, licenses, mixing, repeated_bytes, repeated_sentences, similar_texts, token_counts, top_matches, toxicity
+from casemesh.llm import benchmark_overlap, collocations, filter_audit, licenses, mixing, near_vectors, repeated_bytes, repeated_sentences, similar_texts, token_counts, top_matches, toxicity
+from casemesh.session import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +69,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest collocations of each language among phrases that occur a hundred times."""
     return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def likely_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by cosine that an approximate search finds for every fiftieth vector."""
+    return near_vectors.near_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in all 120 orders."""
+    labels = _table(spark, folder, "labels")
+    return filter_audit.filter_audit(spark, f"{folder.rstrip('/')}/documents.parquet", labels, fresh_folder(spark, "filter-audit"))
