@@ -28,7 +28,7 @@ from casemesh.llm.store import saved
 
 MARK_BITS = 26  # log2 of the bits that mark frequent phrases: 8 MB
 HELD = 1 << 20  # entries of all stripes that a task holds before it hands them on
-SHARES = 16  # parts of a stripe, by next word: a very common prefix is merged in several groups
+WIDE = 100_000  # occurrences from which a prefix has its stripe cut into 256 shares by next word, merged apart
 
 ENDS = np.zeros(256, dtype=bool)  # bytes that end a piece
 ENDS[[*b".,;:!?\n\v\f\r"]] = True
@@ -92,19 +92,20 @@ def _summed(entries: list[tuple]) -> tuple:
     return (phrase, *(c[at] for c in columns[1:-1]), n)
 
 
-def _stripes(length: int, marks):
-    """Stripes of the prefixes of phrases of ``length`` words; ``inner`` is the prefix without its first word."""
+def _marked(marks: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    bit = phrases >> np.uint64(64 - MARK_BITS)
+    return (marks[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
 
-    def frequent(phrases):
-        bit = phrases >> np.uint64(64 - MARK_BITS)
-        return (marks.value[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+def _stripes(length: int, marks, wide):
+    """Stripes of the prefixes of phrases of ``length`` words; ``inner`` is the prefix without its first word."""
 
     def found(batch):
         for _, _, words, piece, _ in _tokens(batch):
             if len(words) < length:
                 continue
             short = _phrases(words, length - 1)
-            common = frequent(short)
+            common = _marked(marks.value, short)
             at = np.flatnonzero(common[:-1] & common[1:] & (piece[: len(short) - 1] == piece[length - 1 :]))
             prefix, last = short[at], words[at + length - 1]
             inner = _phrases(words, length - 2)[at + 1] if length > 2 else np.zeros(len(at), np.uint64)
@@ -112,7 +113,7 @@ def _stripes(length: int, marks):
 
     def stripes(entries):
         _, prefix, inner, last, n = entries
-        share = last >> np.uint64(60)
+        share = np.where(_marked(wide.value, prefix), last >> np.uint64(56), np.uint64(0))
         order = np.lexsort((share, prefix))
         prefix, inner, last, n, share = (c[order] for c in (prefix, inner, last, n, share))
         new = np.flatnonzero(np.concatenate([[True], (prefix[1:] != prefix[:-1]) | (share[1:] != share[:-1])])[: len(prefix)])
@@ -222,8 +223,8 @@ def collocations(
     shorter = words.where(F.col("n") >= least).withColumns({"last": F.col("text"), "lefts": none, "rights": none})
     candidates = None
     for length in range(2, longest + 1):
-        marks = docs.sparkSession.sparkContext.broadcast(_marks(shorter))
-        stripes = docs.mapInArrow(_stripes(length, marks), "prefix long, inner long, share int, words array<long>, counts array<long>")
+        marks, wide = (docs.sparkSession.sparkContext.broadcast(_marks(shorter.where(F.col("n") >= n))) for n in (least, WIDE))
+        stripes = docs.mapInArrow(_stripes(length, marks, wide), "prefix long, inner long, share int, words array<long>, counts array<long>")
         stripes = stripes.repartition("prefix", "share").sortWithinPartitions("prefix", "share")
         found = stripes.mapInArrow(_merge(least), "phrase long, prefix long, rest long, n long")
         head = shorter.select(F.col("phrase").alias("prefix"), "lang", F.col("text").alias("head"), "lefts", F.col("n").alias("left"))

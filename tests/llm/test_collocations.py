@@ -61,6 +61,7 @@ def test_split_stripes(spark, monkeypatch):
     draw = random.Random(5)
     rows = [(draw.choice(["en", "de"]), " ".join(draw.choices(["ab", "cd", "ef.", "gh", "Ij"], [9, 3, 2, 1, 1], k=draw.randrange(60)))) for _ in range(80)]
     monkeypatch.setattr(c, "HELD", 40)
+    monkeypatch.setattr(c, "WIDE", 50)
     # functions of a module that is pickled by value take its patched limit to the workers
     cloudpickle.register_pickle_by_value(c)
     try:
