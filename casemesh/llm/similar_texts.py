@@ -34,8 +34,9 @@ from casemesh.llm.store import release, saved
 
 GROUPS = 64  # coordinates of a point
 COUNTERS = 1 << 20  # size of the table of n-gram counts: 4 MB
-BLOCK = 2048  # nodes of one key compared in one piece
-PIECE = 20_000  # nodes searched at once, and the rest of the last key's
+BLOCK = 1024  # nodes of one key compared with each other, or with as many of another block
+PIECE = 20_000  # nodes read at once, and the rest of the last key's
+PAIRS = 1 << 20  # square of the nodes that a search looks at together; at least one whole group, of up to 2 * BLOCK nodes
 BROADCAST = 1_000_000  # ids that every executor may hold, about 50 MB
 
 
@@ -156,59 +157,71 @@ def _verify(length: int, num: int, den: int):
 def _ranks(of: np.ndarray, value: np.ndarray, tie: np.ndarray) -> np.ndarray:
     """Position of each entry among those of the same ``of``, from 0, greatest value first."""
     order = np.lexsort((tie, -value, of))
-    ranks = np.empty(len(of), dtype=np.int64)
-    ranks[order] = np.arange(len(of)) - np.searchsorted(of[order], of[order])
+    ranks = np.empty(len(of), dtype=np.int32)
+    of = of[order]
+    ranks[order] = np.arange(len(of)) - np.searchsorted(of, of)
     return ranks
 
 
 def _candidates(num: int, den: int, first: int, last: int):
-    """For the nodes of each (key, block): pairs of different classes whose bound ranks from first to last for either node.
+    """For the nodes of each (key, block, part): pairs of different classes whose bound ranks from first to last for either node.
 
-    Rows come sorted by key and block and are searched in pieces of whole groups.
+    Rows come sorted by these three and are searched in pieces of whole groups.
     A key with pairs of a later rank gets a row of its own, with ``more`` and the key in ``a``.
     """
 
-    def search(table: pa.Table) -> pa.RecordBatch:
-        key, block, n, root, home, node = (table[c].to_numpy() for c in ("key", "block", "n", "root", "home", "node"))
-        points = np.stack([np.frombuffer(p.as_buffer(), _width(k)).astype(np.int32) for p, k in zip(table["point"], n)])
-        new = np.concatenate([[False], (key[1:] != key[:-1]) | (block[1:] != block[:-1])])
-        i, j = group_pairs(points, np.cumsum(new), num, den)
+    def search(table: pa.Table):
+        columns = [table[c].to_numpy() for c in ("key", "block", "part", "n", "root", "home", "node")]
+        key, block, part = columns[:3]
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (block[1:] != block[:-1]) | (part[1:] != part[:-1])])
+        edge = np.append(np.flatnonzero(new), len(key))
+        turn = np.cumsum(np.diff(edge) ** 2) // PAIRS
+        starts = edge[:-1][np.concatenate([[True], turn[1:] != turn[:-1]])]
+        for a, b in zip(starts, np.append(starts[1:], len(key))):
+            yield pairs(np.cumsum(new[a:b]), table["point"].slice(a, b - a), *(c[a:b] for c in (key, *columns[3:])))
+
+    def pairs(group, points, key, n, root, home, node) -> pa.RecordBatch:
+        points = np.stack([np.frombuffer(p.as_buffer(), _width(k)).astype(np.int32) for p, k in zip(points, n)])
+        i, j = (x.astype(np.int32) for x in group_pairs(points, group, num, den))
         shared = [np.minimum(points[i[k : k + 20000]], points[j[k : k + 20000]]).sum(axis=1) for k in range(0, len(i), 20000)]
-        likely = np.concatenate([np.zeros(0), *shared]) / (n[i] + n[j])
+        likely = (np.concatenate([np.zeros(0), *shared]) / (n[i] + n[j])).astype(np.float32)
         # rank each node's partners at home here; classes and visitors don't change a rank
         one, other, likely = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([likely, likely])
-        one, other, likely = one[home[other]], other[home[other]], likely[home[other]]
+        del i, j, shared
+        at_home = home[other]
+        one, other, likely = one[at_home], other[at_home], likely[at_home]
         partners = np.bincount(other[home[one]], minlength=len(node))
         # the likeliest first, and so the one with most partners: near copies meet in the copy closest to all
-        rank = np.minimum(_ranks(one, likely, node[other]), _ranks(one, partners[other], node[other]))
+        tie = np.argsort(np.argsort(node)).astype(np.int32)  # order of the nodes, in less memory
+        rank = np.minimum(_ranks(one, likely, tie[other]), _ranks(one, partners[other], tie[other]))
         apart = root[one] != root[other]
         now = apart & (rank >= first) & (rank < last)
         a, b = node[one[now]], node[other[now]]
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+        found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
         later = np.unique(key[one[apart & (rank >= last)]])
-        more = np.arange(pairs.shape[1] + len(later)) >= pairs.shape[1]
-        return pa.record_batch([pa.array(np.append(pairs[0], later)), pa.array(np.append(pairs[1], later)), pa.array(more)], ["a", "b", "more"])
+        more = np.arange(found.shape[1] + len(later)) >= found.shape[1]
+        return pa.record_batch([pa.array(np.append(found[0], later)), pa.array(np.append(found[1], later)), pa.array(more)], ["a", "b", "more"])
 
     def run(batches):
         held, rows = [], 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, block = batch["key"].to_numpy(), batch["block"].to_numpy()
+            group = [batch[c].to_numpy() for c in ("key", "block", "part")]
             if rows >= PIECE:
                 # the last group may go on in this batch
                 old = held[-1]
-                goes_on = (key == old["key"][-1].as_py()) & (block == old["block"][-1].as_py())
-                cut = len(key) if goes_on.all() else int(np.argmin(goes_on))
+                goes_on = np.all([c == old[name][-1].as_py() for c, name in zip(group, ("key", "block", "part"))], axis=0)
+                cut = batch.num_rows if goes_on.all() else int(np.argmin(goes_on))
                 held.append(batch.slice(0, cut))
-                if cut == len(key):
+                if cut == batch.num_rows:
                     continue
-                yield search(pa.Table.from_batches(held))
+                yield from search(pa.Table.from_batches(held))
                 held, rows, batch = [], 0, batch.slice(cut)
             held.append(batch)
             rows += batch.num_rows
         if held:
-            yield search(pa.Table.from_batches(held))
+            yield from search(pa.Table.from_batches(held))
 
     return run
 
@@ -251,8 +264,8 @@ def similar_texts(
         if spread or begin:
             groups = _dealt(sized, spread, block)
         else:
-            groups = sized.select("key", F.col("own").alias("block"), "node", "root", F.lit(True).alias("home"))
-        groups = groups.join(points, "node").repartition("key", "block").sortWithinPartitions("key", "block")
+            groups = sized.select("key", F.col("own").alias("block"), F.lit(0).alias("part"), "node", "root", F.lit(True).alias("home"))
+        groups = groups.join(points, "node").repartition("key", "block", "part").sortWithinPartitions("key", "block", "part")
         return saved(groups.mapInArrow(_candidates(num, den, begin, end), "a long, b long, more boolean"))
 
     # a node without any likely partner is done, unless a block that it has not met yet holds one
@@ -340,13 +353,18 @@ def _dealt(members: DataFrame, spread: bool, block: int) -> DataFrame:
 
     At first a large key's blocks are searched by themselves.  With ``spread``,
     nodes that don't stay also visit every other block, so that every pair of
-    different classes meets.
+    different classes meets.  Visitors are dealt into parts of about ``block``
+    nodes too, and each part meets the nodes at home in a group of its own.
     """
-    keys = members.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1").select("key")
+    count = F.count(F.when(~F.col("stays"), 1)) if spread else F.lit(0)
+    keys = members.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1"), count.alias("visitors")).where("r0 <> r1").select("key", "visitors")
     out = members.join(keys, "key")
-    if spread:
-        visits = F.sequence(F.lit(0), _blocks(block) - 1)
-        out = out.withColumn("block", F.explode(F.when(F.col("stays"), F.array("own")).otherwise(visits)))
-    else:
-        out = out.withColumn("block", F.col("own"))
-    return out.select("key", "block", "node", "root", (F.col("block") == F.col("own")).alias("home"))
+    if not spread:
+        return out.select("key", F.col("own").alias("block"), F.lit(0).alias("part"), "node", "root", F.lit(True).alias("home"))
+    parts = F.greatest(F.ceil(F.col("visitors") / block), F.lit(1)).cast("int")
+    place = lambda at, part: F.struct(at.alias("block"), part.alias("part"))
+    home = F.transform(F.sequence(F.lit(0), parts - 1), lambda part: place(F.col("own"), part))
+    part = F.pmod(F.xxhash64("node", "key"), parts).cast("int")
+    others = F.filter(F.sequence(F.lit(0), _blocks(block) - 1), lambda at: ~F.col("stays") & (at != F.col("own")))
+    places = F.explode(F.concat(home, F.transform(others, lambda at: place(at, part))))
+    return out.withColumn("place", places).select("key", "place.*", "node", "root", (F.col("place.block") == F.col("own")).alias("home"))
