@@ -28,12 +28,13 @@ _AJBL_USED = ["AJBH", "SLRQ", "FSRQ", "SLDW", "TJJG", "JFLX", "JFJJ", "XZQH", "T
 _SJXX_USED = ["ID", "AJBH", "AJXL", "FSSJ", "FSDD", "AJMS", "CJSJ", "GXSJ", "BLZT", "SJZT", "TJZT", "CJRXM"]
 
 
-def cf_case_rows(ajbl: DataFrame, committees: DataFrame, window: LoadWindow, ctx: RunContext) -> DataFrame:
+def cf_case_rows(ajbl: DataFrame, committees: DataFrame, window: LoadWindow | None, ctx: RunContext, count_as: str | None = None) -> DataFrame:
     """Committee-feed cases accepted in ``window``, with load-meta columns.
 
     ``SLRQ`` in window -> inner join to the committee's region path (unknown
     committees drop) -> mapping -> whole-row de-duplication.  Meta: source 2,
-    key ``case_num``, window time ``create_time``.
+    key ``case_num``, window time ``create_time``.  A column ``count_as`` holds
+    how many equal rows each row stands for.
     """
     rows = window_scan(ajbl.select(*_AJBL_USED), "SLRQ", window, "dashed", parsed="_slrq")
     joined = join_committee(rows, committees)
@@ -60,6 +61,8 @@ def cf_case_rows(ajbl: DataFrame, committees: DataFrame, window: LoadWindow, ctx
             "resource_id": "SLDW",
         },
     )
+    if count_as:
+        return with_case_meta(mapped.groupBy(*mapped.columns).agg(F.count(F.lit(1)).alias(count_as)))
     return with_case_meta(distinct_rows(mapped))
 
 
@@ -184,8 +187,26 @@ def case_table(feeds: Feeds, ctx: RunContext, window: LoadWindow = S.WHOLE_SPAN,
     return cf.unionByName(jm).unionByName(xf)
 
 
+def case_links(feeds: Feeds, ctx: RunContext, window: LoadWindow = S.WHOLE_SPAN) -> DataFrame:
+    """The case table's columns that child rows link by: id, case_source, case_num, resource_id, create_time.
+
+    Long case texts don't move: committee rows compare by a digest of theirs,
+    and of the police-community versions only the columns that order them
+    before the text are read.
+    """
+    ajbl = feeds.t_sjkj_rmtj_ajbl.withColumn("JFJJ", F.sha2("JFJJ", 256))
+    columns = ["id", "case_source", "case_num", "resource_id", "create_time"]
+    cf = cf_case_rows(ajbl, feeds.t_twh_code, window, ctx).select(*columns)
+    rows = window_scan(feeds.v_sjxx.select("ID", "AJBH", "CJSJ", "GXSJ"), "GXSJ", window, "compact", parsed="_gxsj").where(F.col("ID").isNotNull())
+    newest = F.max(F.struct("_gxsj", parse_compact_seconds("CJSJ").alias("create_time"), F.col("AJBH").alias("case_num"))).alias("_newest")
+    jm = rows.groupBy(F.col("ID").alias("resource_id")).agg(newest).select("resource_id", "_newest.*")
+    jm = jm.withColumns({"id": case_id(F.lit(S.SOURCE_JMLT), F.col("resource_id")), "case_source": F.lit(S.SOURCE_JMLT)}).select(*columns)
+    xf = petition_case_rows(feeds.xf_sheet_rows, feeds.v_zd, ctx, resolve_places=False).select(*columns)
+    return cf.unionByName(jm).unionByName(xf)
+
+
 def case_keys(feeds: Feeds, ctx: RunContext, window: LoadWindow = S.WHOLE_SPAN) -> DataFrame:
-    """The case table's link columns: what child loads and reports join on."""
+    """The case table's link columns with the status, which needs whole rows to settle ties."""
     return case_table(feeds, ctx, window, resolve_places=False).select(
         "id", "case_source", "case_num", "resource_id", "create_time", "status"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casemesh import settings as S
 from casemesh.functions.times import parse_compact_seconds, parse_dashed_or_date
 from casemesh.operators.lookups import bounded_broadcast, ethnicity_entries
-from casemesh.plans.cases import CASE_COLUMNS, case_keys, jmlt_case_rows
+from casemesh.plans.cases import CASE_COLUMNS, case_links, jmlt_case_rows
 from casemesh.plans.reports import case_key_pairs
 from casemesh.settings import RunContext
 from casemesh.sources.tables import Feeds
@@ -127,4 +127,4 @@ def month_end_status_job(spark: SparkSession, folder: str, ctx: RunContext | Non
 
 def load_ledger_job(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
     f = Feeds(spark, folder)
-    return load_ledger(f, case_keys(f, ctx or S.standard_context(spark)))
+    return load_ledger(f, case_links(f, ctx or S.standard_context(spark)))

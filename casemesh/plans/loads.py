@@ -17,7 +17,12 @@ cf_participants        replace source 2, case ``create_time``       participants
 jmlt_participants      upsert on (1, ``case_id``)                   participants
 =====================  ==========================================  =========
 
-Children read the case table as the earlier jobs left it.  Every commit
+Children read the case table as the earlier jobs left it, and only its narrow
+link columns; no case is computed twice.  What a job reports besides its rows
+is counted while they are written.  Without a window, a load replaces both
+feeds by everything that the sources hold (:func:`full_reload`).
+
+Every commit
 records a marker of (run, job) with its row count, so a backfill stopped
 between jobs or during a write is finished by running it again: committed
 jobs are recognised and skipped, the interrupted one is redone from the
@@ -30,6 +35,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +46,7 @@ from casemesh.functions import protect
 from casemesh.functions.times import parse_compact_seconds
 from casemesh.plans.cases import CASE_COLUMNS, cf_case_rows, jmlt_case_rows
 from casemesh.plans.logs import cf_log_rows, jmlt_log_rows
-from casemesh.plans.participants import cf_participant_rows, jmlt_participant_rows
+from casemesh.plans.participants import case_participants, jmlt_participant_rows
 from casemesh.plans.people import cf_people_rows, jmlt_people_rows
 from casemesh.schemas import CASE_SCHEMA, LOG_SCHEMA, PARTICIPANT_SCHEMA, PEOPLE_SCHEMA, REPORT_COUNTS
 from casemesh.session import fresh_folder
@@ -54,7 +60,7 @@ log = logging.getLogger(__name__)
 CASES = TableSpec("t_mediation_case", CASE_SCHEMA, keyed_sources=(S.SOURCE_JMLT, S.SOURCE_XF))
 PEOPLE = TableSpec("t_mediation_case_people", PEOPLE_SCHEMA, keyed_sources=(S.SOURCE_JMLT,))
 LOGS = TableSpec("t_mediation_case_log", LOG_SCHEMA)
-PARTICIPANTS = TableSpec("t_mediation_participant", PARTICIPANT_SCHEMA, keyed_sources=(S.SOURCE_JMLT,))
+PARTICIPANTS = TableSpec("t_mediation_participant", PARTICIPANT_SCHEMA, keyed_sources=(S.SOURCE_JMLT,), unique=("case_id", "org_id"))
 TARGETS = (CASES, PEOPLE, LOGS, PARTICIPANTS)
 
 JOBS = (
@@ -68,12 +74,13 @@ class JobFailed(RuntimeError):
     """A job of a range load failed; the jobs after it did not run."""
 
 
-def run_key(window: LoadWindow, ctx: RunContext) -> str:
+def run_key(window: LoadWindow | None, ctx: RunContext) -> str:
     """Identity of a load's arguments; a rerun with the same arguments has the same key.
 
     Protection seeds are deliberately left out, so nothing derived from them
     is ever written; a load with new seeds is a new run (a new ``run_ts``)."""
-    text = f"{window.begin.isoformat()}|{window.end.isoformat()}|{window.bounds}|{ctx.run_ts.isoformat()}|{ctx.as_of}"
+    span = f"{window.begin.isoformat()}|{window.end.isoformat()}|{window.bounds}" if window else "everything"
+    text = f"{span}|{ctx.run_ts.isoformat()}|{ctx.as_of}"
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
@@ -121,7 +128,7 @@ def backfill(
     spark: SparkSession,
     feeds: Feeds,
     store: TableStore,
-    window: LoadWindow,
+    window: LoadWindow | None,
     ctx: RunContext,
     jobs: tuple = JOBS,
 ) -> DataFrame:
@@ -129,13 +136,16 @@ def backfill(
 
     Returns ``(target_table, case_source, rows_written)``, one row per job.
     ``jobs`` runs only the named jobs (in dependency order) -- a caller that
-    must stop early, or a restart test, uses it.
+    must stop early, or a restart test, uses it.  ``window=None`` is a full
+    reload, see :func:`full_reload`.
     """
     require_valid_sources(feeds)
     key = _attempt(store, run_key(window, ctx))
     report = []
+    every, missing = F.count(F.lit(1)), lambda c: F.count_if(F.col(c).isNull())
 
-    def run(job: str, spec: TableSpec, source: int, build, write, metrics=None):
+    def run(job: str, spec: TableSpec, source: int, build, write, counts=None, rows=every, keep=None, after=None):
+        """``rows`` and ``counts`` are aggregates over what ``build`` gives, of which the rows with ``keep`` are stored."""
         if job not in jobs:
             return
         marker = _done(store, spec, key, job)
@@ -145,124 +155,108 @@ def backfill(
             return
         staged = None
         try:
-            staged = store.stage(spec, build())
-            rows = staged.df.count()
-            found = metrics(staged.df) if metrics else {}
-            log.info("%s: %d rows %s", job, rows, found)
-            write(spec, staged, {"run": key, "job": job, "rows": rows, "metrics": found})
+            staged = store.stage(spec, build(), keep, {"rows": rows, **(counts or {})})
+            found = {name: int(n or 0) for name, n in staged.counts.items()}
+            written = found.pop("rows")
+            if after:
+                found |= after(staged.df)
+            log.info("%s: %d rows %s", job, written, found)
+            write(spec, staged, {"run": key, "job": job, "rows": written, "metrics": found})
         except Exception as exc:
             if staged is not None and not _done(store, spec, key, job):
                 store.discard(staged)
             raise JobFailed(f"{job} failed; earlier jobs are committed, later ones did not run") from exc
-        report.append((spec.name, source, rows))
+        report.append((spec.name, source, written))
 
-    def window_write(source, column_window):
+    def replaced(source, times):
         def write(spec, batch, marker):
-            store.replace_window(spec, batch, column_window, source=source, marker=marker)
+            if times is None:
+                store.replace_source(spec, batch, source, marker)
+            else:
+                store.replace_window(spec, batch, times, source=source, marker=marker)
 
         return write
 
+    instead_of = S.SOURCE_JMLT if window is None else None
+
     def rows_upsert(spec, batch, marker):
-        store.upsert_rows(spec, batch, CASE_ORDER, marker=marker)
+        store.upsert_rows(spec, batch, CASE_ORDER, marker, instead_of)
 
     def groups_upsert(spec, batch, marker):
-        store.upsert_groups(spec, batch, marker=marker)
+        store.upsert_groups(spec, batch, marker, instead_of)
 
-    cf_batch = cf_case_rows(feeds.t_sjkj_rmtj_ajbl, feeds.t_twh_code, window, ctx)
-    run(
-        "cf_cases", CASES, S.SOURCE_CF, lambda: cf_batch, window_write(S.SOURCE_CF, window),
-        lambda staged: cf_case_metrics(staged, feeds, window),
-    )
+    def cf_loaded():
+        return store.read_window(CASES, S.SOURCE_CF, window)
 
-    def jmlt_cases():
-        return jmlt_case_rows(feeds.v_sjxx, feeds.t_manage_jmlt_jf_code, window, ctx)
+    def keep_ids(staged):
+        """The ids of a batch: an upsert leaves no trace of cases that the table knew in a newer version."""
+        folder = f"{store.root}/loaded_ids/{uuid.uuid4().hex}"
+        staged.select("id").where("id is not null").distinct().write.parquet(folder)
+        return {"ids": folder}
 
-    run("jmlt_cases", CASES, S.SOURCE_JMLT, jmlt_cases, rows_upsert, jmlt_case_metrics)
+    def jmlt_loaded():
+        return spark.read.schema("id bigint").parquet(_done(store, CASES, key, "jmlt_cases")["metrics"]["ids"])
 
+    run(
+        "cf_cases", CASES, S.SOURCE_CF,
+        lambda: cf_case_rows(feeds.t_sjkj_rmtj_ajbl, feeds.t_twh_code, window, ctx, count_as="_copies"),
+        replaced(S.SOURCE_CF, window),
+        counts={"rows_after_committee_join": F.sum("_copies")},
+        after=lambda staged: {"case_numbers_with_several_rows": staged.groupBy("case_num").count().where("count > 1").count()},
+    )
+    run(
+        "jmlt_cases", CASES, S.SOURCE_JMLT,
+        lambda: jmlt_case_rows(feeds.v_sjxx, feeds.t_manage_jmlt_jf_code, window, ctx),
+        rows_upsert,
+        counts={f"null_{c}": missing(c) for c in ("create_time", "occurrence_time", "status")},
+        after=keep_ids,
+    )
     run(
         "cf_people", PEOPLE, S.SOURCE_CF,
-        lambda: cf_people_rows(feeds.t_sjkj_rmtj_ajdsr, cf_batch, feeds.v_zd, ctx),
-        window_write(S.SOURCE_CF, window),
+        lambda: cf_people_rows(feeds.t_sjkj_rmtj_ajdsr, cf_loaded(), feeds.v_zd, ctx),
+        replaced(S.SOURCE_CF, window),
     )
     run(
         "jmlt_people", PEOPLE, S.SOURCE_JMLT,
         lambda: jmlt_people_rows(feeds.v_sjgxr, store.read(CASES), feeds.v_zd, window, ctx),
         groups_upsert,
-        lambda staged: {"without_case": staged.where(F.col("case_id").isNull()).count()},
+        counts={"without_case": missing("case_id")},
     )
-    days = window.to_days()
+    linked = F.col("case_id").isNotNull()
     run(
         "cf_logs", LOGS, S.SOURCE_CF,
-        lambda: cf_log_rows(feeds.t_sjkj_rmtj_tjjl, feeds.t_sjkj_rmtj_dcjl, store.read(CASES), window),
-        window_write(S.SOURCE_CF, days),
-        lambda staged: {"records_without_case": unlinked_records(feeds, store.read(CASES), window)},
+        lambda: cf_log_rows(feeds.t_sjkj_rmtj_tjjl, feeds.t_sjkj_rmtj_dcjl, store.read(CASES), window, how="left"),
+        replaced(S.SOURCE_CF, window and window.to_days()),
+        counts={"records_without_case": missing("case_id")}, rows=F.count("case_id"), keep=linked,
     )
     run(
         "jmlt_logs", LOGS, S.SOURCE_JMLT,
-        lambda: jmlt_log_rows(feeds.v_spjg, store.read(CASES), window),
-        window_write(S.SOURCE_JMLT, window),
-        lambda staged: {"steps_without_case": unlinked_steps(feeds, store.read(CASES), window)},
+        lambda: jmlt_log_rows(feeds.v_spjg, store.read(CASES), window, how="left"),
+        replaced(S.SOURCE_JMLT, window),
+        counts={"steps_without_case": missing("case_id")}, rows=F.count("case_id"), keep=linked,
     )
     run(
         "cf_participants", PARTICIPANTS, S.SOURCE_CF,
-        lambda: new_participants(
-            cf_participant_rows(feeds.t_sjkj_rmtj_ajbl, feeds.t_twh_code, feeds.t_organization, window, ctx), store, window
-        ),
-        window_write(S.SOURCE_CF, window),
+        lambda: case_participants(cf_loaded(), feeds.t_twh_code, feeds.t_organization, ctx),
+        replaced(S.SOURCE_CF, window),
+        rows=F.count_if("_first"),
     )
     run(
         "jmlt_participants", PARTICIPANTS, S.SOURCE_JMLT,
-        lambda: jmlt_participant_rows(jmlt_cases(), ctx),
+        lambda: jmlt_participant_rows(jmlt_loaded(), ctx),
         groups_upsert,
     )
     return spark.createDataFrame(report, REPORT_COUNTS)
 
 
-def new_participants(rows: DataFrame, store: TableStore, window: LoadWindow) -> DataFrame:
-    """Committee participants that no load of another window has stored.
-
-    A case number entered on two days belongs to both days' loads; each of its
-    organisations is stored once."""
-    stored = store.read(PARTICIPANTS, with_meta=True).where((F.col("_source") == S.SOURCE_CF) & ~in_window(F.col("_ts"), window))
-    return rows.join(stored.select("case_id", "org_id"), ["case_id", "org_id"], "left_anti")
-
-
-def cf_case_metrics(staged: DataFrame, feeds: Feeds, window: LoadWindow) -> dict:
-    """Rows kept by the committee join (before collapsing) and case numbers loaded as several rows."""
-    from casemesh.plans.columns import row_count
-
-    several = staged.groupBy("case_num").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).count()
-    joined = row_count(feeds.t_sjkj_rmtj_ajbl, feeds.t_twh_code, window).first()[0]
-    return {"rows_after_committee_join": joined, "case_numbers_with_several_rows": several}
-
-
-def jmlt_case_metrics(staged: DataFrame) -> dict:
-    """Loaded rows whose times or status codes could not be read (now NULL)."""
-    row = staged.agg(
-        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{c}") for c in ("create_time", "occurrence_time", "status")]
-    ).first()
-    return row.asDict()
-
-
-def unlinked_records(feeds: Feeds, cases: DataFrame, window: LoadWindow) -> int:
-    """Committee-feed records of the window that find no case."""
-    from casemesh.plans.logs import union_logs
-
-    nums = cases.select(F.col("case_num").alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    recs = union_logs(feeds.t_sjkj_rmtj_tjjl, feeds.t_sjkj_rmtj_dcjl, window)
-    return recs.join(nums, F.col("AJBH") == F.col("_k"), "left_anti").count()
+def full_reload(spark: SparkSession, feeds: Feeds, store: TableStore, ctx: RunContext) -> DataFrame:
+    """Replace both database feeds in all four targets by everything the sources hold.
 
-
-def unlinked_steps(feeds: Feeds, cases: DataFrame, window: LoadWindow) -> int:
-    """Approval steps of the window that find no case; steps are counted per
-    case id first, so the long-running case joins as one row."""
-    from casemesh.sources.window import window_scan
-
-    rids = cases.select(F.col("resource_id").alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    steps = window_scan(feeds.v_spjg.select("LSH", "SPSJ"), "SPSJ", window, "compact")
-    per_case = steps.groupBy("LSH").agg(F.count(F.lit(1)).alias("_n"))
-    missing = per_case.join(rids, F.col("LSH") == F.col("_k"), "left_anti").agg(F.sum("_n")).first()[0]
-    return int(missing or 0)
+    Rows whose time is missing or unreadable load too, with that time NULL.
+    Rows that the sources no longer hold are gone afterwards; petitions stay.
+    Each feed's rows are replaced in one commit, once the new ones are complete.
+    """
+    return backfill(spark, feeds, store, None, ctx)
 
 
 def load_petitions(spark: SparkSession, feeds: Feeds, store: TableStore, ctx: RunContext) -> DataFrame:
@@ -343,10 +337,25 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, fresh_folder(spark, purpose))
 
 
+def _with_petitions(spark: SparkSession, feeds: Feeds, ctx: RunContext) -> TableStore:
+    """New targets that hold the petition cases: records of the other feeds may belong to them."""
+    store = _store(spark, "targets")
+    load_petitions(spark, feeds, store, ctx)
+    return store
+
+
 def backfill_job(spark: SparkSession, folder: str, window: LoadWindow = S.WHOLE_SPAN, ctx: RunContext | None = None) -> DataFrame:
-    """Backfill both database feeds over the window into a new target store."""
+    """Backfill both database feeds over the window into new targets with the petition cases."""
     ctx = ctx or S.standard_context(spark)
-    return backfill(spark, Feeds(spark, folder), _store(spark, "targets"), window, ctx)
+    feeds = Feeds(spark, folder)
+    return backfill(spark, feeds, _with_petitions(spark, feeds, ctx), window, ctx)
+
+
+def full_reload_job(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
+    """Load everything the sources hold, rows without a readable time included, into new targets with the petition cases."""
+    ctx = ctx or S.standard_context(spark)
+    feeds = Feeds(spark, folder)
+    return full_reload(spark, feeds, _with_petitions(spark, feeds, ctx), ctx)
 
 
 def backfill_restart_job(spark: SparkSession, folder: str, window: LoadWindow = S.WHOLE_SPAN, ctx: RunContext | None = None) -> DataFrame:
@@ -355,7 +364,8 @@ def backfill_restart_job(spark: SparkSession, folder: str, window: LoadWindow =
     The second run recognises the committed jobs and finishes the rest; its
     report equals that of one uninterrupted run."""
     ctx = ctx or S.standard_context(spark)
-    feeds, store = Feeds(spark, folder), _store(spark, "targets")
+    feeds = Feeds(spark, folder)
+    store = _with_petitions(spark, feeds, ctx)
     backfill(spark, feeds, store, window, ctx, jobs=JOBS[:4])
     return backfill(spark, feeds, store, window, ctx)
 
@@ -364,17 +374,17 @@ def incremental_load_job(spark: SparkSession, folder: str, run_date: dt.date = d
     """Nightly load of ``run_date - 1`` on top of a backfill of everything before it."""
     base = S.standard_context(spark)
     ctx = ctx or RunContext.for_run_date(run_date, id_seed=base.id_seed, phone_seed=base.phone_seed)
-    feeds, store = Feeds(spark, folder), _store(spark, "targets")
+    feeds = Feeds(spark, folder)
+    store = _with_petitions(spark, feeds, ctx)
     day = LoadWindow.day_before(run_date)
     backfill(spark, feeds, store, LoadWindow.of(S.WHOLE_SPAN.begin, day.begin), ctx)
     return incremental_load(spark, feeds, store, run_date, ctx)
 
 
 def _loaded_store(spark: SparkSession, feeds: Feeds, ctx: RunContext) -> TableStore:
-    """Targets after a backfill of the whole span, plus the petition cases."""
-    store = _store(spark, "targets")
+    """Targets with the petition cases, after a backfill of the whole span."""
+    store = _with_petitions(spark, feeds, ctx)
     backfill(spark, feeds, store, S.WHOLE_SPAN, ctx)
-    load_petitions(spark, feeds, store, ctx)
     return store
 
 
@@ -403,7 +413,7 @@ def replace_window_job(spark: SparkSession, folder: str, window: LoadWindow = SI
     store = _loaded_store(spark, feeds, ctx)
     days = window.to_days()
     batch = cf_log_rows(feeds.t_sjkj_rmtj_tjjl, feeds.t_sjkj_rmtj_dcjl, store.read(CASES), window)
-    store.replace_window(LOGS, batch, days, source=None, column="create_time")
+    store.replace_window(LOGS, batch, days)
     return store.read(LOGS)
 
 
@@ -413,7 +423,7 @@ def replace_source_window_job(spark: SparkSession, folder: str, window: LoadWind
     feeds = Feeds(spark, folder)
     store = _loaded_store(spark, feeds, ctx)
     batch = cf_case_rows(feeds.t_sjkj_rmtj_ajbl, feeds.t_twh_code, window, ctx)
-    store.replace_window(CASES, batch, window, source=S.SOURCE_CF, column="create_time")
+    store.replace_window(CASES, batch, window, source=S.SOURCE_CF)
     return store.read(CASES)
 
 

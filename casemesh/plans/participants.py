@@ -9,7 +9,6 @@ from casemesh import settings as S
 from casemesh.functions import codes
 from casemesh.functions.times import ts_literal
 from casemesh.operators.conform import conform
-from casemesh.operators.dedup import distinct_rows
 from casemesh.operators.lookups import bounded_broadcast, join_org_by_place
 from casemesh.plans.cases import cf_case_rows, jmlt_case_rows
 from casemesh.schemas import PARTICIPANT_SCHEMA
@@ -60,22 +59,42 @@ def cf_participant_pairs(cases: DataFrame, ajbl: DataFrame, committees: DataFram
     )
 
 
-def cf_participant_rows(ajbl: DataFrame, committees: DataFrame, orgs: DataFrame, window: LoadWindow, ctx: RunContext) -> DataFrame:
-    """One row per ``(case_id, org_id)`` of the window's committee cases.
+def case_participants(cases: DataFrame, committees: DataFrame, orgs: DataFrame, ctx: RunContext) -> DataFrame:
+    """The organisations at each committee case's place, for every time the case was entered.
 
-    Meta: source 2 and the case's earliest ``create_time``, the window a
-    rerun replaces.
+    ``cases`` are loaded committee cases; only their id, committee and time are
+    used, each combination once before the join.  Meta: source 2 and the time
+    of the entry, the window a rerun replaces.  ``_first`` marks one row per
+    ``(case_id, org_id)``.
     """
-    cases = cf_case_rows(ajbl, committees, window, ctx)
-    rows = distinct_rows(drop_unlinked(cf_participant_pairs(cases, ajbl, committees, orgs, window, ctx)))
-    case_ts = cases.groupBy(F.col("id").alias("_cid")).agg(F.min("create_time").alias("_ts"))
-    return rows.join(case_ts, F.col("case_id") == F.col("_cid"), "left").select(
-        *PARTICIPANT_SCHEMA.names, F.lit(S.SOURCE_CF).alias("_source"), F.lit(None).cast("string").alias("_key"), "_ts"
+    entries = cases.where(F.col("id").isNotNull()).select(F.col("id").alias("case_id"), "resource_id", "create_time").distinct()
+    org_map = bounded_broadcast(join_org_by_place(orgs, committees).select(F.col("id").alias("org_id"), "twh").distinct())
+    pairs = entries.join(org_map, F.col("resource_id") == F.col("twh"), "inner")
+    times = pairs.groupBy("case_id", "org_id").agg(F.array_sort(F.collect_set(F.struct("create_time"))).alias("times"))
+    times = times.select("case_id", "org_id", F.posexplode("times").alias("_at", "_entry"))
+    return conform(
+        times,
+        PARTICIPANT_SCHEMA,
+        {
+            "create_time": ts_literal(ctx.run_ts),
+            "update_time": ts_literal(ctx.run_ts),
+            "user_id": codes.route_user("org_id", ctx.site),
+            "org_id": "org_id",
+            "case_id": "case_id",
+            "flag": 1,
+        },
+        extra={"_source": F.lit(S.SOURCE_CF), "_key": F.lit(None).cast("string"), "_ts": F.col("_entry.create_time"), "_first": F.col("_at") == 0},
     )
 
 
+def cf_participant_rows(ajbl: DataFrame, committees: DataFrame, orgs: DataFrame, window: LoadWindow, ctx: RunContext) -> DataFrame:
+    """One row per ``(case_id, org_id)`` of the window's committee cases."""
+    cases = cf_case_rows(ajbl, committees, window, ctx)
+    return case_participants(cases, committees, orgs, ctx).where("_first").drop("_first")
+
+
 def jmlt_participant_rows(cases: DataFrame, ctx: RunContext) -> DataFrame:
-    """One row per distinct police-community case id of a load, routed to the
+    """One row per distinct id of the police-community cases of a load, routed to the
     site's default organisation and user.  Meta: source 1, key ``case_id``."""
     ids = cases.select(F.col("id").alias("case_id")).where(F.col("case_id").isNotNull()).distinct()
     site = ctx.site

@@ -11,7 +11,7 @@ from casemesh.functions.ages import age_from_id
 from casemesh.functions.times import parse_compact_seconds, ts_literal
 from casemesh.operators.conform import conform
 from casemesh.operators.lookups import join_dictionary
-from casemesh.plans.cases import case_keys, cf_case_rows
+from casemesh.plans.cases import case_links, cf_case_rows
 from casemesh.schemas import PEOPLE_SCHEMA
 from casemesh.settings import LoadWindow, RunContext
 from casemesh.sources.tables import Feeds
@@ -113,7 +113,7 @@ def jmlt_people_job(spark: SparkSession, folder: str, window: LoadWindow = S.WHO
     """Police-community parties updated in the window, against the whole case table."""
     f = Feeds(spark, folder)
     ctx = ctx or S.standard_context(spark)
-    cases = case_keys(f, ctx)
+    cases = case_links(f, ctx)
     return jmlt_people_rows(f.v_sjgxr, cases, f.v_zd, window, ctx).select(*PEOPLE_SCHEMA.names)
 
 
@@ -128,7 +128,7 @@ def link_cf_people_job(spark: SparkSession, folder: str, window: LoadWindow = S.
 
 def link_jmlt_people_job(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
     f = Feeds(spark, folder)
-    cases = case_keys(f, ctx or S.standard_context(spark))
+    cases = case_links(f, ctx or S.standard_context(spark))
     return link_jmlt_people(f.v_sjgxr.select("ID", "AJID"), cases).select("ID", "AJID", "case_id")
 
 

@@ -309,7 +309,7 @@ def unlinked_children_report(f: Feeds, cases: DataFrame) -> DataFrame:
 
 def unlinked_children_report_job(spark: SparkSession, folder: str, ctx=None) -> DataFrame:
     f = Feeds(spark, folder)
-    return unlinked_children_report(f, case_keys(f, _ctx(spark, ctx)))
+    return unlinked_children_report(f, case_links(f, _ctx(spark, ctx)))
 
 
 def cross_feed_links(f: Feeds, cases: DataFrame) -> DataFrame:
@@ -329,7 +329,7 @@ def cross_feed_links(f: Feeds, cases: DataFrame) -> DataFrame:
 
 def cross_feed_links_job(spark: SparkSession, folder: str, ctx=None) -> DataFrame:
     f = Feeds(spark, folder)
-    return cross_feed_links(f, case_keys(f, _ctx(spark, ctx)))
+    return cross_feed_links(f, case_links(f, _ctx(spark, ctx)))
 
 
 # ---------------------------------------------------------- source quality

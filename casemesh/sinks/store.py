@@ -32,10 +32,10 @@ import json
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,8 @@ class TableSpec:
 
     ``keyed_sources`` are upserted by ``_key`` into ``buckets`` hash buckets;
     all other sources are replaced by window and partitioned by month of ``_ts``.
+    ``unique`` names columns of which readers see one row, that of the earliest
+    ``_ts``: a row that several windows' loads write stays until none has it.
     """
 
     name: str
@@ -69,6 +71,7 @@ class TableSpec:
     keyed_sources: tuple = ()
     buckets: int = 64
     part_of: Callable | None = None  # custom partition expression (raw mirrors)
+    unique: tuple = ()
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -112,14 +115,30 @@ class TableStore:
         return json.loads(self.fs.read_text(f"{self.root}/{table}/_versions/{versions[-1]:010d}.json"))
 
     def read(self, spec: TableSpec, with_meta: bool = False) -> DataFrame:
-        parts = self.manifest(spec.name)["parts"]
-        schema = spec.stored_schema
+        df = self._rows_of(spec, self.manifest(spec.name)["parts"])
+        if spec.unique:
+            row = F.min(F.struct("_ts", *(c for c in df.columns if c != "_ts"))).alias("_row")
+            df = df.groupBy(*(F.col(c).alias(f"_u_{c}") for c in spec.unique)).agg(row).select("_row.*").select(*df.columns)
+        return df if with_meta else df.select(*spec.schema.names)
+
+    def read_window(self, spec: TableSpec, source: int, window: LoadWindow | None) -> DataFrame:
+        """The rows, with load columns, of a source replaced by window whose ``_ts`` lies in the
+        window (``None``: all of them).  Only the window's months are read."""
+        base = self.manifest(spec.name)["parts"]
+        rows = self._rows_of(spec, {p: base[p] for p in self._months(base, window, source)})
+        return rows if window is None else rows.where(in_window(F.col("_ts"), window))
+
+    def _rows_of(self, spec: TableSpec, parts: dict) -> DataFrame:
         paths = [p for folders in parts.values() for p in folders]
         if paths:
-            df = self.spark.read.schema(schema).parquet(*paths)
-        else:
-            df = self.spark.createDataFrame([], schema)
-        return df if with_meta else df.select(*spec.schema.names)
+            return self.spark.read.schema(spec.stored_schema).parquet(*paths)
+        return self.spark.createDataFrame([], spec.stored_schema)
+
+    @staticmethod
+    def _months(parts, window: LoadWindow | None, source: int | None) -> set:
+        """The partitions by month that may hold rows of the window."""
+        stored = (p.split("/", 1) for p in parts)
+        return {f"{s}/{m}" for s, m in stored if m[0] == "m" and source in (None, int(s)) and (window is None or in_months(m[1:], window))}
 
     def applied(self, table: str) -> list:
         """Markers of the writes already committed (for restartable loads)."""
@@ -130,7 +149,7 @@ class TableStore:
         """The spec with the bucket count that the table was created with."""
         return replace(spec, buckets=self.manifest(spec.name).get("buckets") or spec.buckets)
 
-    def _write(self, spec: TableSpec, rows: DataFrame) -> tuple[str, dict[str, list]]:
+    def _write(self, spec: TableSpec, rows: DataFrame, keep: Column | None = None, observed: tuple | None = None) -> tuple[str, dict[str, list]]:
         """Write rows (stored schema) to a new data folder partitioned by ``_part``.
 
         Returns the folder and ``{part: [partition folder]}``.  Nothing refers
@@ -140,7 +159,13 @@ class TableStore:
         spec = self._as_stored(spec)
         # rebalance: adaptive execution groups each partition's rows into few,
         # right-sized files and splits a partition too large for one task
-        staged = rows.select(*spec.stored_schema.names).withColumn("_part", spec.part()).hint("rebalance", "_part")
+        staged = rows.withColumn("_part", spec.part()).hint("rebalance", "_part")
+        if observed:
+            # after the last shuffle: a task that is repeated there counts once
+            staged = staged.observe(*observed)
+        if keep is not None:
+            staged = staged.where(keep)
+        staged = staged.select(*spec.stored_schema.names, "_part")
         try:
             staged.write.partitionBy("_part").mode("errorifexists").parquet(folder)
         except Exception:
@@ -159,6 +184,9 @@ class TableStore:
             for part, folders in w.items():
                 parts[part] = parts.get(part, []) + folders
         applied = list(base.get("applied", []))
+        if isinstance(marker, dict) and "stream" in marker:
+            # a restarted stream repeats its last batch at most
+            applied = [m for m in applied if not isinstance(m, dict) or m.get("stream") != marker["stream"]]
         if marker is not None:
             applied.append(marker)
         new = {"version": base["version"] + 1, "parts": parts, "applied": applied, "buckets": base.get("buckets") or spec.buckets}
@@ -168,27 +196,22 @@ class TableStore:
         return new
 
     def _current_rows(self, spec: TableSpec, base: dict, parts: set) -> DataFrame | None:
-        paths = [f for p in sorted(parts) for f in base["parts"].get(p, [])]
-        if not paths:
-            return None
-        return self.spark.read.schema(spec.stored_schema).parquet(*paths)
+        found = {p: base["parts"][p] for p in sorted(parts) if p in base["parts"]}
+        return self._rows_of(spec, found) if found else None
 
-    def stage(self, spec: TableSpec, batch: DataFrame) -> "Staged":
+    def stage(self, spec: TableSpec, batch: DataFrame, keep: Column | None = None, counts: dict[str, Column] | None = None) -> "Staged":
         """Write a batch once, laid out like the table, without committing it.
 
         The batch is computed once; later steps read the staged files, so its
         lineage is cut and a lost executor re-reads files instead of re-running
         the load.  A window replacement or append then commits the staged
-        partition folders as they are."""
+        partition folders as they are.  Only rows for which ``keep`` holds are
+        written; ``counts`` are aggregates over all rows, taken during the write."""
         if isinstance(batch, Staged):
             return batch
-        folder, written = self._write(spec, batch)
-        paths = [f for folders in written.values() for f in folders]
-        if paths:
-            df = self.spark.read.schema(spec.stored_schema).parquet(*paths)
-        else:
-            df = self.spark.createDataFrame([], spec.stored_schema)
-        return Staged(df, folder, written)
+        seen = Observation()
+        folder, written = self._write(spec, batch, keep, (seen, *(c.alias(n) for n, c in counts.items())) if counts else None)
+        return Staged(self._rows_of(spec, written), folder, written, dict(seen.get) if counts else {})
 
     def discard(self, staged: "Staged") -> None:
         """Remove a staged batch made in this run that no commit refers to."""
@@ -226,13 +249,19 @@ class TableStore:
         hit = in_window(F.col(column), window)
         if source is not None:
             hit = hit & (F.col("_source") == source)
-        parts = None
-        if column == "_ts":
-            base = self.manifest(spec.name)
-            stored = (p.split("/", 1) for p in base["parts"])
-            parts = {f"{s}/{m}" for s, m in stored if m[0] == "m" and in_months(m[1:], window) and source in (None, int(s))}
+        parts = self._months(self.manifest(spec.name)["parts"], window, source) if column == "_ts" else None
         return self.replace_matching(spec, batch, hit, parts, marker)
 
+    def replace_source(self, spec: TableSpec, batch, source: int, marker=None) -> dict:
+        """Replace all rows of one source with the batch, as one commit; no stored row is read."""
+        base = self.manifest(spec.name)
+        staged = self.stage(spec, batch)
+        return self._commit(spec, base, self._parts_of(base, source), [staged.parts], marker)
+
+    @staticmethod
+    def _parts_of(base: dict, source: int | None) -> set:
+        return {p for p in base["parts"] if p.split("/", 1)[0] == str(source)}
+
     def _with_rejected(self, spec: TableSpec, staged: "Staged", marker):
         """Count batch rows an upsert rejects (NULL key) and record the count with the commit."""
         rejected = staged.df.where(F.col("_key").isNull()).count()
@@ -240,35 +269,37 @@ class TableStore:
             log.warning("%s: %d batch rows without a key were rejected", spec.name, rejected)
         return dict(marker or {}, rejected=rejected)
 
-    def _merge_input(self, spec: TableSpec, base: dict, staged: "Staged") -> tuple[set, DataFrame]:
-        keyed = staged.df.where(F.col("_key").isNotNull())
-        touched = set(staged.parts)
-        current = self._current_rows(spec, base, touched)
-        return touched, keyed if current is None else current.unionByName(keyed)
+    def _merge_input(self, spec: TableSpec, base: dict, staged: "Staged", instead_of: int | None) -> tuple[set, DataFrame | None]:
+        """The partitions that an upsert writes anew, and their rows that take part in it."""
+        if instead_of is not None:
+            return set(staged.parts) | self._parts_of(base, instead_of), None
+        return set(staged.parts), self._current_rows(spec, base, set(staged.parts))
 
-    def upsert_rows(self, spec: TableSpec, batch, order: list, marker=None) -> dict:
+    def upsert_rows(self, spec: TableSpec, batch, order: list, marker=None, instead_of: int | None = None) -> dict:
         """One row per ``(_source, _key)``: the greatest by ``order`` among the
         stored and batch rows, NULL lowest.  Batch rows with a NULL key are
-        rejected.  Only the key buckets the batch touches are rewritten."""
+        rejected.  Only the key buckets the batch touches are rewritten.  With
+        ``instead_of``, all stored rows of that source go first, in the same commit."""
         from casemesh.operators.dedup import latest_by_key
 
         base = self.manifest(spec.name)
         staged = self.stage(spec, batch)
         marker = self._with_rejected(spec, staged, marker)
-        touched, both = self._merge_input(spec, base, staged)
+        touched, current = self._merge_input(spec, base, staged, instead_of)
+        keyed = staged.df.where(F.col("_key").isNotNull())
+        both = keyed if current is None else current.unionByName(keyed)
         _, written = self._write(spec, latest_by_key(both, ["_source", "_key"], order))
         out = self._commit(spec, base, touched, [written], marker)
         self.discard(staged)
         return out
 
-    def upsert_groups(self, spec: TableSpec, batch, marker=None) -> dict:
+    def upsert_groups(self, spec: TableSpec, batch, marker=None, instead_of: int | None = None) -> dict:
         """Per ``(_source, _key)`` keep all rows of the greatest version ``_ts``;
-        on a tie the batch's rows replace the stored ones."""
+        on a tie the batch's rows replace the stored ones.  ``instead_of`` as in :meth:`upsert_rows`."""
         base = self.manifest(spec.name)
         staged = self.stage(spec, batch)
         marker = self._with_rejected(spec, staged, marker)
-        touched = set(staged.parts)
-        current = self._current_rows(spec, base, touched)
+        touched, current = self._merge_input(spec, base, staged, instead_of)
         batch_rows = staged.df.where(F.col("_key").isNotNull()).withColumn("_side", F.lit(1))
         both = batch_rows if current is None else current.withColumn("_side", F.lit(0)).unionByName(batch_rows)
         best = both.groupBy(F.col("_source").alias("_bs"), F.col("_key").alias("_bk")).agg(
@@ -301,3 +332,4 @@ class Staged:
     df: DataFrame
     folder: str
     parts: dict
+    counts: dict = field(default_factory=dict)

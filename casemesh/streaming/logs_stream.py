@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casemesh import settings as S
 from casemesh.functions.times import parse_compact_seconds
-from casemesh.plans.cases import case_keys
+from casemesh.plans.cases import case_links
 from casemesh.plans.logs import jmlt_log_rows
 from casemesh.plans.loads import LOGS
 from casemesh.schemas import LOG_SCHEMA, SOURCE_SCHEMAS
@@ -67,7 +67,7 @@ def jmlt_logs_stream_job(spark: SparkSession, folder: str, ctx: RunContext | Non
     root = fresh_folder(spark, "stream")
     store = TableStore(spark, root)
     cases_folder = f"{root}/_cases"
-    case_keys(feeds, ctx).select("id", "resource_id").write.parquet(cases_folder)
+    case_links(feeds, ctx).select("id", "resource_id").write.parquet(cases_folder)
     cases = spark.read.parquet(cases_folder)
     run_logs_stream(spark, feeds.stream_path("v_spjg"), cases, store, f"{root}/_checkpoints/logs")
     return store.read(LOGS).select(*LOG_SCHEMA.names)

@@ -49,7 +49,7 @@ def test_metrics_petitions_and_quarantine(spark):
     backfill(spark, feeds, store, S.WHOLE_SPAN, CTX, jobs=("cf_cases", "jmlt_cases"))
     markers = {m["job"]: m for m in store.applied(CASES.name)}
     assert markers["cf_cases"]["metrics"]["rows_after_committee_join"] >= markers["cf_cases"]["rows"]
-    assert set(markers["jmlt_cases"]["metrics"]) == {"null_create_time", "null_occurrence_time", "null_status"}
+    assert set(markers["jmlt_cases"]["metrics"]) == {"null_create_time", "null_occurrence_time", "null_status", "ids"}
 
     report = load_petitions(spark, feeds, store, CTX).first()
     assert report.rows_written > 0 and report.rejected >= 0
@@ -87,18 +87,71 @@ def test_a_windowed_load_quarantines_each_bad_row_once(spark):
     assert quarantine_bad_cases_job(spark, data_dir("sf0.001"), CTX).count() >= sum(n for _, n in first)
 
 
-def test_a_case_entered_on_two_days_keeps_one_row_per_organisation(spark):
-    from casemesh.plans.loads import new_participants
-    from casemesh.plans.participants import cf_participant_rows
+def made_up_feeds(spark, **tables):
+    """A folder with the given made-up rows and otherwise empty tables."""
+    from casemesh.schemas import SOURCE_SCHEMAS
+    from casemesh.session import fresh_folder
     from test_pipelines import table
 
-    # made-up case, committee and organisation
-    ajbl = table(spark, "t_sjkj_rmtj_ajbl", [dict(AJBH="c", SLRQ=f"2023-07-{d} 09:00:00", SLDW="W") for d in (16, 17)])
-    twh = table(spark, "t_twh_code", [dict(twh="W", place_code="P,C,D,,")])
-    orgs = table(spark, "t_organization", [dict(id=300, province="P", city="C", county="D")])
+    folder = fresh_folder(spark, "made-up")
+    for name in SOURCE_SCHEMAS:
+        table(spark, name, tables.get(name, [])).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return Feeds(spark, folder)
+
+
+TWH = [dict(twh="W", place_code="P,C,D,,")]
+ORGS = [dict(id=300, province="P", city="C", county="D")]
+
+
+def test_a_case_entered_on_two_days_keeps_one_row_per_organisation(spark):
+    entries = {d: dict(AJBH="c", SLRQ=f"2023-07-{d} 09:00:00", SLDW="W") for d in (16, 17)}
+    both = made_up_feeds(spark, t_sjkj_rmtj_ajbl=list(entries.values()), t_twh_code=TWH, t_organization=ORGS)
     store = new_store(spark)
     for day in (16, 17, 17):
-        window = S.LoadWindow.of(f"2023-07-{day}", f"2023-07-{day + 1}")
-        rows = new_participants(cf_participant_rows(ajbl, twh, orgs, window, CTX), store, window)
-        store.replace_window(PARTICIPANTS, rows, window, source=S.SOURCE_CF)
+        report = backfill(spark, both, store, S.LoadWindow.of(f"2023-07-{day}", f"2023-07-{day + 1}"), CTX)
+        # each day's job counts the organisation, although readers see it once
+        assert {(r.target_table, r.case_source): r.rows_written for r in report.collect()}[PARTICIPANTS.name, 2] == 1
+    assert [r.org_id for r in store.read(PARTICIPANTS).collect()] == [300]
+    # the first day's entry is withdrawn: the second day still has the case
+    later = made_up_feeds(spark, t_sjkj_rmtj_ajbl=[entries[17]], t_twh_code=TWH, t_organization=ORGS)
+    backfill(spark, later, store, S.LoadWindow.of("2023-07-16", "2023-07-17"), CTX)
     assert [r.org_id for r in store.read(PARTICIPANTS).collect()] == [300]
+
+
+def test_records_of_a_petition_are_linked(spark):
+    from casemesh.plans.loads import backfill_job
+
+    cells = [None] * 20
+    cells[3] = "p1"
+    sheet = [dict(file="f", sheet="s", row_num=1, cells=cells)]
+    feeds = made_up_feeds(spark, xf_sheet_rows=sheet, t_sjkj_rmtj_tjjl=[dict(AJBH="p1", TJRQ="2023-07-16", TJJL="met")])
+    rows = {(r.target_table, r.case_source): r.rows_written for r in backfill_job(spark, feeds.folder, ctx=CTX).collect()}
+    assert rows[LOGS.name, 2] == 1
+
+
+def test_full_reload(spark):
+    from casemesh.plans.loads import full_reload, load_petitions
+
+    cells = [None] * 20
+    cells[3] = "p1"
+    timeless = dict(
+        t_sjkj_rmtj_ajbl=[dict(AJBH="c1", SLRQ=None, SLDW="W"), dict(AJBH="c2", SLRQ="2023-07-16", SLDW="W")],
+        t_sjkj_rmtj_tjjl=[dict(AJBH="c1", TJRQ="soon", TJJL="met"), dict(AJBH="unknown", TJRQ="2023-07-16")],
+        v_sjxx=[dict(ID="j1", GXSJ=None), dict(ID="j2", GXSJ="20230716100000"), dict(ID="j2", GXSJ=""), dict(ID=None, GXSJ="20230716100000")],
+        v_spjg=[dict(LSH="j1", SPSJ="0", CZMC="step")],
+        v_sjgxr=[dict(ID="x", AJID="j1", GXSJ=None, MZ="01")],
+        v_zd=[dict(DM="01", LXJP="MZ")], t_twh_code=TWH, t_organization=ORGS, xf_sheet_rows=[dict(file="f", sheet="s", row_num=1, cells=cells)],
+    )
+    feeds, store = made_up_feeds(spark, **timeless), new_store(spark)
+    # an earlier load of other data, of which nothing may stay
+    old = Feeds(spark, data_dir("sf0.001"))
+    backfill(spark, old, store, S.WHOLE_SPAN, CTX)
+    load_petitions(spark, feeds, store, CTX)
+    first = sorted(map(tuple, full_reload(spark, feeds, store, CTX).collect()))
+    names = {"t_mediation_case": (4, 2), "t_mediation_case_people": (1, 0), "t_mediation_case_log": (1, 1), "t_mediation_participant": (2, 2)}
+    assert first == sorted((t, s, n) for t, both in names.items() for s, n in zip((1, 2), both))
+    cases = {(r.case_source, r.case_num or r.resource_id): r.create_time or r.update_time for r in store.read(CASES).collect()}
+    assert set(cases) == {(2, "c1"), (2, "c2"), (1, "j1"), (1, "j2"), (7, "p1")} and cases[2, "c1"] == CTX.run_ts and cases[1, "j1"] is None
+    assert [r.create_time for r in store.read(LOGS).collect()] == [None, None]
+    once = snapshot(store)
+    assert sorted(map(tuple, full_reload(spark, feeds, store, CTX).collect())) == first and snapshot(store) == once
