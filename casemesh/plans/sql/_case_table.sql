@@ -114,7 +114,6 @@ xf AS (
 ),
 cases AS (SELECT * FROM cf UNION ALL SELECT * FROM jm UNION ALL SELECT * FROM xf),
 case_versions AS (SELECT * FROM cf UNION ALL SELECT * FROM jm_all UNION ALL SELECT * FROM xf),
-cases_db AS (SELECT * FROM cf UNION ALL SELECT * FROM jm),
 cf_recs AS (
   SELECT AJBH, CASE WHEN regexp_full_match(TJRQ, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(TJRQ, '%Y-%m-%d %H:%M:%S')
        WHEN regexp_full_match(TJRQ, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(TJRQ, '%Y-%m-%d') END AS t, TJJL AS log_description
@@ -128,12 +127,12 @@ jm_steps AS (
   SELECT LSH, CZMC, CASE WHEN regexp_full_match(SPSJ, '[0-9]{14}') THEN try_strptime(CASE WHEN suffix(SPSJ, '60') THEN substr(SPSJ, 1, 12) || '59' ELSE SPSJ END, '%Y%m%d%H%M%S') END AS t
   FROM v_spjg
 ),
--- the log table a whole-span backfill leaves (children see committee and police-community cases)
+-- the log table a whole-span backfill leaves (children see the cases of all feeds)
 loaded_logs AS (
   SELECT NULL::BIGINT AS id, r.t AS create_time, r.t AS update_time, c.id AS case_id, r.log_description
-  FROM cf_recs r JOIN cases_db c ON r.AJBH = c.case_num
+  FROM cf_recs r JOIN cases c ON r.AJBH = c.case_num
   WHERE r.t IS NOT NULL
   UNION ALL
-  SELECT NULL::BIGINT, s.t, s.t, c.id, s.CZMC FROM jm_steps s JOIN cases_db c ON s.LSH = c.resource_id
+  SELECT NULL::BIGINT, s.t, s.t, c.id, s.CZMC FROM jm_steps s JOIN cases c ON s.LSH = c.resource_id
   WHERE s.t IS NOT NULL
 )

@@ -14,6 +14,7 @@ stored_jm AS (
 stored AS (
   SELECT id, case_num, resource_id FROM cf WHERE create_time < TIMESTAMP '2023-07-18 00:00:00'
   UNION ALL SELECT id, case_num, resource_id FROM stored_jm
+  UNION ALL SELECT id, case_num, resource_id FROM xf
 ),
 orgs AS (
   SELECT o.id, t.twh FROM t_twh_code t

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from casemesh.operators.skew import hot_key_join
 from casemesh.plans import cases, reports
+from casemesh.settings import LoadWindow
 from casemesh.sources.tables import Feeds
 
 from conftest import data_dir
@@ -14,7 +15,7 @@ def plan(df):
 
 
 def test_window_filter_pushed_down_and_lookup_broadcast(spark):
-    text = plan(cases.cf_cases_job(spark, data_dir("sf0.01")))
+    text = plan(cases.cf_cases_job(spark, data_dir("sf0.01"), LoadWindow.of("2022-01-01", "2023-01-01")))
     assert "PushedFilters: [IsNotNull(SLRQ), GreaterThanOrEqual(SLRQ" in text
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
     assert "CartesianProduct" not in text and "PythonUDF" not in text and "BatchEvalPython" not in text
