@@ -34,9 +34,9 @@ from casemesh.llm.store import release, saved
 
 GROUPS = 64  # coordinates of a point
 COUNTERS = 1 << 20  # size of the table of n-gram counts: 4 MB
-BLOCK = 1024  # nodes of one key compared with each other, or with as many of another block
+BLOCK = 2048  # nodes of one key compared with each other, or with as many of another block
 PIECE = 20_000  # nodes read at once, and the rest of the last key's
-PAIRS = 1 << 20  # square of the nodes that a search looks at together; at least one whole group, of up to 2 * BLOCK nodes
+PAIRS = 1 << 22  # square of the nodes that a search looks at together, in whole groups of up to BLOCK nodes and a few visitors
 BROADCAST = 1_000_000  # ids that every executor may hold, about 50 MB
 
 
@@ -185,20 +185,23 @@ def _candidates(num: int, den: int, first: int, last: int):
         i, j = (x.astype(np.int32) for x in group_pairs(points, group, num, den))
         shared = [np.minimum(points[i[k : k + 20000]], points[j[k : k + 20000]]).sum(axis=1) for k in range(0, len(i), 20000)]
         likely = (np.concatenate([np.zeros(0), *shared]) / (n[i] + n[j])).astype(np.float32)
-        # rank each node's partners at home here; classes and visitors don't change a rank
-        one, other, likely = np.concatenate([i, j]), np.concatenate([j, i]), np.concatenate([likely, likely])
-        del i, j, shared
-        at_home = home[other]
-        one, other, likely = one[at_home], other[at_home], likely[at_home]
-        partners = np.bincount(other[home[one]], minlength=len(node))
-        # the likeliest first, and so the one with most partners: near copies meet in the copy closest to all
+        both = home[i] & home[j]
+        partners = np.bincount(i[both], minlength=len(node)) + np.bincount(j[both], minlength=len(node))
         tie = np.argsort(np.argsort(node)).astype(np.int32)  # order of the nodes, in less memory
-        rank = np.minimum(_ranks(one, likely, tie[other]), _ranks(one, partners[other], tie[other]))
-        apart = root[one] != root[other]
-        now = apart & (rank >= first) & (rank < last)
-        a, b = node[one[now]], node[other[now]]
-        found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-        later = np.unique(key[one[apart & (rank >= last)]])
+        found, later = [np.zeros((2, 0), np.int64)], [np.zeros(0, np.int64)]
+        for at in range(0, len(node), 256):
+            # rank these nodes' partners at home here; classes and visitors don't change a rank
+            left, right = (x // 256 == at // 256 for x in (i, j))
+            left, right = left & home[j], right & home[i]
+            one, other = np.concatenate([i[left], j[right]]), np.concatenate([j[left], i[right]])
+            near = np.concatenate([likely[left], likely[right]])
+            # the likeliest first, and so the one with most partners: near copies meet in the copy closest to all
+            rank = np.minimum(_ranks(one, near, tie[other]), _ranks(one, partners[other], tie[other]))
+            apart = root[one] != root[other]
+            now = apart & (rank >= first) & (rank < last)
+            found.append(np.sort(np.stack([node[one[now]], node[other[now]]]), axis=0))
+            later.append(np.unique(key[one[apart & (rank >= last)]]))
+        found, later = np.unique(np.concatenate(found, axis=1), axis=1), np.unique(np.concatenate(later))
         more = np.arange(found.shape[1] + len(later)) >= found.shape[1]
         return pa.record_batch([pa.array(np.append(found[0], later)), pa.array(np.append(found[1], later)), pa.array(more)], ["a", "b", "more"])
 
@@ -353,15 +356,15 @@ def _dealt(members: DataFrame, spread: bool, block: int) -> DataFrame:
 
     At first a large key's blocks are searched by themselves.  With ``spread``,
     nodes that don't stay also visit every other block, so that every pair of
-    different classes meets.  Visitors are dealt into parts of about ``block``
-    nodes too, and each part meets the nodes at home in a group of its own.
+    different classes meets.  Visitors are dealt into parts of a quarter of
+    ``block``, and each part meets the nodes at home in a group of its own.
     """
     count = F.count(F.when(~F.col("stays"), 1)) if spread else F.lit(0)
     keys = members.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1"), count.alias("visitors")).where("r0 <> r1").select("key", "visitors")
     out = members.join(keys, "key")
     if not spread:
         return out.select("key", F.col("own").alias("block"), F.lit(0).alias("part"), "node", "root", F.lit(True).alias("home"))
-    parts = F.greatest(F.ceil(F.col("visitors") / block), F.lit(1)).cast("int")
+    parts = F.greatest(F.ceil(F.col("visitors") * 4 / block), F.lit(1)).cast("int")
     place = lambda at, part: F.struct(at.alias("block"), part.alias("part"))
     home = F.transform(F.sequence(F.lit(0), parts - 1), lambda part: place(F.col("own"), part))
     part = F.pmod(F.xxhash64("node", "key"), parts).cast("int")
