@@ -28,7 +28,7 @@ from casemesh.llm.store import saved
 
 MARK_BITS = 26  # log2 of the bits that mark frequent phrases: 8 MB
 HELD = 1 << 20  # entries of all stripes that a task holds before it hands them on
-WIDE = 100_000  # occurrences from which a prefix has its stripe cut into 256 shares by next word, merged apart
+WIDE = 2_000_000  # occurrences from which a prefix has its stripe cut into 256 shares by next word, merged apart
 
 ENDS = np.zeros(256, dtype=bool)  # bytes that end a piece
 ENDS[[*b".,;:!?\n\v\f\r"]] = True
