@@ -17,7 +17,7 @@ from casemesh.functions.ages import age_from_id
 from casemesh.functions.places import path_slot
 from casemesh.functions.times import parse_compact_minutes, parse_compact_seconds, parse_dashed_or_date, parse_date_text
 from casemesh.operators.lookups import bounded_broadcast, ethnicity_entries
-from casemesh.plans.cases import case_keys, cf_case_rows, jmlt_case_rows, petition_case_rows, petition_rows
+from casemesh.plans.cases import case_keys, case_links, cf_case_rows, jmlt_case_rows, petition_case_rows, petition_rows
 from casemesh.plans.logs import union_logs
 from casemesh.schemas import SOURCE_SCHEMAS
 from casemesh.sources import sheets
