@@ -266,6 +266,7 @@ def load_petitions(spark: SparkSession, feeds: Feeds, store: TableStore, ctx: Ru
     without a petition number cannot be keyed and are rejected, and counted."""
     from casemesh.plans.cases import petition_case_rows, rejected_petition_rows
 
+    require_valid_sources(feeds, ("xf_sheet_rows", "v_zd"))
     staged = store.stage(CASES, petition_case_rows(feeds.xf_sheet_rows, feeds.v_zd, ctx))
     rows = staged.df.count()
     rejected = rejected_petition_rows(feeds.xf_sheet_rows).count()
@@ -286,6 +287,7 @@ def load_validated_jmlt_cases(spark: SparkSession, feeds: Feeds, store: TableSto
     from casemesh.plans.reports import quarantine_reasons
     from casemesh.schemas import SOURCE_SCHEMAS
 
+    require_valid_sources(feeds, ("v_sjxx", "t_manage_jmlt_jf_code"))
     updated = parse_compact_seconds("GXSJ")
     covered = F.lit(True) if window is None else updated.isNull() | in_window(updated, window)
     checked = quarantine_reasons(feeds.v_sjxx.where(covered))
