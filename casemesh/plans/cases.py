@@ -66,18 +66,16 @@ def cf_case_rows(ajbl: DataFrame, committees: DataFrame, window: LoadWindow | No
     return with_case_meta(distinct_rows(mapped))
 
 
-def jmlt_case_rows(sjxx: DataFrame, tags: DataFrame, window: LoadWindow, ctx: RunContext) -> DataFrame:
-    """Police-community cases updated in ``window``, with load-meta columns.
+def jmlt_case_versions(sjxx: DataFrame, tags: DataFrame, window: LoadWindow | None, ctx: RunContext) -> DataFrame:
+    """Police-community case rows updated in ``window`` as mapped, repeats kept; ``sjxx`` may be a stream.
 
     ``GXSJ`` in window -> left join to the distinct dispute lookup (a code
-    with two tags gives two rows) -> mapping -> whole-row de-duplication.
-    Versions of one ``ID`` with different content stay separate rows here;
-    the upsert keeps the newest.
+    with two tags gives two rows) -> mapping.
     """
     rows = window_scan(sjxx.select(*_SJXX_USED), "GXSJ", window, "compact", parsed="_gxsj")
     joined = join_dispute_tag(rows, tags)
     site = ctx.site
-    mapped = conform(
+    return conform(
         joined,
         CASE_SCHEMA,
         {
@@ -101,7 +99,15 @@ def jmlt_case_rows(sjxx: DataFrame, tags: DataFrame, window: LoadWindow, ctx: Ru
             "resource_id": "ID",
         },
     )
-    return with_case_meta(distinct_rows(mapped))
+
+
+def jmlt_case_rows(sjxx: DataFrame, tags: DataFrame, window: LoadWindow | None, ctx: RunContext) -> DataFrame:
+    """Distinct police-community cases updated in ``window``, with load-meta columns.
+
+    Versions of one ``ID`` with different content stay separate rows here;
+    the upsert keeps the newest.
+    """
+    return with_case_meta(distinct_rows(jmlt_case_versions(sjxx, tags, window, ctx)))
 
 
 def petition_rows(sheet_rows: DataFrame) -> DataFrame:
