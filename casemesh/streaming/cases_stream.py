@@ -30,7 +30,8 @@ from casemesh.sources.tables import Feeds
 log = logging.getLogger(__name__)
 
 
-def _applied(store: TableStore, table: str, stream: str, batch_id: int) -> bool:
+def applied(store: TableStore, table: str, stream: str, batch_id: int) -> bool:
+    """Whether a commit of the table already holds this batch of the stream."""
     return any(isinstance(m, dict) and m.get("stream") == stream and m.get("batch") == batch_id for m in store.applied(table))
 
 
@@ -38,7 +39,7 @@ def upsert_case_batch(store: TableStore, ctx: RunContext, tags: DataFrame, strea
     """The ``foreachBatch`` function: map, drop rows without id or update time, upsert."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _applied(store, CASES.name, stream, batch_id):
+        if applied(store, CASES.name, stream, batch_id):
             log.info("batch %s of %s already committed; skipped", batch_id, stream)
             return
         mapped = jmlt_case_rows(batch, tags, None, ctx)
