@@ -125,11 +125,15 @@ def mix(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str =
     rows = rows.join(chosen, F.col("mix_source").eqNullSafe(F.col("g_source")) & (F.col("mix_size") == F.col("g_size")))
     whole = F.floor(F.col("g_copies") / F.col("g_n"))
     more = F.col("g_copies") - whole * F.col("g_n")
-    part = F.when(F.col("g_n") > GROUP, F.pmod("mix_order", F.ceil(F.col("g_n") / GROUP)))
-    rank = F.row_number().over(Window.partitionBy("mix_source", "mix_size", part).orderBy("mix_order", id_col))
-    # a group too large to be ranked in one task draws by hash, which comes as near
-    drawn = F.pmod(F.xxhash64("mix_order"), F.lit(1 << 30)) < more / F.col("g_n") * (1 << 30)
-    extra = F.when(F.col("g_n") > GROUP, drawn).otherwise(rank <= more)
+    rows = rows.withColumn("mix_part", F.when(F.col("g_n") > GROUP, F.pmod("mix_order", F.ceil(F.col("g_n") / GROUP))))
+    # a large group is ranked part by part, each after all documents of the parts before it
+    parts = rows.where("mix_part is not null").groupBy(F.col("mix_source").alias("p_source"), F.col("mix_size").alias("p_size"), F.col("mix_part").alias("p_part")).count()
+    before = Window.partitionBy("p_source", "p_size").orderBy("p_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("p_before", F.sum("count").over(before)).drop("count")
+    same = F.col("mix_source").eqNullSafe(F.col("p_source")) & (F.col("mix_size") == F.col("p_size")) & (F.col("mix_part") == F.col("p_part"))
+    rows = rows.join(parts, same, "left")
+    rank = F.row_number().over(Window.partitionBy("mix_source", "mix_size", "mix_part").orderBy("mix_order", id_col))
+    extra = F.coalesce(F.col("p_before"), F.lit(0)) + rank <= more
     return rows.withColumn("mix_copies", whole + extra.cast("int")).select(*docs.columns, "mix_size", "mix_source_size", "mix_target", "mix_copies")
 
 

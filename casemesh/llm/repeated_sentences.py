@@ -135,16 +135,18 @@ def remove_repeated_sentences(docs: DataFrame, run: int = RUN, run_words: int =
     Sentences end at a full stop, exclamation or question mark or a line break
     and are compared by their words, with A-Z as a-z.  A null text stays null.
     Rows that repeat both id and text are one document; a null id comes last.
+    Input columns called n_sentences or n_removed are replaced, all others stay.
     """
-    clash = {"n_sentences", "n_removed", "repeated_runs", "run_doc"} & set(docs.columns)
-    docs = docs.drop(*clash)
+    docs = docs.drop("n_sentences", "n_removed")
+    free = "_" * max(map(len, docs.columns))  # longer than any input column's name with what follows it
+    found_runs, run_doc = f"{free}runs", f"{free}doc"
     key = F.xxhash64(id_col, text_col)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), key.alias("doc"))
     kind = texts.schema["id"].dataType.simpleString()
     runs = texts.mapInArrow(_runs(run, run_words), f"id {kind}, doc long, at long, size long, run long")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "doc", "at")
     firsts = runs.groupBy("run").agg(F.min(place).alias("f"), F.max(place).alias("l")).where("f <> l").select("run", F.col("f.doc").alias("f_doc"), F.col("f.at").alias("f_at"))
-    again = runs.join(firsts, "run").where("doc <> f_doc or at <> f_at").groupBy("doc").agg(F.collect_set(F.struct("at", "size")).alias("repeated_runs"))
-    found = docs.withColumn("run_doc", key).join(again.withColumnRenamed("doc", "run_doc"), "run_doc", "left").select(*docs.columns, "repeated_runs")
+    again = runs.join(firsts, "run").where("doc <> f_doc or at <> f_at").groupBy("doc").agg(F.collect_set(F.struct("at", "size")).alias(found_runs))
+    found = docs.withColumn(run_doc, key).join(again.withColumnRenamed("doc", run_doc), run_doc, "left").select(*docs.columns, found_runs)
     schema = docs.select("*", F.lit(0).cast("long").alias("n_sentences"), F.lit(0).cast("long").alias("n_removed")).schema
     return found.mapInArrow(_cut(docs.columns.index(text_col)), schema)

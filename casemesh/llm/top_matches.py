@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 4096  # candidates, and queries, scored together
-LARGEST = 1 << 26  # weights are held within this, so that no score overflows
 
 
 def _pack(batches):
@@ -30,7 +29,15 @@ def _pack(batches):
             row = np.repeat(np.arange(len(size)), size)
             weights[row, np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)] = vectors.flatten().to_numpy(zero_copy_only=False)
             ids = part.column(0).to_numpy().astype(np.int64)
-            yield pa.record_batch([pa.array([ids.tobytes()]), pa.array([np.ascontiguousarray(weights.T, np.int32).tobytes()]), pa.array([width], pa.int32())], ["ids", "weights", "width"])
+            yield pa.record_batch([pa.array([ids.tobytes()]), pa.array([np.ascontiguousarray(weights.T).tobytes()]), pa.array([width], pa.int32())], ["ids", "weights", "width"])
+
+
+def _check_range(queries: np.ndarray, candidates: np.ndarray) -> None:
+    """Refuse weights whose scores might not fit into 64 bits."""
+    terms = min(len(queries), len(candidates))
+    largest = [np.abs(side[:terms].astype(float)).max(axis=1, initial=0) for side in (queries, candidates)]
+    if largest[0] @ largest[1] >= 2.0**62:
+        raise OverflowError("components are too large for exact scores; use a smaller scale")
 
 
 def scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -60,8 +67,9 @@ def _search(k: int):
         for batch in batches:
             for q_ids, q_weights, q_width, c_ids, c_weights, c_width in zip(*batch.columns):
                 q_ids, c_ids = (np.frombuffer(x.as_buffer(), np.int64) for x in (q_ids, c_ids))
-                queries = np.frombuffer(q_weights.as_buffer(), np.int32).astype(np.int64).reshape(q_width.as_py(), len(q_ids))
-                candidates = np.frombuffer(c_weights.as_buffer(), np.int32).astype(np.int64).reshape(c_width.as_py(), len(c_ids))
+                queries = np.frombuffer(q_weights.as_buffer(), np.int64).reshape(q_width.as_py(), len(q_ids))
+                candidates = np.frombuffer(c_weights.as_buffer(), np.int64).reshape(c_width.as_py(), len(c_ids))
+                _check_range(queries, candidates)
                 for at in range(0, len(q_ids), 256):
                     found = []
                     for q, row in zip(q_ids[at : at + 256], scores(queries[:, at : at + 256], candidates)):
@@ -78,12 +86,13 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
 
     Components are turned into floor(scale * x).  Vectors that are null or hold
     a null, infinite or not-a-number component take no part, nor do null ids.
-    A shorter vector counts as filled up with zeros.  Ties go to the smaller
+    A shorter vector counts as filled up with zeros.  Components so
+    large that a score might pass 64 bits fail the job.  Ties go to the smaller
     id.  Returns query_id, rank (from 1), vec_id and score; rows that repeat an
     id are candidates each, but never for their own id.
     """
     usable = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    weight = lambda x: F.greatest(F.least(F.floor(x.cast("double") * scale), F.lit(LARGEST)), F.lit(-LARGEST)).cast("int")
+    weight = lambda x: F.floor(x.cast("double") * scale).cast("long")
     rows = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & usable)
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.transform(vector_col, weight).alias("vector"), is_query.alias("query"))
     packed = "ids binary, weights binary, width int"

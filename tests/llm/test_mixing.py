@@ -46,7 +46,7 @@ def test_totals_meet_targets(spark, group, monkeypatch):
     expected = targets(sizes)
     for s, (source_size, target) in want.items():
         assert source_size == sizes[s] and target == pytest.approx(expected[s])
-        assert abs(taken[s] - target) <= (max(20, 0.01 * target) if group > 5 else max(900, 0.15 * target))
+        assert abs(taken[s] - target) <= max(20, 0.01 * target)
     assert found == sorted(map(tuple, mixing.mixed_sizes(docs.repartition(3)).collect()), key=str)
 
 

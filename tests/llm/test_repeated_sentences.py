@@ -22,9 +22,10 @@ def test_equals_brute_force(spark):
             if seen.setdefault(sum(s[i:j], ()), (k, i)) != (k, i):
                 gone |= set(range(i, j))
         want.append((k, [x for i, x in enumerate(s) if i not in gone], len(s), len(gone)))
-    docs = spark.createDataFrame([(k, t, "z") for k, t in enumerate(texts)], "doc_id long, text string, run_doc2 string").repartition(3)
+    docs = spark.createDataFrame([(k, t, "z", k) for k, t in enumerate(texts)], "doc_id long, text string, run_doc string, repeated_runs long").repartition(3)
     got = sorted(remove_repeated_sentences(docs).collect())
     assert [(r["doc_id"], split(r["text"]), r["n_sentences"], r["n_removed"]) for r in got] == want
+    assert all(r["run_doc"] == "z" and r["repeated_runs"] == r["doc_id"] for r in got)
     assert got[41]["text"] is None and remove_repeated_sentences(docs.limit(0)).count() == 0
 
 

@@ -31,3 +31,11 @@ def test_few_rows(spark):
     frame = spark.createDataFrame([(0, [1.0]), (3, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in top_matches(frame, F.col("vec_id") % 50 == 0).collect()] == [(0, 1, 3, 131072)]
     assert top_matches(frame.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_large_components(spark):
+    frame = spark.createDataFrame([(0, [3e5, -4e6]), (1, [2e6, 1.0]), (2, [7e5, -9e5])], "vec_id long, embedding array<double>")
+    want = [(0, 1, 2, 256**2 * (3 * 7 * 10**10 + 4 * 9 * 10**11)), (0, 2, 1, 256**2 * (6 * 10**11 - 4 * 10**6))]
+    assert [tuple(r) for r in top_matches(frame, F.col("vec_id") == 0).orderBy("rank").collect()] == want
+    with pytest.raises(Exception, match="too large for exact scores"):
+        top_matches(frame.select("vec_id", F.transform("embedding", lambda x: x * 1e9).alias("embedding")), F.col("vec_id") == 0).collect()
