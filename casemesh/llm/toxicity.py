@@ -1,10 +1,12 @@
 """Toxicity scores from subword-bag embeddings and a linear softmax, trained here in numpy.
 
 A word is the bag of its character n-grams, so an unseen misspelling shares
-most of its vectors with the word it imitates.  The vectors of a few
-consecutive words are averaged and classified; a document scores as its most
-toxic stretch, however long the rest of it is.  As the classifier is linear,
-scoring needs one number per n-gram bucket, which every task holds.
+most of its vectors with the word it imitates.  Neighbouring words also have a
+vector as a pair, which tells a toxic phrase from its harmless words.  The
+vectors of a few consecutive words and their pairs are averaged and
+classified; a document scores as its most toxic stretch, however long the rest
+of it is.  As the classifier is linear, scoring needs one number per bucket of
+n-grams or pairs, which every task holds.
 """
 
 from __future__ import annotations
@@ -18,9 +20,12 @@ from pyspark.sql import functions as F
 
 from casemesh.llm import textbytes as tb
 
-BUCKETS = 1 << 18
+SUBWORDS = 1 << 18  # buckets of character n-grams
+PAIRS = 1 << 18  # buckets of neighbouring words, after those
+BUCKETS = SUBWORDS + PAIRS
 WIDTH = 16  # length of a subword vector
-STRETCH = 1  # consecutive words averaged into one bag
+STRETCH = 2  # consecutive words averaged into one bag at most, with the pairs between them
+RARE = 60  # documents of each class that a pair is taken to have been in before any was seen
 SAMPLE = 3000  # labelled documents to train on at most, half of them toxic
 SAMPLE_BYTES = 20_000  # longer texts are not used for training
 STEPS = 15
@@ -48,45 +53,78 @@ def subwords(part: tb.Slice, found: tb.Words) -> tuple[np.ndarray, np.ndarray, n
     starts, ends = np.concatenate(starts), np.concatenate(ends)
     order = np.argsort(starts, kind="stable")
     starts, ends = starts[order], ends[order]
-    buckets = (tb.span_hashes(data, starts, ends, tb.FOLDED_VALUES) % np.uint64(BUCKETS)).astype(np.int64)
+    buckets = (tb.span_hashes(data, starts, ends, tb.FOLDED_VALUES) % np.uint64(SUBWORDS)).astype(np.int64)
     return buckets, np.searchsorted(starts, begin), word
 
 
+class Units(NamedTuple):
+    """The words of a slice of texts with the pair of neighbours between every two, in order."""
+
+    buckets: np.ndarray  # of all distinct words, then of all pairs
+    begin: np.ndarray  # where the buckets of each word or pair begin
+    count: np.ndarray  # how many it has
+    at: np.ndarray  # the word or pair at each place
+    first: np.ndarray  # the place at which each text begins, and the end
+
+
+def units(part: tb.Slice) -> Units:
+    found = tb.words(part, tb.ALPHANUMERIC)
+    texts = np.diff(found.first)
+    first = np.concatenate([[0], np.cumsum(np.maximum(2 * texts - 1, 0))])
+    if not len(found.hash):
+        return Units(*(np.zeros(0, np.int64) for _ in range(4)), first)
+    buckets, begin, word = subwords(part, found)
+    inner = np.ones(len(word), bool)
+    inner[found.first[1:][texts > 0] - 1] = False  # a text's last word has no next one
+    left = np.flatnonzero(inner)
+    pairs = tb.runs(found.hash, 2)[left] % np.uint64(PAIRS)
+    place = np.arange(len(word)) + np.cumsum(inner) - inner
+    at = np.empty(len(word) + len(left), np.int64)
+    at[place] = word
+    at[place[left] + 1] = len(begin) + np.arange(len(left))
+    begin = np.concatenate([begin, len(buckets) + np.arange(len(left))])
+    buckets = np.concatenate([buckets, SUBWORDS + pairs.astype(np.int64)])
+    return Units(buckets, begin, np.diff(np.append(begin, len(buckets))), at, first)
+
+
 class Model(NamedTuple):
     weights: np.ndarray  # what each subword adds to the logit, float32
     bias: float
 
     def logits(self, part: tb.Slice) -> np.ndarray:
         """The logit of each text's most toxic stretch; of a text without words, the bias and less."""
-        found = tb.words(part, tb.ALPHANUMERIC)
-        if not len(found.hash):
+        found = units(part)
+        if not len(found.at):
             return np.full(len(part.offsets) - 1, min(self.bias, 0.0) - 5)
-        buckets, first, word = subwords(part, found)
-        each = np.add.reduceat(self.weights[buckets].astype(np.float64), first) / np.diff(np.append(first, len(buckets)))
-        _, best = _stretches(each[word], found.first)
+        each = np.add.reduceat(self.weights[found.buckets].astype(np.float64), found.begin) / found.count
+        *_, best = _stretches(each[found.at], found.first)
         return np.where(np.isneginf(best), min(self.bias, 0.0) - 5, best + self.bias)
 
 
-def _stretches(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Begin and mean of the stretch with the largest mean in each text; minus infinity without words."""
+def _stretches(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, length and value of each text's most toxic stretch of one to STRETCH words; minus infinity without words.
+
+    A stretch is worth the mean of its words and pairs times the root of their
+    number: several that point the same way weigh more than one of them.
+    """
     texts = len(first) - 1
-    place = np.zeros(texts, np.int64)
-    best = np.full(texts, -np.inf)
-    if not len(values):
-        return place, best
+    place, size, best = np.zeros(texts, np.int64), np.zeros(texts, np.int64), np.full(texts, -np.inf)
+    filled = np.flatnonzero(np.diff(first))
+    if not len(filled):
+        return place, size, best
     owner = np.repeat(np.arange(texts), np.diff(first))
+    left = first[owner + 1] - np.arange(len(values))
     total = np.concatenate([[0.0], np.cumsum(values)])
-    begin = np.arange(len(values))
-    end = np.minimum(begin + STRETCH, first[owner + 1])
-    mean = (total[end] - total[begin]) / (end - begin)
-    full = (end - begin == STRETCH) | (begin == first[owner])  # a shorter text is one stretch
-    mean = np.where(full, mean, -np.inf)
-    filled = np.flatnonzero(np.diff(first))
-    best[filled] = np.maximum.reduceat(mean, first[filled])
-    at = np.flatnonzero(mean == best[owner])
-    owners, one = np.unique(owner[at], return_index=True)
-    place[owners] = at[one]
-    return place, best
+    for length in range(1, 2 * STRETCH, 2):
+        worth = np.full(len(values), -np.inf)
+        inside = np.flatnonzero(left >= length)
+        worth[inside] = (total[inside + length] - total[inside]) / np.sqrt(length)
+        top = np.full(texts, -np.inf)
+        top[filled] = np.maximum.reduceat(worth, first[filled])
+        at = np.flatnonzero((worth == top[owner]) & (top > best)[owner])
+        owners, one = np.unique(owner[at], return_index=True)
+        place[owners], size[owners], best[owners] = at[one], length, top[owners]
+    return place, size, best
 
 
 def train(texts: list[str], labels: np.ndarray, rate: float | None = None) -> Model:
@@ -103,30 +141,28 @@ def train(texts: list[str], labels: np.ndarray, rate: float | None = None) -> Mo
     if not len(labels) or labels.min() == labels.max():
         return Model(np.zeros(BUCKETS, np.float32), float(np.log(rate / (1 - rate))))
     (part,) = tb.slices(pa.array(texts, pa.string()), limit=1 << 40)
-    found = tb.words(part, tb.ALPHANUMERIC)
-    buckets, begin, word = subwords(part, found)
-    count = np.diff(np.append(begin, len(buckets)))
-    toxic, clean = _documents_with(buckets, begin, count, word, found.first, labels)
-    odds = np.log((toxic + 1) / (clean * labels.sum() / (1 - labels).sum() + 1))
+    buckets, begin, count, word, first = units(part)
+    toxic, clean = _documents_with(buckets, begin, count, word, first, labels)
+    prior = np.where(np.arange(BUCKETS) < SUBWORDS, 1, RARE)
+    odds = np.log((toxic + prior) / (clean * labels.sum() / (1 - labels).sum() + prior))
 
     rng = np.random.default_rng(1)
     softmax = rng.normal(0, 1, WIDTH)  # toxic minus clean
     softmax /= np.linalg.norm(softmax)
     vectors = np.outer(odds, softmax) + rng.normal(0, 0.01, (BUCKETS, WIDTH))
     weight = np.where(labels == 1, rate / labels.sum(), (1 - rate) / (1 - labels).sum())
-    size = np.minimum(STRETCH, np.diff(found.first))
     scale, bias = 1.0, 0.0
     for step in range(STEPS + 1):
         values = (np.add.reduceat((vectors @ softmax)[buckets], begin) / count)[word]
-        start, best = _stretches(values, found.first)
+        start, size, best = _stretches(values, first)
         best = np.where(size > 0, best, 0)
         scale, bias = _calibrate(best, labels, weight, scale, bias)
         if step == STEPS:
             break
         error = (_probability(scale * best + bias) - labels) * weight
         push = np.zeros(len(values) + 1)
-        np.add.at(push, start, error / np.maximum(size, 1))
-        np.add.at(push, start + size, -error / np.maximum(size, 1))
+        np.add.at(push, start, error / np.sqrt(np.maximum(size, 1)))
+        np.add.at(push, start + size, -error / np.sqrt(np.maximum(size, 1)))
         by_word = np.bincount(word, np.cumsum(push)[:-1], minlength=len(begin)) / count
         slope = np.bincount(buckets, np.repeat(by_word, count), minlength=BUCKETS)
         turn = slope @ vectors

@@ -42,3 +42,17 @@ def test_without_labels(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert score(docs, fit(docs, none)).where(F.col("score") < 0.3).count() == 2
     assert score(docs.limit(0), fit(docs, none)).count() == 0
+
+
+def test_phrases_of_harmless_words(spark):
+    rng = random.Random(4)
+    rows = []
+    for k in range(900):  # invented texts: "river stone" is toxic as a phrase only
+        words = [w for r in made_up(1, seed=k) for w in r[1].split() if w[0] not in "gGs"] + ["ba"] * 6
+        at, toxic = rng.randrange(len(words) - 5), int(rng.random() < 0.3)
+        words[at : at + 5] = ["river", "stone", "mi", "lo", "ku"] if toxic else ["river", "mi", "lo", "ku", "stone"]
+        rows.append((k, " ".join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = score(docs, fit(docs, docs.where(~held_out()))).where(held_out()).collect()
+    toxic, clean = ([r["score"] for r in found if r["toxic"] == k] for k in (1, 0))
+    assert min(toxic) > max(clean)
