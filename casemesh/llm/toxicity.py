@@ -24,6 +24,7 @@ SUBWORDS = 1 << 18  # buckets of character n-grams
 PAIRS = 1 << 18  # buckets of neighbouring words, after those
 BUCKETS = SUBWORDS + PAIRS
 WIDTH = 16  # length of a subword vector
+WORDS = 1 << 14  # distinct words spelled out at once
 STRETCH = 2  # consecutive words averaged into one bag at most, with the pairs between them
 RARE = 60  # documents of each class that a pair is taken to have been in before any was seen
 SAMPLE = 3000  # labelled documents to train on at most, half of them toxic
@@ -37,12 +38,19 @@ TOXIC = 0.3  # a score from here on marks a document as toxic
 def subwords(part: tb.Slice, found: tb.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of the subwords of each distinct word, where each word's begin, and the word at each place."""
     _, one, word = np.unique(found.hash, return_index=True, return_inverse=True)
-    size = found.end[one] - found.start[one] + 2
+    buckets, count = zip(*(_spelled(part, found.start[one[k : k + WORDS]], found.end[one[k : k + WORDS]]) for k in range(0, len(one), WORDS)))
+    count = np.concatenate(count)
+    return np.concatenate(buckets), np.cumsum(count) - count, word
+
+
+def _spelled(part: tb.Slice, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the subwords of the given words, one word after another, and how many each has."""
+    size = end - start + 2
     begin = np.cumsum(size) - size
     data = np.full(int(size.sum()), ord("<"), np.uint8)  # <word>
     inner = np.arange(len(data)) - np.repeat(begin, size)
     letter = (inner > 0) & (inner < np.repeat(size, size) - 1)
-    data[letter] = part.data[(np.repeat(found.start[one], size) + inner - 1)[letter]]
+    data[letter] = part.data[(np.repeat(start, size) + inner - 1)[letter]]
     data[begin + size - 1] = ord(">")
     left = np.repeat(begin + size, size) - np.arange(len(data))
     starts, ends = [begin], [begin + size]  # the whole word, and its n-grams of 3 to 6 bytes
@@ -53,8 +61,8 @@ def subwords(part: tb.Slice, found: tb.Words) -> tuple[np.ndarray, np.ndarray, n
     starts, ends = np.concatenate(starts), np.concatenate(ends)
     order = np.argsort(starts, kind="stable")
     starts, ends = starts[order], ends[order]
-    buckets = (tb.span_hashes(data, starts, ends, tb.FOLDED_VALUES) % np.uint64(SUBWORDS)).astype(np.int64)
-    return buckets, np.searchsorted(starts, begin), word
+    buckets = (tb.span_hashes(data, starts, ends, tb.FOLDED_VALUES) % np.uint64(SUBWORDS)).astype(np.int32)
+    return buckets, np.diff(np.append(np.searchsorted(starts, begin), len(starts)))
 
 
 class Units(NamedTuple):
@@ -83,7 +91,7 @@ def units(part: tb.Slice) -> Units:
     at[place] = word
     at[place[left] + 1] = len(begin) + np.arange(len(left))
     begin = np.concatenate([begin, len(buckets) + np.arange(len(left))])
-    buckets = np.concatenate([buckets, SUBWORDS + pairs.astype(np.int64)])
+    buckets = np.concatenate([buckets, SUBWORDS + pairs.astype(np.int32)])
     return Units(buckets, begin, np.diff(np.append(begin, len(buckets))), at, first)
 
 
@@ -112,13 +120,16 @@ def _stretches(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
     filled = np.flatnonzero(np.diff(first))
     if not len(filled):
         return place, size, best
-    owner = np.repeat(np.arange(texts), np.diff(first))
-    left = first[owner + 1] - np.arange(len(values))
+    owner = np.repeat(np.arange(texts, dtype=np.int32), np.diff(first))
+    left = np.repeat(first[1:], np.diff(first))
+    left -= np.arange(len(values))
     total = np.concatenate([[0.0], np.cumsum(values)])
     for length in range(1, 2 * STRETCH, 2):
         worth = np.full(len(values), -np.inf)
-        inside = np.flatnonzero(left >= length)
-        worth[inside] = (total[inside + length] - total[inside]) / np.sqrt(length)
+        begins = max(0, len(values) - length + 1)
+        np.subtract(total[length:], total[:begins], out=worth[:begins])
+        worth /= np.sqrt(length)
+        worth[left < length] = -np.inf  # it would run on into the next text
         top = np.full(texts, -np.inf)
         top[filled] = np.maximum.reduceat(worth, first[filled])
         at = np.flatnonzero((worth == top[owner]) & (top > best)[owner])
@@ -147,13 +158,15 @@ def train(texts: list[str], labels: np.ndarray, rate: float | None = None) -> Mo
     odds = np.log((toxic + prior) / (clean * labels.sum() / (1 - labels).sum() + prior))
 
     rng = np.random.default_rng(1)
-    softmax = rng.normal(0, 1, WIDTH)  # toxic minus clean
+    softmax = rng.standard_normal(WIDTH, np.float32)  # toxic minus clean
     softmax /= np.linalg.norm(softmax)
-    vectors = np.outer(odds, softmax) + rng.normal(0, 0.01, (BUCKETS, WIDTH))
+    vectors = rng.standard_normal((BUCKETS, WIDTH), np.float32)
+    vectors *= np.float32(0.01)
+    vectors += np.outer(odds.astype(np.float32), softmax)
     weight = np.where(labels == 1, rate / labels.sum(), (1 - rate) / (1 - labels).sum())
     scale, bias = 1.0, 0.0
     for step in range(STEPS + 1):
-        values = (np.add.reduceat((vectors @ softmax)[buckets], begin) / count)[word]
+        values = (np.add.reduceat((vectors @ softmax).astype(np.float64)[buckets], begin) / count)[word]
         start, size, best = _stretches(values, first)
         best = np.where(size > 0, best, 0)
         scale, bias = _calibrate(best, labels, weight, scale, bias)
@@ -164,10 +177,10 @@ def train(texts: list[str], labels: np.ndarray, rate: float | None = None) -> Mo
         np.add.at(push, start, error / np.sqrt(np.maximum(size, 1)))
         np.add.at(push, start + size, -error / np.sqrt(np.maximum(size, 1)))
         by_word = np.bincount(word, np.cumsum(push)[:-1], minlength=len(begin)) / count
-        slope = np.bincount(buckets, np.repeat(by_word, count), minlength=BUCKETS)
+        slope = np.bincount(buckets, np.repeat(by_word, count), minlength=BUCKETS).astype(np.float32)
         turn = slope @ vectors
-        vectors -= np.outer(PACE * slope / (1e-12 + np.abs(slope).max()), softmax)
-        softmax -= 0.1 * PACE * turn / (1e-12 + np.abs(turn).max())
+        vectors -= np.outer(np.float32(PACE) * slope / (np.float32(1e-12) + np.abs(slope).max()), softmax)
+        softmax -= np.float32(0.1 * PACE) * turn / (np.float32(1e-12) + np.abs(turn).max())
     return Model((scale * (vectors @ softmax)).astype(np.float32), float(bias))
 
 
