@@ -8,7 +8,7 @@ of all rows is spread over many tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemesh import settings as S
@@ -340,29 +340,41 @@ def _dated_names(cases: DataFrame, case: str, time, people: DataFrame, of: str,
     return names.join(days.where("day IS NOT NULL"), "case")
 
 
-def same_dispute_candidates(ajbl: DataFrame, ajdsr: DataFrame, sjxx: DataFrame, sjgxr: DataFrame, max_days: int = 365) -> DataFrame:
-    """Committee and police-community cases that share two party names or more within ``max_days``.
+def _name_pairs(names: DataFrame) -> DataFrame:
+    """Every two names of each case, in order of spelling: columns case, day, first, second."""
+    listed = names.groupBy("case", "day").agg(F.array_sort(F.collect_list("name")).alias("names"))
+    later = lambda k: F.slice("names", k + 2, F.size("names"))
+    pairs = F.flatten(F.transform("names", lambda a, k: F.transform(later(k), lambda b: F.struct(a.alias("first"), b.alias("second")))))
+    return listed.select("case", "day", F.inline(pairs))
 
-    Two cases with two names in common share one that is not the commonest name
-    of either.  Candidates therefore meet on the other names, within
-    neighbouring spans of days, so very common names pair few cases.
-    """
-    ours = _dated_names(ajbl, "AJBH", parse_dashed_or_date("SLRQ"), ajdsr, "AJBH", "XMMC")
-    theirs = _dated_names(sjxx, "ID", parse_compact_seconds("CJSJ"), sjgxr, "AJID", "GXRXM")
-    counts = ours.select("name").unionByName(theirs.select("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
 
-    def keys(names: DataFrame) -> DataFrame:
-        commonest = names.join(counts, "name").groupBy("case").agg(F.max(F.struct("n", "name")).alias("top"))
-        rarer = names.join(commonest, "case").where("name <> top.name")
-        return rarer.select("case", "name", "day", F.floor(F.unix_date("day") / (max_days + 1)).alias("span"))
+def same_dispute_candidates(
+    ajbl: DataFrame, ajdsr: DataFrame, sjxx: DataFrame, sjgxr: DataFrame, max_days: int = 365, many_names: int = 32
+) -> DataFrame:
+    """Committee and police-community cases that share two party names or more within ``max_days``.
 
-    near = keys(theirs).select(F.col("case").alias("ID"), "name", F.col("day").alias("other"), F.explode(F.expr("array(span - 1, span, span + 1)")).alias("span"))
+    Cases meet on pairs of names: single names are so common that nearly all
+    pairs of cases with one in common share no other.  A case with over
+    ``many_names`` names has too many pairs and meets the others on each name.
+    """
+    in_case = Window.partitionBy("case")
+    ours = _dated_names(ajbl, "AJBH", parse_dashed_or_date("SLRQ"), ajdsr, "AJBH", "XMMC").withColumn("n", F.count("name").over(in_case))
+    theirs = _dated_names(sjxx, "ID", parse_compact_seconds("CJSJ"), sjgxr, "AJID", "GXRXM").withColumn("n", F.count("name").over(in_case))
+    few, many = F.col("n") <= many_names, F.col("n") > many_names
     apart = F.abs(F.date_diff("day", "other"))
-    pairs = keys(ours).withColumnRenamed("case", "AJBH").join(near, ["name", "span"]).where(apart <= max_days)
-    pairs = pairs.select("AJBH", "ID", apart.alias("days_apart")).distinct()
-    both = pairs.join(ours.select(F.col("case").alias("AJBH"), "name"), "AJBH").join(theirs.select(F.col("case").alias("ID"), "name"), ["ID", "name"])
-    shared = both.groupBy("AJBH", "ID", "days_apart").agg(F.count(F.lit(1)).alias("shared_names")).where("shared_names >= 2")
-    return shared.select("AJBH", "ID", "shared_names", "days_apart")
+
+    def common(left: DataFrame, right: DataFrame, on: list) -> DataFrame:
+        """How many of the columns ``on`` the cases of both feeds have in common."""
+        left, right = left.select(F.col("case").alias("AJBH"), "day", *on), right.select(F.col("case").alias("ID"), F.col("day").alias("other"), *on)
+        near = left.join(right, on).where(apart <= max_days)
+        return near.groupBy("AJBH", "ID", apart.alias("days_apart")).agg(F.count(F.lit(1)).alias("shared"))
+
+    # n names in common make n * (n - 1) / 2 pairs in common
+    n = F.round((1 + F.sqrt(8 * F.col("shared") + 1)) / 2).cast("long")
+    found = common(_name_pairs(ours.where(few)), _name_pairs(theirs.where(few)), ["first", "second"]).withColumn("shared", n)
+    for left, right in ((ours, theirs.where(many)), (ours.where(many), theirs.where(few))):
+        found = found.unionByName(common(left, right, ["name"]).where("shared >= 2"))
+    return found.select("AJBH", "ID", F.col("shared").alias("shared_names"), "days_apart")
 
 
 def same_dispute_candidates_job(spark: SparkSession, folder: str, max_days: int = 365) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reports on made-up rows where every kind of link and miss occurs."""
 
+import random
+import re
 from types import SimpleNamespace
 
 from casemesh.plans.reports import cross_feed_links, same_dispute_candidates, unlinked_children_report
@@ -68,3 +70,23 @@ def test_same_dispute_needs_two_names_and_near_days(spark):
         ajbl, spark.createDataFrame(names, "AJBH string, XMMC string"), sjxx, spark.createDataFrame(others, "AJID string, GXRXM string")
     )
     assert sorted(map(tuple, got.collect())) == [("c1", "p1", 2, 365), ("c1", "p3", 3, 10)]
+
+
+def test_same_dispute_with_many_names_equals_counting_names(spark):
+    # made-up cases: every name is common, few cases share two
+    rng = random.Random(4)
+    ours = {f"c{k}": set(rng.choices(range(30), k=rng.choice([1, 2, 3, 12]))) for k in range(60)}
+    theirs = {f"p{k}": set(rng.choices(range(30), k=rng.choice([1, 2, 3, 12]))) for k in range(60)}
+    want = sorted((a, b, len(x & y), 3) for a, x in ours.items() for b, y in theirs.items() if len(x & y) >= 2)
+    tables = [
+        spark.createDataFrame([(c, "2022-01-10") for c in ours], "AJBH string, SLRQ string"),
+        spark.createDataFrame([(c, f"n{n}") for c, names in ours.items() for n in names], "AJBH string, XMMC string"),
+        spark.createDataFrame([(p, "20220113120000") for p in theirs], "ID string, CJSJ string"),
+        spark.createDataFrame([(p, f"n{n}") for p, names in theirs.items() for n in names], "AJID string, GXRXM string"),
+    ]
+    for many in (4, 32):
+        got = same_dispute_candidates(*tables, many_names=many)
+        assert sorted(map(tuple, got.collect())) == want
+    # single common names bring no cases together unless one has many names
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, .*first#\d+ = first#\d+.*second#\d+ = second#\d+", plan)
