@@ -1,7 +1,10 @@
 """Physical plans and the skew paths that only large inputs take."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from casemesh.functions import ages, times
 from casemesh.operators.skew import hot_key_join
 from casemesh.plans import cases, reports
 from casemesh.settings import LoadWindow
@@ -43,3 +46,12 @@ def test_approx_distinct_within_five_percent(spark):
     }
     assert est.keys() == exact.keys()
     assert all(abs(est[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
+
+
+def test_time_and_age_rules_use_their_text_a_few_times(spark):
+    # every use is evaluated again for each row
+    df = spark.createDataFrame([("110101199007180011",)], "spelled string")
+    uses = lambda rule: df.select(rule)._jdf.queryExecution().analyzed().toString().split("\n")[0].count("spelled#")
+    assert uses(ages.age_from_id("spelled", dt.date(2023, 8, 1))) <= 40
+    assert uses(times.parse_compact_seconds("spelled")) <= 9
+    assert uses(times.parse_dashed_or_date("spelled")) == 2
