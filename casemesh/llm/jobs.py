@@ -39,7 +39,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in the documents, by family."""
     docs = _table(spark, folder, "documents")
-    return licenses.licence_notices(docs, licenses.fit(spark, docs))
+    possible = licenses.possible_notices(docs)
+    return licenses.licence_notices(docs, licenses.fit(spark, docs, possible), possible)
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:

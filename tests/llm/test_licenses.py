@@ -2,7 +2,7 @@
 
 import random
 
-from casemesh.llm.licenses import fit, licence_notices
+from casemesh.llm.licenses import _reached, fit, licence_notices, possible_notices
 
 
 def test_families_and_ordinary_text(spark):
@@ -37,3 +37,17 @@ def test_wrapped_notices_in_the_sample(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {(r["doc_id"], r["paragraph"], r["family"]) for r in licence_notices(docs, fit(spark, docs)).collect()}
     assert found == {(k, 1, "MIT") for k in range(0, 120, 4)} | {(200, 0, "MIT")}
+
+
+def test_every_paragraph_counts_in_training(spark):
+    """Ordinary lines in the words of a template, a few among many other documents, are all seen."""
+    alike = "The file may use a copy of this License you not obtain".replace("License", "one")  # made up from words of the Apache notice
+    rows = [(k, "river stone walks to the old mill") for k in range(12_000)] + [(20_000 + k, f"{alike} {k}") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in possible_notices(docs).collect()} == {20_000 + k for k in range(40)}
+    assert licence_notices(docs, fit(spark, docs)).count() == 0
+
+
+def test_threshold_from_all_rows(spark):
+    held = spark.range(100_000).selectExpr("if(id < 99900, 0.25, 0.875) AS probability")
+    assert _reached(held) == 0.25 and _reached(held.where("probability > 0.5")) == 0.875 and _reached(held.limit(0)) == 0
