@@ -7,6 +7,8 @@ Phrases grow by one word per round:
    only looks at places where both the prefix and the phrase without its first
    word are frequent.  A bitmap of fixed size tells; it may keep a rare phrase
    but never loses a frequent one, so counts are exact at any size.
+   A row holds all of a task's stripes whose prefixes lie in one part of the
+   numbers, so rows follow the texts read, not the prefixes that are frequent.
 2. Stripes of one prefix are merged elementwise.  A merged stripe gives the
    frequent extensions, and its largest entry whether an extension always
    comes along with the prefix.
@@ -29,6 +31,8 @@ from casemesh.llm.store import saved
 MARK_BITS = 26  # log2 of the bits that mark frequent phrases: 8 MB
 HELD = 1 << 20  # entries of all stripes that a task holds before it hands them on
 WIDE = 2_000_000  # occurrences from which a prefix has its stripe cut into 256 shares by next word, merged apart
+PART_WORDS = 1 << 18  # words of text for each part of the prefix numbers, whose stripes are merged at once
+LEAST_PARTS = 1 << 10
 
 ENDS = np.zeros(256, dtype=bool)  # bytes that end a piece
 ENDS[[*b".,;:!?\n\v\f\r"]] = True
@@ -97,8 +101,13 @@ def _marked(marks: np.ndarray, phrases: np.ndarray) -> np.ndarray:
     return (marks[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _stripes(length: int, marks, wide):
-    """Stripes of the prefixes of phrases of ``length`` words; ``inner`` is the prefix without its first word."""
+STRIPES = ["part", "prefixes", "inners", "sizes", "words", "counts"]  # one row holds many stripes, with how many words each has
+
+
+def _stripes(length: int, marks, wide, parts: int):
+    """Stripes of the prefixes of phrases of ``length`` words; ``inner`` is the prefix without its first word.
+
+    ``parts``, a power of two, tells into how many parts the numbers of prefixes are cut."""
 
     def found(batch):
         for _, _, words, piece, _ in _tokens(batch):
@@ -113,14 +122,17 @@ def _stripes(length: int, marks, wide):
 
     def stripes(entries):
         _, prefix, inner, last, n = entries
-        share = np.where(_marked(wide.value, prefix), last >> np.uint64(56), np.uint64(0))
-        order = np.lexsort((share, prefix))
-        prefix, inner, last, n, share = (c[order] for c in (prefix, inner, last, n, share))
-        new = np.flatnonzero(np.concatenate([[True], (prefix[1:] != prefix[:-1]) | (share[1:] != share[:-1])])[: len(prefix)])
-        offsets = pa.array(np.append(new, len(prefix)), pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in (last.view(np.int64), n)]
-        heads = [pa.array(c[new].view(np.int64)) for c in (prefix, inner)]
-        return pa.record_batch([*heads, pa.array(share[new].astype(np.int32)), *lists], ["prefix", "inner", "share", "words", "counts"])
+        # shares of a wide prefix go to different parts
+        spread = np.where(_marked(wide.value, prefix), tb.mix(prefix ^ (last >> np.uint64(56))), prefix)
+        part = (spread >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        order = np.lexsort((prefix, part))
+        prefix, inner, last, n, part = (c[order] for c in (prefix, inner, last, n, part))
+        rows = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[: len(part)])
+        new = np.flatnonzero(np.concatenate([[True], (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])])[: len(prefix)])
+        size = np.diff(np.append(new, len(prefix)))
+        lists = lambda offsets, columns: [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(c.view(np.int64))) for c in columns]
+        heads = lists(np.append(np.searchsorted(new, rows), len(new)), (prefix[new], inner[new], size))
+        return pa.record_batch([pa.array(part[rows].astype(np.int32)), *heads, *lists(np.append(rows, len(prefix)), (last, n))], STRIPES)
 
     def run(batches):
         held, size = [], 0
@@ -141,14 +153,12 @@ def _stripes(length: int, marks, wide):
 
 
 def _merge(least: int):
-    """Merge the stripes of each prefix, which come one after another, and return the entries that reach ``least``."""
+    """Merge the stripes of each part, which come one after another, and return the entries that reach ``least``."""
 
     def flat(batch):
-        prefix, inner, share = (batch[c].to_numpy() for c in ("prefix", "inner", "share"))
-        size = np.diff(batch["words"].offsets.to_numpy())
-        prefix, inner = (np.repeat(c.view(np.uint64), size) for c in (prefix, inner))
-        last = batch["words"].flatten().to_numpy().view(np.uint64)
-        return _extend(prefix, last), prefix, inner, last, np.repeat(share, size), batch["counts"].flatten().to_numpy()
+        prefix, inner, size, last, n = (batch[c].flatten().to_numpy() for c in STRIPES[1:])
+        prefix, inner, last = np.repeat(prefix, size).view(np.uint64), np.repeat(inner, size).view(np.uint64), last.view(np.uint64)
+        return _extend(prefix, last), prefix, inner, last, np.repeat(batch["part"].to_numpy(), np.diff(batch["words"].offsets.to_numpy())), n
 
     def frequent(entries):
         phrase, prefix, inner, last, _, n = entries
@@ -164,10 +174,10 @@ def _merge(least: int):
             held.append(flat(batch))
             size += len(held[-1][0])
             if size > HELD:
-                # the last stripe may go on in the next batch
-                last = (held[-1][1][-1], held[-1][4][-1])
+                # the last part may go on in the next batch
+                last = held[-1][4][-1]
                 merged = _summed(held)
-                open_ = (merged[1] == last[0]) & (merged[4] == last[1])
+                open_ = merged[4] == last
                 yield frequent([c[~open_] for c in merged])
                 held = [tuple(c[open_] for c in merged)]
                 size = len(held[0][0])
@@ -219,13 +229,15 @@ def collocations(
     words = docs.mapInArrow(_words, "lang string, phrase long, text string, n long")
     words = saved(words.groupBy("lang", "phrase", "text").agg(F.sum("n").alias("n")))
     sizes = words.groupBy("lang").agg(F.sum("n").alias("words"))
+    total = sizes.agg(F.sum("words")).first()[0] or 0
+    parts = max(LEAST_PARTS, 1 << (total // PART_WORDS).bit_length())
     none = F.array().cast("array<bigint>")
     shorter = words.where(F.col("n") >= least).withColumns({"last": F.col("text"), "lefts": none, "rights": none})
     candidates = None
     for length in range(2, longest + 1):
         marks, wide = (docs.sparkSession.sparkContext.broadcast(_marks(shorter.where(F.col("n") >= n))) for n in (least, WIDE))
-        stripes = docs.mapInArrow(_stripes(length, marks, wide), "prefix long, inner long, share int, words array<long>, counts array<long>")
-        stripes = stripes.repartition("prefix", "share").sortWithinPartitions("prefix", "share")
+        stripes = docs.mapInArrow(_stripes(length, marks, wide, parts), ", ".join(["part int", *(f"{c} array<long>" for c in STRIPES[1:])]))
+        stripes = stripes.repartition("part").sortWithinPartitions("part")
         found = stripes.mapInArrow(_merge(least), "phrase long, prefix long, rest long, n long")
         head = shorter.select(F.col("phrase").alias("prefix"), "lang", F.col("text").alias("head"), "lefts", F.col("n").alias("left"))
         tail = shorter.select(F.col("phrase").alias("rest"), "last", "rights", F.col("n").alias("right"))

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
@@ -72,6 +74,24 @@ def test_split_stripes(spark, monkeypatch):
     assert got == brute(rows, 5, 2000) and len(got) > 5
 
 
+def test_rows_of_stripes_follow_the_texts():
+    """A hundred times as many frequent prefixes in a task make no more rows than there are parts."""
+    class Every:
+        value = np.full(1 << (c.MARK_BITS - 3), 255, np.uint8)
+
+    class Never:
+        value = np.zeros(1 << (c.MARK_BITS - 3), np.uint8)
+
+    text = " ".join(f"w{k * k % 9973}" for k in range(20_000))
+    batch = pa.record_batch([pa.array(["en"]), pa.array([text])], ["lang", "text"])
+    rows = pa.Table.from_batches(c._stripes(2, Every, Never, 16)([batch]))
+    assert rows.num_rows == 16
+    merged = pa.Table.from_batches(c._merge(1)(rows.to_batches()))
+    assert sum(merged["n"].to_pylist()) == 19_999
+    words = text.split()
+    assert merged.num_rows == len(set(zip(words, words[1:])))
+
+
 def test_scores_beyond_64_bits(spark):
     phrases = spark.createDataFrame([("en", "x y", 10**12, [10**12], [3 * 10**12])], "lang string, text string, n long, lefts array<long>, rights array<long>")
     sizes = spark.createDataFrame([("en", 10**13)], "lang string, words long")
