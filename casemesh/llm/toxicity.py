@@ -213,17 +213,27 @@ def _calibrate(value, labels, weight, scale, bias) -> tuple[float, float]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, sample_bytes: int = SAMPLE_BYTES) -> Model:
-    """Train on at most ``sample`` labelled documents of at most ``sample_bytes`` bytes, picked by the hash of their ids."""
+    """Train on at most ``sample`` labelled documents of at most ``sample_bytes`` bytes, picked by the hash of their ids.
+
+    The sample is of bounded size; one task trains on it, and only the model comes back."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     # ids first, so that only the sample's texts move
     short = docs.where(F.octet_length("text") <= sample_bytes).select("doc_id").join(known, "doc_id")
-    rows = []
+    rows = None
     for label in (0, 1):
         picked = short.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2).distinct()
-        rows += docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").limit(sample // 2).select("text", "toxic").collect()
-    rows.sort(key=lambda r: (r["toxic"], r["text"] or ""))
+        some = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").limit(sample // 2).select("text", "toxic")
+        rows = some if rows is None else rows.unionByName(some)
     rate = known.agg((F.sum("toxic") + 0.5) / (F.count("*") + 1)).first()[0] or 0.01
-    return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows]), rate)
+
+    def run(batches):
+        found = sorted(((y, x or "") for b in batches for x, y in zip(b.column(0).to_pylist(), b.column(1).to_pylist())))
+        if found:
+            model = train([text for _, text in found], np.array([toxic for toxic, _ in found]), rate)
+            yield pa.record_batch([pa.array([model.weights.tobytes()]), pa.array([model.bias])], ["weights", "bias"])
+
+    found = rows.repartition(1).mapInArrow(run, "weights binary, bias double").first()
+    return Model(np.frombuffer(found["weights"], np.float32), found["bias"]) if found else train([], np.zeros(0), rate)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from casemesh.llm import toxicity
 from casemesh.llm.toxicity import fit, held_out, score
 
 
@@ -56,3 +57,10 @@ def test_phrases_of_harmless_words(spark):
     found = score(docs, fit(docs, docs.where(~held_out()))).where(held_out()).collect()
     toxic, clean = ([r["score"] for r in found if r["toxic"] == k] for k in (1, 0))
     assert min(toxic) > max(clean)
+
+
+def test_training_leaves_the_calling_process_alone(spark, monkeypatch):
+    rows = made_up(200)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    monkeypatch.setattr(toxicity, "units", None)  # tasks import their own
+    assert fit(docs, docs).weights.any()
