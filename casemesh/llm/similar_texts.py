@@ -11,7 +11,9 @@ document's class: the documents reachable by links.
    frequent phrases out of the keys.
 3. N-grams are hashed into groups, and a node becomes the point of its group
    counts.  A tree over the points of each key bounds the overlap of two sets
-   by the sum of the smaller coordinates.
+   by the sum of the smaller coordinates.  Long texts have similar counts even
+   if unrelated, so pairs also compare parity bits: two sets differ in at least
+   as many n-grams as bits.
 4. Surviving pairs are verified on the sets of their whole texts, for each node the best bounds
    first.  Later rounds skip pairs within a class, so a large group of near
    copies is joined without pairing all its members; they end when no
@@ -34,6 +36,7 @@ from casemesh.llm.store import release, saved
 
 GROUPS = 64  # coordinates of a point
 COUNTERS = 1 << 20  # size of the table of n-gram counts: 4 MB
+PARITY = 1 << 15  # most parity bits of a set: 4 kB
 BLOCK = 2048  # nodes of one key compared with each other, or with as many of another block
 PIECE = 20_000  # nodes read at once, and the rest of the last key's
 PAIRS = 1 << 22  # square of the nodes that a search looks at together, in whole groups of up to BLOCK nodes and a few visitors
@@ -64,6 +67,36 @@ def _node(grams: np.ndarray) -> int:
     return int(tb.mix(np.array([tb.mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))])).view(np.int64)[0])
 
 
+def _parity(grams: np.ndarray, num: int, den: int) -> bytes:
+    """Whether an odd number of n-grams falls on each bit.
+
+    Unrelated sets differ in about half the bits.  There are three bits or more for
+    every n-gram in which similar sets of this size may differ, so that this tells them apart.
+    """
+    bits = 64
+    while bits < PARITY and bits * (den + num) < 6 * len(grams) * (den - num):
+        bits *= 2
+    odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _differing(parity: list, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """In how many n-grams the sets ``i`` and ``j`` differ at least; the longer parity of a pair is folded."""
+    size = np.array([len(p) for p in parity], dtype=np.int64) // 8
+    least = np.minimum(size[i], size[j])
+    out = np.zeros(len(i), dtype=np.int64)
+    for words in np.unique(least):
+        at = np.flatnonzero(least == words)
+        fold = np.zeros((len(parity), words), dtype=np.uint64)
+        for k in np.flatnonzero(size >= words):
+            fold[k] = np.bitwise_xor.reduce(np.frombuffer(parity[k], np.uint64).reshape(-1, words))
+        step = max(1, (1 << 20) // int(words))
+        for k in range(0, len(at), step):
+            some = at[k : k + step]
+            out[some] = np.bitwise_count(fold[i[some]] ^ fold[j[some]]).sum(axis=1)
+    return out
+
+
 def _counts(length: int):
     def run(batches):
         total = np.zeros(COUNTERS, dtype=np.int64)
@@ -103,7 +136,7 @@ def _nodes(length: int, num: int, den: int, counts):
         for batch in batches:
             ids = batch.column(0)
             for part in tb.slices(batch.column(1)):
-                rows, size, node, point, keys = [], [], [], [], []
+                rows, size, node, point, parity, keys = [], [], [], [], [], []
                 for row, grams in _sets(part, length):
                     n = len(grams)
                     rows.append(row)
@@ -111,14 +144,15 @@ def _nodes(length: int, num: int, den: int, counts):
                     node.append(_node(grams))
                     group = np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
                     point.append(group.astype(_width(n)).tobytes())
+                    parity.append(_parity(grams, num, den))
                     rarest = np.lexsort((grams, table[(grams % np.uint64(COUNTERS)).astype(np.int64)]))
                     keys.append(grams[rarest[: n - -(-num * n // den) + 1 if n else 0]].view(np.int64))
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys), pa.int64())
                 )
                 yield pa.record_batch(
-                    [ids.take(pa.array(rows)), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(point, pa.binary()), lists],
-                    ["id", "n", "node", "point", "keys"],
+                    [ids.take(pa.array(rows)), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(point, pa.binary()), pa.array(parity, pa.binary()), lists],
+                    ["id", "n", "node", "point", "parity", "keys"],
                 )
 
     return run
@@ -178,13 +212,17 @@ def _candidates(num: int, den: int, first: int, last: int):
         turn = np.cumsum(np.diff(edge) ** 2) // PAIRS
         starts = edge[:-1][np.concatenate([[True], turn[1:] != turn[:-1]])]
         for a, b in zip(starts, np.append(starts[1:], len(key))):
-            yield pairs(np.cumsum(new[a:b]), table["point"].slice(a, b - a), *(c[a:b] for c in (key, *columns[3:])))
+            yield pairs(np.cumsum(new[a:b]), table["point"].slice(a, b - a), table["parity"].slice(a, b - a).to_pylist(), *(c[a:b] for c in (key, *columns[3:])))
 
-    def pairs(group, points, key, n, root, home, node) -> pa.RecordBatch:
+    def pairs(group, points, parity, key, n, root, home, node) -> pa.RecordBatch:
         points = np.stack([np.frombuffer(p.as_buffer(), _width(k)).astype(np.int32) for p, k in zip(points, n)])
         i, j = (x.astype(np.int32) for x in group_pairs(points, group, num, den))
+        differing = _differing(parity, i, j)
+        close = differing * (den + num) <= (n[i] + n[j]) * (den - num)
+        i, j, differing = i[close], j[close], differing[close]
         shared = [np.minimum(points[i[k : k + 20000]], points[j[k : k + 20000]]).sum(axis=1) for k in range(0, len(i), 20000)]
-        likely = (np.concatenate([np.zeros(0), *shared]) / (n[i] + n[j])).astype(np.float32)
+        shared = np.minimum(np.concatenate([np.zeros(0), *shared]), (n[i] + n[j] - differing) / 2)
+        likely = (shared / (n[i] + n[j])).astype(np.float32)
         both = home[i] & home[j]
         partners = np.bincount(i[both], minlength=len(node)) + np.bincount(j[both], minlength=len(node))
         tie = np.argsort(np.argsort(node)).astype(np.int32)  # order of the nodes, in less memory
@@ -244,11 +282,11 @@ def similar_texts(
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     counts = docs.sparkSession.sparkContext.broadcast(gram_counts(docs, words))
     rows = saved(
-        docs.mapInArrow(_nodes(words, num, den, counts), f"id {docs.schema['id'].dataType.simpleString()}, n long, node long, point binary, keys array<long>")
+        docs.mapInArrow(_nodes(words, num, den, counts), f"id {docs.schema['id'].dataType.simpleString()}, n long, node long, point binary, parity binary, keys array<long>")
     )
     # equal sets are one node; its first document stands for it
     nodes = saved(
-        rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("point").alias("point"), F.first("keys").alias("keys"))
+        rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("point").alias("point"), F.first("parity").alias("parity"), F.first("keys").alias("keys"))
     )
     keys = nodes.select(F.explode("keys").alias("key"), "node").repartition("key")
     # keys of the same nodes, as a shared passage has many, find the same pairs: one of them is enough
@@ -259,7 +297,7 @@ def similar_texts(
     has_large = not large.isEmpty()
     if large.count() <= BROADCAST:
         large = F.broadcast(large)
-    points = nodes.select("node", "n", "point")
+    points = nodes.select("node", "n", "point", "parity")
 
     def candidates(members: DataFrame, begin: int, end: int, spread: bool) -> DataFrame:
         # keys of one block are done before blocks are spread
@@ -273,7 +311,7 @@ def similar_texts(
 
     # a node without any likely partner is done, unless a block that it has not met yet holds one
     found = candidates(members.withColumn("root", F.col("node")), 0, 1, False)
-    open_ = found.where("not more").select(F.explode(F.array("a", "b")).alias("node"))
+    open_ = found.where("not more").select("a", "b").distinct().select(F.explode(F.array("a", "b")).alias("node"))
     open_ = saved(open_.unionByName(members.join(large, "key", "left_semi").select("node")).distinct())
     members = saved(members.join(open_, "node"))
     used = open_.join(nodes.select("node", "id"), "node")
@@ -332,12 +370,15 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _blocks(block: int) -> Column:
-    return F.coalesce(F.ceil(F.col("size") / block), F.lit(1)).cast("int")
+    """Into how many blocks a key's nodes are dealt: a power of two."""
+    return F.coalesce(F.pow(F.lit(2), F.ceil(F.log2(F.col("size") / block))), F.lit(1)).cast("int")
 
 
 def _own_block(block: int) -> Column:
-    """The block of its key that a node is at home in."""
-    return F.pmod(F.xxhash64("key", "node"), _blocks(block)).cast("int")
+    """The block of its key that a node is at home in.
+
+    Near copies share many keys.  They meet the same nodes in each, and so find the same pairs."""
+    return F.pmod(F.xxhash64("node"), _blocks(block)).cast("int")
 
 
 def _staying(members: DataFrame) -> DataFrame:

@@ -3,8 +3,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from casemesh.llm import similar_texts as similar
 from casemesh.llm.similar_texts import similar_texts
 
 
@@ -81,3 +84,40 @@ def test_single_links_between_classes_of_a_large_key(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     got = {r[0]: (r[1], r[2]) for r in similar_texts(docs, 1, 4, 5, block=8).collect()}
     assert got == brute(list(enumerate(texts)), 1, 4, 5)
+
+
+def _block_of(sets, num, den):
+    """One key's nodes, as the candidate search gets them."""
+    same = len(sets)
+    columns = {
+        "node": pa.array(range(same), pa.int64()),
+        "key": pa.array([7] * same, pa.int64()),
+        "block": pa.array([0] * same, pa.int32()),
+        "part": pa.array([0] * same, pa.int32()),
+        "root": pa.array(range(same), pa.int64()),
+        "home": np.ones(same, dtype=bool),
+        "n": pa.array([len(s) for s in sets], pa.int64()),
+        "point": [np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=64).astype("<u2").tobytes() for s in sets],
+        "parity": [similar._parity(s, num, den) for s in sets],
+    }
+    return pa.RecordBatch.from_pydict({k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in columns.items()})
+
+
+def test_unrelated_long_texts_with_a_common_passage_are_no_candidates():
+    rng = np.random.default_rng(3)
+    grams = lambda n: rng.integers(0, (1 << 64) - 1, n, dtype=np.uint64)
+    passage = grams(30)
+    sets = [np.unique(np.append(grams(6000), passage)) for _ in range(40)]
+    sets.append(np.append(sets[0][300:], np.uint64(5)))  # a near copy
+    found = [tuple(r.values()) for b in similar._candidates(4, 5, 0, 50)(iter([_block_of(sets, 4, 5)])) for r in b.to_pylist()]
+    assert found == [(0, 40, False)]
+
+
+def test_parities_differ_in_no_more_bits_than_the_sets_in_ngrams():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for n in (1, 40, 700, 5000, 90_000)]
+    sets += [s[len(s) // 9 :] for s in sets] + [np.append(s, np.uint64(11)) for s in sets]
+    i, j = np.triu_indices(len(sets), 1)
+    bound = similar._differing([similar._parity(s, 4, 5) for s in sets], i, j)
+    differing = [len(np.setxor1d(sets[a], sets[b])) for a, b in zip(i, j)]
+    assert (bound <= differing).all() and bound.any()
