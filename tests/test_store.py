@@ -69,6 +69,19 @@ def test_upsert_latest_wins(spark, store):
     assert keys(store) == ["a", "b", "c", "d"]
 
 
+@pytest.mark.parametrize("upsert", [lambda s, b: s.upsert_rows(SPEC, b, ["_ts"]), lambda s, b: s.upsert_groups(SPEC, b)])
+def test_first_rows_of_each_key_are_written_once(spark, upsert):
+    store = TableStore(spark, f"{work_root(spark)}/store-{uuid.uuid4().hex[:8]}")
+    written = []
+    write = store._write
+    store._write = lambda *args: written.append(args) or write(*args)
+    upsert(store, rows(spark, [("a", 1, t(9)), ("b", 1, t(9))]))
+    assert len(written) == 1 and keys(store) == ["a", "b"]
+    other = TableStore(spark, f"{work_root(spark)}/store-{uuid.uuid4().hex[:8]}")
+    upsert(other, rows(spark, [("a", 1, t(9)), ("a", 1, t(10)), (None, 1, t(9))]))
+    assert [(r.key, r.time) for r in other.read(SPEC).collect()] == [("a", t(10))]
+
+
 def test_failed_write_leaves_table(spark, store):
     before = sorted(tuple(r) for r in store.read(SPEC).collect())
     version = store.manifest("t")["version"]
