@@ -34,7 +34,7 @@ from casemesh.llm.store import saved
 from casemesh.llm.suffix_array import repeated_windows
 
 ANCHOR = 40
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 256 << 10
 SHARE = 2048  # distinct segments of one anchor that one shard takes
 PART = 100_000  # windows of split anchors whose lists are merged together
 _HIGH = np.uint64(0xFFFFFFFF00000000)

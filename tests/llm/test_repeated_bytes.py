@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from casemesh.llm import repeated_bytes
@@ -70,3 +72,18 @@ def test_removal_keeps_rows_columns_and_whole_characters(spark):
     got = {r[0]: tuple(r)[1:] for r in remove_repeats(docs).collect()}
     assert got == {1: ("one ", "x"), 2: (" two", None), None: (None, "y"), 3: ("", "z")}
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_tasks_search_many_texts_in_little_memory():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefgh ", k=4000)) for _ in range(1000)]
+    batch = pa.record_batch([pa.array(range(1000), pa.int64()), pa.array(texts)], ["doc", "text"])
+    rows = [(k, 0, k, False, False, t.encode()) for k, t in enumerate(texts[:500])]
+    shards = pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), repeated_bytes._CUT.types)], schema=repeated_bytes._CUT)
+    for search, given in ((repeated_bytes._find_segments(200), batch), (repeated_bytes._search_shards(200, 1), shards)):
+        tracemalloc.start()
+        for _ in search([given]):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 64 << 20
