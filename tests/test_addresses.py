@@ -39,3 +39,10 @@ def test_most_ancestors_then_longest_name(spark):
     assert got["Bayside road"] == "930000000000,930100000000,930101000000,930101001000,"
     gaz2 = regions(spark, [("940000000000", "Ri"), ("950000000000", "River")])
     assert resolve(spark, gaz2, ["River town"])["River town"] == "950000000000,,,,"
+
+
+def test_names_that_begin_alike_are_found_up_to_the_end(spark):
+    gaz = regions(spark, [("910000000000", "Oak"), ("920000000000", "Oakfield"), ("930000000000", "Oakley East"), ("940000000000", "é")])
+    got = resolve(spark, gaz, ["1 Oakley", "Oakfield", "at Oakley East", "Oa", "é", "xé", None])
+    first = {address: path[:2] for address, path in got.items()}
+    assert first == {"1 Oakley": "91", "Oakfield": "92", "at Oakley East": "93", "Oa": "", "é": "94", "xé": "94"}
