stalled_case_alerts: write one file per partition from each micro-batch

Symptom: stalled_case_alerts spent most of its CPU time on writing and reading very small files.
Evidence: With 57132 approval steps and 11309 case versions, 6665 alerts went into 850 files. Spark turns adaptive execution off in a stream's session and then ignores the rebalance before a write, so every task writes a file to each month or key bucket.
Fix: Steps on a finished micro-batch are planned adaptively again; the stream's own state keeps its partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1158 -> 400 s, shuffle 0.70 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 1922 -> 942 s, shuffle 4.16 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.94 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 966 -> 379 s, shuffle 0.68 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.64 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -9,6 +9,9 @@ known status, which is all that is kept of a case between its sessions.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +51,22 @@ def silent_periods(steps: DataFrame, cases: DataFrame, tags: DataFrame, ctx: Run
     return ended.select("case_key", from_clock("last").alias("silent_since"), "newest")
 
 
+@contextmanager
+def adaptive_plans(spark: SparkSession) -> Iterator[None]:
+    """Plan queries on a finished micro-batch adaptively.
+
+    Spark turns that off in a stream's session, as the stream's state must keep
+    its partitions.  Without it, the store's rows aren't brought together by
+    partition, and every task writes a file of its own to each of them."""
+    name = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def add_alerts(store: TableStore, stream: str):
     """The ``foreachBatch`` function: alert for the periods of cases not closed, then keep the newest statuses.
 
@@ -56,6 +75,10 @@ def add_alerts(store: TableStore, stream: str):
     alerts are missing."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        with adaptive_plans(batch.sparkSession):
+            add(batch, batch_id)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
         marker = {"stream": stream, "batch": batch_id}
         meta = {"_source": F.lit(S.SOURCE_JMLT), "_key": F.col("case_key"), "_ts": F.col("silent_since")}
         periods = batch.select("case_key", "silent_since", F.when(F.col("newest").isNotNull(), F.struct("newest.status")).alias("found")).withColumns(meta).persist()

@@ -83,3 +83,15 @@ def test_one_alert_per_silent_period(spark):
                 want.add((k, t, status[known[1]]))
     got = [tuple(r) for r in store.read(ALERTS).collect()]
     assert len(got) == len(set(got)) > 5 and set(got) == want
+
+
+def test_a_batch_adds_one_small_file_to_each_partition(spark):
+    # made up: many cases with one step each in January, and a much later one that ends their silence
+    steps = [{"UUID": str(k), "LSH": f"case {k}", "SPSJ": "20220110080000"} for k in range(200)] + [{"LSH": "later", "SPSJ": "20220601080000"}]
+    root = fresh_folder(spark, "made-up")
+    deliver(spark, root, "v_spjg", steps + [{"LSH": None, "SPSJ": "20220110080000"}, {"LSH": "case 1", "SPSJ": None}])
+    deliver(spark, root, "v_sjxx", [{"ID": "case 0", "GXSJ": "20220110080000", "BLZT": "0"}])
+    store = TableStore(spark, fresh_folder(spark, "alerts"))
+    run_silent_cases(spark, f"{root}/v_spjg", f"{root}/v_sjxx", spark.createDataFrame([], TAGS), store, f"{store.root}/_checkpoints/alerts", CTX)
+    alerts = store.read(ALERTS)
+    assert alerts.count() == 200 and len(alerts.inputFiles()) == 1
