@@ -51,7 +51,7 @@ from casemesh.plans.people import cf_people_rows, jmlt_people_rows
 from casemesh.schemas import CASE_SCHEMA, LOG_SCHEMA, PARTICIPANT_SCHEMA, PEOPLE_SCHEMA, REPORT_COUNTS
 from casemesh.session import fresh_folder
 from casemesh.settings import LoadWindow, RunContext
-from casemesh.sinks.store import TableSpec, TableStore
+from casemesh.sinks.store import REJECTED, TableSpec, TableStore
 from casemesh.sources.tables import Feeds
 from casemesh.sources.window import in_window
 
@@ -144,8 +144,9 @@ def backfill(
     report = []
     every, missing = F.count(F.lit(1)), lambda c: F.count_if(F.col(c).isNull())
 
-    def run(job: str, spec: TableSpec, source: int, build, write, counts=None, rows=every, keep=None, after=None):
-        """``rows`` and ``counts`` are aggregates over what ``build`` gives, of which the rows with ``keep`` are stored."""
+    def run(job: str, spec: TableSpec, source: int, build, write, counts=None, rows=every, keep=None, after=None, newest_by=None):
+        """``rows`` and ``counts`` are aggregates over what ``build`` gives, of which the rows with
+        ``keep`` are stored, or with ``newest_by`` the greatest of each key."""
         if job not in jobs:
             return
         marker = _done(store, spec, key, job)
@@ -155,9 +156,11 @@ def backfill(
             return
         staged = None
         try:
-            staged = store.stage(spec, build(), keep, {"rows": rows, **(counts or {})})
+            taken = {"rows": rows, **(counts or {})}
+            staged = store.stage_newest(spec, build(), newest_by, taken) if newest_by else store.stage(spec, build(), keep, taken)
             found = {name: int(n or 0) for name, n in staged.counts.items()}
             written = found.pop("rows")
+            found.pop(REJECTED, None)  # an upsert records it itself
             if after:
                 found |= after(staged.df)
             log.info("%s: %d rows %s", job, written, found)
@@ -191,7 +194,7 @@ def backfill(
     def keep_ids(staged):
         """The ids of a batch: an upsert leaves no trace of cases that the table knew in a newer version."""
         folder = f"{store.root}/loaded_ids/{uuid.uuid4().hex}"
-        staged.select("id").where("id is not null").distinct().write.parquet(folder)
+        staged.select("id").where("id is not null").write.parquet(folder)
         return {"ids": folder}
 
     def jmlt_loaded():
@@ -208,8 +211,8 @@ def backfill(
         "jmlt_cases", CASES, S.SOURCE_JMLT,
         lambda: jmlt_case_rows(feeds.v_sjxx, feeds.t_manage_jmlt_jf_code, window, ctx),
         rows_upsert,
-        counts={f"null_{c}": missing(c) for c in ("create_time", "occurrence_time", "status")},
-        after=keep_ids,
+        counts={REJECTED: missing("_key")} | {f"null_{c}": missing(c) for c in ("create_time", "occurrence_time", "status")},
+        after=keep_ids, newest_by=CASE_ORDER,
     )
     run(
         "cf_people", PEOPLE, S.SOURCE_CF,
@@ -220,7 +223,7 @@ def backfill(
         "jmlt_people", PEOPLE, S.SOURCE_JMLT,
         lambda: jmlt_people_rows(feeds.v_sjgxr, store.read(CASES), feeds.v_zd, window, ctx),
         groups_upsert,
-        counts={"without_case": missing("case_id")},
+        counts={REJECTED: missing("_key"), "without_case": missing("case_id")},
     )
     linked = F.col("case_id").isNotNull()
     run(
@@ -245,6 +248,7 @@ def backfill(
         "jmlt_participants", PARTICIPANTS, S.SOURCE_JMLT,
         lambda: jmlt_participant_rows(jmlt_loaded(), ctx),
         groups_upsert,
+        counts={REJECTED: missing("_key")},
     )
     return spark.createDataFrame(report, REPORT_COUNTS)
 
@@ -267,8 +271,9 @@ def load_petitions(spark: SparkSession, feeds: Feeds, store: TableStore, ctx: Ru
     from casemesh.plans.cases import petition_case_rows, rejected_petition_rows
 
     require_valid_sources(feeds, ("xf_sheet_rows", "v_zd"))
-    staged = store.stage(CASES, petition_case_rows(feeds.xf_sheet_rows, feeds.v_zd, ctx))
-    rows = staged.df.count()
+    counts = {"rows": F.count(F.lit(1)), REJECTED: F.count_if(F.col("_key").isNull())}
+    staged = store.stage(CASES, petition_case_rows(feeds.xf_sheet_rows, feeds.v_zd, ctx), counts=counts)
+    rows = staged.counts["rows"]
     rejected = rejected_petition_rows(feeds.xf_sheet_rows).count()
     store.upsert_rows(CASES, staged, CASE_ORDER, marker={"job": "petition_cases", "rows": rows, "rejected": rejected})
     return spark.createDataFrame(

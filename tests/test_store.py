@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casemesh.schemas import ddl
 from casemesh.session import work_root
 from casemesh.settings import LoadWindow
-from casemesh.sinks.store import TableSpec, TableStore
+from casemesh.sinks.store import REJECTED, TableSpec, TableStore
 
 SPEC = TableSpec("t", ddl("key string, source int, time timestamp_ntz"), keyed_sources=(1,), buckets=4)
 WINDOW = LoadWindow.of("2023-07-17 00:00:00", "2023-07-18 00:00:00")
@@ -82,6 +82,24 @@ def test_first_rows_of_each_key_are_written_once(spark, upsert):
     assert [(r.key, r.time) for r in other.read(SPEC).collect()] == [("a", t(10))]
 
 
+def test_versions_of_a_key_are_merged_before_they_are_written(spark):
+    store = TableStore(spark, f"{work_root(spark)}/store-{uuid.uuid4().hex[:8]}")
+    written = []
+    write = store._write
+    store._write = lambda *args: written.append(args) or write(*args)
+    counts = {"rows": F.count(F.lit(1)), REJECTED: F.count_if(F.col("_key").isNull())}
+    versions = [("a", 1, t(10)), ("a", 1, t(9)), ("a", 1, t(10)), ("b", 1, None), (None, 1, t(9)), (None, 1, t(11))]
+    staged = store.stage_newest(SPEC, rows(spark, versions), ["_ts"], counts)
+    assert staged.counts == {"rows": 6, REJECTED: 2}
+    assert store.upsert_rows(SPEC, staged, ["_ts"])["applied"] == [{"rejected": 2}]
+    assert len(written) == 1 and {(r.key, r.time) for r in store.read(SPEC).collect()} == {("a", t(10)), ("b", None)}
+    # with stored rows the newest of both wins
+    store.upsert_rows(SPEC, store.stage_newest(SPEC, rows(spark, [("a", 1, t(8)), ("b", 1, t(8)), ("b", 1, t(7))]), ["_ts"], counts), ["_ts"])
+    assert sorted((r.key, r.time) for r in store.read(SPEC).collect()) == [("a", t(10)), ("b", t(8))]
+    none = store.stage_newest(SPEC, rows(spark, versions).limit(0), ["_ts"], counts)
+    assert store.upsert_rows(SPEC, none, ["_ts"])["applied"][-1] == {"rejected": 0} and keys(store) == ["a", "b"]
+
+
 def test_failed_write_leaves_table(spark, store):
     before = sorted(tuple(r) for r in store.read(SPEC).collect())
     version = store.manifest("t")["version"]
